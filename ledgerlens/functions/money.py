@@ -27,7 +27,7 @@ def line_value(price: Column, units: Column) -> Column:
     return price * units
 
 
-def _div_round_half_away(numer: Column, denom: Column) -> Column:
+def div_round_half_away(numer: Column, denom: Column) -> Column:
     """Exact ``round(numer / denom)`` to an integer, half away from zero.
 
     ``numer`` and ``denom`` are integral decimals; ``denom`` must be positive.
@@ -48,14 +48,14 @@ def cents(value: Column) -> Column:
 def avg_price(value: Column, units: Column) -> Column:
     """``value / units`` rounded half away from zero to cents; null when units is 0 or null."""
     n = units.cast(WHOLE)
-    q = _div_round_half_away(cents(value), n)
+    q = div_round_half_away(cents(value), n)
     return F.when(units > 0, (q.cast(MONEY) / 100).cast(MONEY))
 
 
 def ratio_times(value: Column, mult: Column, divisor: Column) -> Column:
     """``value * mult / divisor`` rounded half away to cents; null when divisor <= 0."""
     n = divisor.cast(WHOLE)
-    q = _div_round_half_away(cents(value) * mult.cast(WHOLE), n)
+    q = div_round_half_away(cents(value) * mult.cast(WHOLE), n)
     return F.when(divisor > 0, (q.cast(MONEY) / 100).cast(MONEY))
 
 
@@ -64,7 +64,7 @@ def profit_at_average_cost(sold_value: Column, bought_value: Column,
     """``SV - BV * S / B`` exact, rounded half away to cents; cost is 0 when B = 0."""
     b = bought_qty.cast(WHOLE)
     numer = cents(sold_value) * b - cents(bought_value) * sold_qty.cast(WHOLE)
-    q = _div_round_half_away(numer, b)
+    q = div_round_half_away(numer, b)
     return F.when(bought_qty > 0, (q.cast(MONEY) / 100).cast(MONEY)).otherwise(money(sold_value))
 
 

@@ -242,12 +242,11 @@ def _report_sql(order: str) -> str:
     return _costing_sql(order) + """,
 names AS (
   SELECT type_id,
-         CASE WHEN http_status BETWEEN 200 AND 299 AND json_valid(body)
-                   AND json_type(CAST(body AS JSON)) = 'ARRAY'
-                   AND json_type(CAST(body AS JSON), '$[0]') = 'OBJECT'
-                   AND json_type(CAST(body AS JSON), '$[0].typeName') = 'VARCHAR'
-              THEN json_extract_string(CAST(body AS JSON), '$[0].typeName') END AS type_name
-  FROM item_lookups)
+         CASE WHEN ok AND json_type(j) = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT'
+                   AND json_type(j, '$[0].typeName') = 'VARCHAR'
+              THEN json_extract_string(j, '$[0].typeName') END AS type_name
+  FROM (SELECT type_id, http_status BETWEEN 200 AND 299 AS ok, TRY_CAST(body AS JSON) AS j
+        FROM item_lookups))
 SELECT f.type_id, n.type_name, f.sold_qty, f.sold_value, c.covered_units, c.cost,
        """ + _round_div("f.sold_value", "f.sold_qty") + """ AS avg_sell_price,
        """ + _round_div("c.cost", "f.sold_qty") + """ AS avg_cost,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,8 +62,19 @@ def set_checkpoint_root_if_unset(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
+    """A fresh, unique folder under the checkpoint root for one job run.
+
+    In local mode with no checkpoint root set, a temporary folder on this
+    machine becomes the root (there is only one machine).  On a cluster the
+    root must be configured, since executors need a shared location.
+    """
+    if is_local(spark) and not spark.conf.get("spark.checkpoint.dir", None):
+        set_checkpoint_root_if_unset(spark, tempfile.mkdtemp(prefix="ledgerlens-"))
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 

@@ -61,8 +61,11 @@ def duplicate_landings(responses: DataFrame) -> DataFrame:
     body); the grouping hashes the body text instead of comparing pairs.
     """
     key = ["character_id", "feed", "observed_at", "http_status", "body"]
-    first = responses.groupBy(*key).agg(F.min("response_id").alias("original_id"))
-    return (responses.join(first, [responses[c].eqNullSafe(first[c]) for c in key])
-            .where(F.col("response_id") > F.col("original_id"))
-            .select("response_id", "original_id", responses["character_id"], responses["feed"],
-                    responses["observed_at"]))
+    r = responses.alias("r")
+    first = responses.groupBy(*key).agg(F.min("response_id").alias("original_id")).alias("f")
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in key]
+    return (r.join(first, cond)
+            .where(F.col("r.response_id") > F.col("f.original_id"))
+            .select(F.col("r.response_id").alias("response_id"), F.col("f.original_id").alias("original_id"),
+                    F.col("r.character_id").alias("character_id"), F.col("r.feed").alias("feed"),
+                    F.col("r.observed_at").alias("observed_at")))

@@ -134,7 +134,10 @@ def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame
     """
     wanted = ([feeds.TRADE_FEED] if base_ledger is not None else []) + \
              ([feeds.ORDER_FEED] if base_book is not None else [])
-    classified = feeds.classify_responses(responses.where(F.col("feed").isin(*wanted)), traders)
+    # Parse the XML once: stage every reply with its reason and rows, then read it back.
+    scope = responses if len(wanted) == 2 else responses.where(F.col("feed").isin(*wanted))
+    store.write("replies", batch_id, feeds.classify_responses(scope, traders))
+    classified = store.read("replies", with_batch=True).where(F.col("batch") == batch_id).drop("batch")
     store.write("rejects", batch_id, feeds.feed_rejects(classified))
     violations = []
     if base_ledger is not None:

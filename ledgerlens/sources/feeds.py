@@ -33,12 +33,12 @@ TRADE_ATTRIBUTES = ["transactionID", "transactionDateTime", "quantity", "typeID"
 ORDER_ATTRIBUTES = ["orderID", "issued", "typeID", "price", "bid", "stationID", "range",
                     "volEntered", "volRemaining", "orderState"]
 
-_ROW = T.StructType([T.StructField("_" + a, T.StringType())
+ROW_TYPE = T.StructType([T.StructField("_" + a, T.StringType())
                      for a in dict.fromkeys(TRADE_ATTRIBUTES + ORDER_ATTRIBUTES)])
 _BODY = T.StructType([
     T.StructField("result", T.StructType([
         T.StructField("rowset", T.ArrayType(T.StructType([
-            T.StructField("row", T.ArrayType(_ROW))])))])),
+            T.StructField("row", T.ArrayType(ROW_TYPE))])))])),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
@@ -49,12 +49,27 @@ _DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    Parsing XML costs far more CPU than moving the text, and a landed file
+    with one row group is read by one task.  Input that already spans enough
+    partitions (the usual case for a large landing folder) is left alone, so
+    no shuffle is added at scale.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n, key)
+    return df
+
+
 def classify_responses(responses: DataFrame, traders: DataFrame) -> DataFrame:
     """Every reply with ``reason`` (null when accepted) and its parsed ``rows``.
 
     ``traders`` is reduced to its distinct account ids before the join, so the
     lookup side is one row per registered account.
     """
+    responses = spread_small_input(responses, "response_id")
     registered = traders.select("character_id").where(F.col("character_id").isNotNull()).distinct() \
         .withColumn("_registered", F.lit(True))
     r = responses.join(registered, "character_id", "left")

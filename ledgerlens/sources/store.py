@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schemas
 from ledgerlens.session import path_exists
+from ledgerlens.sources.feeds import ROW_TYPE
 
 _EXTRA_ARRIVAL = [T.StructField("observed_at", T.TimestampNTZType()),
                   T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType())]
@@ -37,6 +38,14 @@ STORE_SCHEMAS = {
     # a good row.  Order rows are kept so late replies can be re-walked.
     "trade_rows": T.StructType(list(schemas.PARSED_TRADE.fields) + _VIOLATION),
     "order_rows": T.StructType(list(schemas.PARSED_ORDER.fields) + _VIOLATION),
+    # Every landed reply of a batch with its refusal reason and parsed rows.
+    "replies": T.StructType([T.StructField("response_id", T.LongType()),
+                             T.StructField("character_id", T.LongType()),
+                             T.StructField("feed", T.StringType()),
+                             T.StructField("observed_at", T.TimestampNTZType()),
+                             T.StructField("http_status", T.IntegerType()),
+                             T.StructField("reason", T.StringType()),
+                             T.StructField("rows", T.ArrayType(ROW_TYPE))]),
     "rejects": T.StructType([T.StructField("response_id", T.LongType()),
                              T.StructField("character_id", T.LongType()),
                              T.StructField("feed", T.StringType()),

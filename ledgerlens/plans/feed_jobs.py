@@ -231,16 +231,24 @@ _COMPARED = ["character_id", "transaction_date", "quantity", "type_id", "price",
 
 
 def trade_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows whose values differ from the kept ones (stored, or first arrival)."""
+    """Feed rows whose values differ from the kept ones (stored, or first arrival).
+
+    One pass over the parsed rows: the kept values of a new trade are its
+    first arrival, taken with a window per transaction id (whose rows are the
+    polls that repeated that trade).
+    """
     base = tables.ledger(spark, data_dir)
     rows = parse_trade_rows(spark, data_dir)
-    kept = base.select(*LEDGER_COLUMNS).unionByName(merge.new_trades(rows, base).select(*LEDGER_COLUMNS))
-    k = kept.select("transaction_id", *[F.col(c).alias("k_" + c) for c in _COMPARED])
-    j = rows.join(k, "transaction_id")
-    diffs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("k_" + c)), F.lit(c))
+    values = F.struct(*[F.col(c) for c in _COMPARED])
+    stored = base.select("transaction_id", values.alias("_stored"))
+    w = (Window.partitionBy("transaction_id").orderBy(*merge.ARRIVAL)
+         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    j = (rows.join(stored, "transaction_id", "left")
+         .withColumn("_kept", F.coalesce(F.col("_stored"), F.first(values).over(w))))
+    diffs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_kept")[c]), F.lit(c))
                                       for c in _COMPARED]))
     return (j.select("transaction_id", "response_id", "pos", diffs.alias("_d"),
-                     F.col("k_price").alias("kept_price"), F.col("price").alias("feed_price"))
+                     F.col("_kept")["price"].alias("kept_price"), F.col("price").alias("feed_price"))
             .where(F.size("_d") > 0)
             .select("transaction_id", "response_id", "pos", F.array_join("_d", ",").alias("differing"),
                     "kept_price", "feed_price"))

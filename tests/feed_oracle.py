@@ -190,3 +190,172 @@ def load_orders(snaps, stored):
             history.append((oid, s["observed_at"], s["response_id"], s["pos"],
                             *[row[c] for c in BOOK if c != "order_id"]))
     return [tuple(o[c] for c in BOOK) for o in book.values()], history
+
+
+COMPARED = ["character_id", "transaction_date", "quantity", "type_id", "price", "client_name",
+            "station_id", "transaction_type"]
+
+
+def trade_id_conflicts(good, stored):
+    kept = {t["transaction_id"]: t for t in stored}
+    for rec in sorted(good, key=arrival):
+        kept.setdefault(rec["transaction_id"], rec)
+    out = []
+    for rec in good:
+        k = kept[rec["transaction_id"]]
+        diff = [c for c in COMPARED if rec[c] != k[c]]
+        if diff:
+            out.append((rec["transaction_id"], rec["response_id"], rec["pos"], ",".join(diff),
+                        k["price"], rec["price"]))
+    return out
+
+
+def _day_sides(trades):
+    out = {}
+    for t in trades:
+        if t["transaction_date"] is None:
+            continue
+        d = t["transaction_date"].date()
+        b, s = out.get(d, (Decimal(0), Decimal(0)))
+        v = None if t["price"] is None or t["quantity"] is None else t["price"] * t["quantity"]
+        if v is not None and t["transaction_type"] == 1:
+            b += v
+        if v is not None and t["transaction_type"] == 0:
+            s += v
+        out[d] = (b, s)
+    return out
+
+
+def restated_days(good, stored):
+    added = [dict(zip(LEDGER, r)) for r in new_trades(good, stored)]
+    before = _day_sides(stored)
+    after = _day_sides(stored + added)
+    counts = {}
+    for a in added:
+        if a["transaction_date"] is not None:
+            d = a["transaction_date"].date()
+            counts[d] = counts.get(d, 0) + 1
+    out = []
+    for d, (b1, s1) in after.items():
+        b0, s0 = before.get(d, (Decimal(0), Decimal(0)))
+        if b0 != b1 or s0 != s1:
+            out.append((d, b0, b1, s0, s1, counts.get(d, 0)))
+    return out
+
+
+def stale_active_orders(classified, good_orders, stored):
+    book, _ = load_orders(good_orders, stored)
+    latest = {}
+    for r, reason, _ in classified:
+        if reason is None and r["feed"] == "MarketOrders":
+            key = (r["observed_at"], r["response_id"])
+            if r["character_id"] not in latest or key > latest[r["character_id"]]:
+                latest[r["character_id"]] = key
+    listed = {(g["response_id"], g["order_id"]) for g in good_orders}
+    last_seen = {}
+    for g in good_orders:
+        last_seen[g["order_id"]] = max(last_seen.get(g["order_id"], g["observed_at"]), g["observed_at"])
+    out = []
+    for row in book:
+        o = dict(zip(BOOK, row))
+        if o["order_state"] != 0 or o["character_id"] not in latest:
+            continue
+        if (latest[o["character_id"]][1], o["order_id"]) in listed:
+            continue
+        out.append((o["order_id"], o["character_id"], o["type_id"], last_seen.get(o["order_id"])))
+    return out
+
+
+def feed_poll_health(classified):
+    groups = {}
+    for r, reason, _ in classified:
+        groups.setdefault((r["character_id"], r["feed"]), []).append((r, reason))
+    out = []
+    for (cid, feed), items in groups.items():
+        items.sort(key=lambda x: x[0]["response_id"])
+        late, running = 0, None
+        for r, _ in items:
+            if running is not None and r["observed_at"] < running:
+                late += 1
+            running = r["observed_at"] if running is None else max(running, r["observed_at"])
+        oks = [r["observed_at"] for r, reason in items if reason is None]
+        out.append((cid, feed, len(items), len(oks),
+                    sum(1 for _, x in items if x == "http_error"),
+                    sum(1 for _, x in items if x in ("no_body", "bad_xml", "no_result", "no_rowset")),
+                    sum(1 for _, x in items if x == "unregistered_account"),
+                    max(oks) if oks else None, late))
+    return out
+
+
+def order_lifecycle(good_orders, stored):
+    book, history = load_orders(good_orders, stored)
+    final = {row[0]: dict(zip(BOOK, row)) for row in book}
+    stored_price = {o["order_id"]: o["price"] for o in stored}
+    seen = {}
+    for g in good_orders:
+        lo, hi = seen.get(g["order_id"], (g["observed_at"], g["observed_at"]))
+        seen[g["order_id"]] = (min(lo, g["observed_at"]), max(hi, g["observed_at"]))
+    price_at = BOOK.index("price") + 3
+    per = {}
+    for h in history:
+        per.setdefault(h[0], []).append(h)
+    out = []
+    for oid, (lo, hi) in seen.items():
+        rows = per.get(oid, [])
+        reprices = 0
+        prev_known = oid in stored_price
+        prev = stored_price.get(oid)
+        for h in rows:
+            if prev_known and h[price_at] != prev:
+                reprices += 1
+            prev, prev_known = h[price_at], True
+        out.append((oid, lo, hi, len(rows), reprices, final[oid]["order_state"], final[oid]["vol_remaining"]))
+    return out
+
+
+def duplicate_landings(responses):
+    first = {}
+    for r in sorted(responses, key=lambda x: x["response_id"]):
+        key = (r["character_id"], r["feed"], r["observed_at"], r["http_status"], r["body"])
+        first.setdefault(key, r["response_id"])
+    out = []
+    for r in responses:
+        key = (r["character_id"], r["feed"], r["observed_at"], r["http_status"], r["body"])
+        if first[key] < r["response_id"]:
+            out.append((r["response_id"], first[key], r["character_id"], r["feed"], r["observed_at"]))
+    return out
+
+
+def account_load_summary(classified, stored_ledger, stored_book):
+    gt, bt = typed_rows(classified, "WalletTransactions")
+    go, bo = typed_rows(classified, "MarketOrders")
+    by_resp = {}
+    for r, reason, _ in classified:
+        by_resp[r["response_id"]] = (r["character_id"], r["feed"])
+    stats = {}
+
+    def bump(rid, field, n=1):
+        key = by_resp[rid]
+        s = stats.setdefault(key, {"responses": 0, "refused": 0, "parsed": 0, "bad": 0, "stored": 0})
+        s[field] += n
+
+    for r, reason, _ in classified:
+        bump(r["response_id"], "responses")
+        if reason is not None:
+            bump(r["response_id"], "refused")
+    for g in gt + go:
+        bump(g["response_id"], "parsed")
+    for b in bt + bo:
+        bump(b[0], "bad")
+    stored_ids = {t["transaction_id"] for t in stored_ledger}
+    first = {}
+    for rec in sorted(gt, key=arrival):
+        if rec["transaction_id"] not in stored_ids:
+            first.setdefault(rec["transaction_id"], rec)
+    for rec in first.values():
+        bump(rec["response_id"], "stored")
+    _, history = load_orders(go, stored_book)
+    for h in history:
+        bump(h[2], "stored")
+    return [(c, f, s["responses"], s["refused"], s["parsed"], s["bad"], s["stored"])
+            for (c, f), s in stats.items()]

@@ -95,3 +95,44 @@ def test_order_book_as_of(spark, case):
     cut = dt.datetime(2032, 6, 10)
     book, _ = fo.load_orders([g for g in good if g["observed_at"] <= cut], fo.load(d, "market_orders"))
     _check(fj.order_book_as_of(spark, d), book)
+
+
+def test_trade_id_conflicts(spark, case):
+    d, classified = case
+    good, _ = fo.typed_rows(classified, "WalletTransactions")
+    _check(fj.trade_id_conflicts(spark, d), fo.trade_id_conflicts(good, fo.load(d, "wallet_transactions")))
+
+
+def test_restated_days(spark, case):
+    d, classified = case
+    good, _ = fo.typed_rows(classified, "WalletTransactions")
+    _check(fj.restated_days(spark, d), fo.restated_days(good, fo.load(d, "wallet_transactions")))
+
+
+def test_stale_active_orders(spark, case):
+    d, classified = case
+    good, _ = fo.typed_rows(classified, "MarketOrders")
+    _check(fj.stale_active_orders(spark, d),
+           fo.stale_active_orders(classified, good, fo.load(d, "market_orders")))
+
+
+def test_feed_poll_health(spark, case):
+    d, classified = case
+    _check(fj.feed_poll_health(spark, d), fo.feed_poll_health(classified))
+
+
+def test_order_lifecycle(spark, case):
+    d, classified = case
+    good, _ = fo.typed_rows(classified, "MarketOrders")
+    _check(fj.order_lifecycle(spark, d), fo.order_lifecycle(good, fo.load(d, "market_orders")))
+
+
+def test_duplicate_landings(spark, case):
+    d, _ = case
+    _check(fj.duplicate_landings(spark, d), fo.duplicate_landings(fo.load(d, "feed_responses")))
+
+
+def test_account_load_summary(spark, case):
+    d, classified = case
+    want = fo.account_load_summary(classified, fo.load(d, "wallet_transactions"), fo.load(d, "market_orders"))
+    _check(fj.account_load_summary(spark, d), want)

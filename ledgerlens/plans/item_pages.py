@@ -255,3 +255,41 @@ SELECT i.type_id, i.type_id IN (SELECT type_id FROM item_lookups) AS looked_up,
        CAST(COALESCE(i.trades, 0) AS BIGINT) AS trades, CAST(COALESCE(i.orders, 0) AS BIGINT) AS orders
 FROM items i
 WHERE i.type_id NOT IN (SELECT type_id FROM cat WHERE type_name IS NOT NULL)"""
+
+
+def _round_over(num_cents: str, n: str) -> str:
+    """Exact integer-cent quotient num_cents / n, half away from zero, as DECIMAL(38,2)."""
+    return (f"CAST(CAST(SIGN({num_cents}) * ((2 * ABS({num_cents}) + CAST({n} AS HUGEINT)) // "
+            f"(2 * CAST({n} AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))")
+
+
+ITEM_REPORT_SQL = f"""
+WITH items AS (
+  SELECT type_id FROM wallet_transactions WHERE type_id IS NOT NULL
+  UNION SELECT type_id FROM market_orders WHERE type_id IS NOT NULL),
+t AS ({ITEM_TRADE_TOTALS_SQL}),
+x AS ({ITEM_ORDER_EXPOSURE_SQL}),
+{_NAMES_CTE},
+j AS (
+  SELECT i.type_id,
+         CAST(COALESCE(t.bought_qty, 0) AS BIGINT) AS B, CAST(COALESCE(t.bought_value, 0) AS DECIMAL(38,2)) AS BV,
+         CAST(COALESCE(t.sold_qty, 0) AS BIGINT) AS S, CAST(COALESCE(t.sold_value, 0) AS DECIMAL(38,2)) AS SV,
+         CAST(COALESCE(x.sell_units, 0) AS BIGINT) AS L, CAST(COALESCE(x.sell_value, 0) AS DECIMAL(38,2)) AS LV,
+         COALESCE(x.open_sell_orders, 0) AS N
+  FROM items i LEFT JOIN t USING (type_id) LEFT JOIN x USING (type_id)),
+c AS (
+  SELECT j.*, CAST(SV * 100 AS HUGEINT) AS svc, CAST(BV * 100 AS HUGEINT) AS bvc,
+         CAST(LV * 100 AS HUGEINT) AS lvc FROM j)
+SELECT c.type_id, n.type_name, B AS bought_qty, BV AS bought_value, S AS sold_qty, SV AS sold_value,
+       L AS listed_units, LV AS listed_value,
+       CASE WHEN B > 0 THEN {_rdiv('BV', 'B')} END AS avg_buy_price,
+       CASE WHEN S > 0 THEN {_rdiv('SV', 'S')} END AS avg_sell_price,
+       CASE WHEN L > 0 THEN {_rdiv('LV', 'L')} END AS avg_listed_price,
+       CAST(SV - BV AS DECIMAL(38,2)) AS actual_profit,
+       CASE WHEN S > 0 THEN {_profit_on_sold('SV', 'BV', 'S', 'B')} END AS profit_on_sold,
+       CAST(SV - BV + LV AS DECIMAL(38,2)) AS projected_sell_orders,
+       CASE WHEN N > 0 THEN CASE WHEN L > 0 THEN
+                 {_round_over('((svc - bvc) * L + CAST(B - S AS HUGEINT) * lvc)', 'L')} END
+            WHEN S > 0 THEN {_round_over('((svc - bvc) * S + CAST(B - S AS HUGEINT) * svc)', 'S')}
+       END AS projected_all
+FROM c LEFT JOIN names n USING (type_id)"""

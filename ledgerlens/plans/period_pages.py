@@ -303,3 +303,123 @@ WHERE w.type_id IS NOT NULL AND w.transaction_date IS NOT NULL AND w.quantity IS
   AND w.price IS NOT NULL AND w.transaction_type IN (0, 1)
 GROUP BY ALL"""
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the multi-period jobs: every (period, item) costed by the
+# direct window over all of the item's lots before the period end.
+# ---------------------------------------------------------------------------
+
+def _multi_period_sql(periods: str, order: str = _PEERS_ORDER) -> str:
+    """CTEs ``periods(ps, pe)``, ``flows`` and ``cost`` for the given periods."""
+    return f"""WITH {_COUNTED},
+periods AS ({periods}),
+flows AS (
+  SELECT p.ps, p.pe, c.type_id,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 1 THEN quantity END), 0) AS BIGINT) AS bought_qty,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 1 THEN price * quantity END), 0) AS DECIMAL(38,2)) AS bought_value,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 0 THEN quantity END), 0) AS BIGINT) AS sold_qty,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 0 THEN price * quantity END), 0) AS DECIMAL(38,2)) AS sold_value,
+         COUNT(*) AS trades
+  FROM counted c JOIN periods p
+    ON c.transaction_date >= CAST(p.ps AS TIMESTAMP) AND c.transaction_date < CAST(p.pe AS TIMESTAMP)
+  GROUP BY p.ps, p.pe, c.type_id),
+lots AS (
+  SELECT f.ps, f.pe, f.type_id, f.sold_qty, c.quantity, c.price,
+         SUM(c.quantity) OVER (PARTITION BY f.ps, f.pe, f.type_id ORDER BY {order}) - c.quantity AS ahead
+  FROM flows f JOIN counted c
+    ON c.type_id = f.type_id AND c.transaction_type = 1 AND c.transaction_date < CAST(f.pe AS TIMESTAMP)),
+cost AS (
+  SELECT ps, pe, type_id, CAST(SUM(LEAST(quantity, sold_qty - ahead)) AS BIGINT) AS covered_units,
+         CAST(SUM(price * LEAST(quantity, sold_qty - ahead)) AS DECIMAL(38,2)) AS cost
+  FROM lots WHERE ahead <= sold_qty GROUP BY ps, pe, type_id),
+costed AS (
+  SELECT f.*, c.covered_units, c.cost,
+         CAST(CASE WHEN f.sold_qty > 0 AND c.cost IS NOT NULL THEN f.sold_value - c.cost END AS DECIMAL(38,2)) AS profit
+  FROM flows f LEFT JOIN cost c USING (ps, pe, type_id))"""
+
+
+def _item_rows_sql(periods: str, key: str) -> str:
+    return _multi_period_sql(periods) + f"""
+SELECT CAST(ps AS DATE) AS {key}, type_id, sold_qty, sold_value, covered_units, cost,
+       {_round_div('sold_value', 'sold_qty')} AS avg_sell_price,
+       {_round_div('cost', 'sold_qty')} AS avg_cost, profit,
+       CAST(ROW_NUMBER() OVER (PARTITION BY ps ORDER BY profit DESC, type_id) AS INTEGER) AS rank
+FROM costed WHERE sold_qty > 0 AND cost IS NOT NULL"""
+
+
+_DAYS = "SELECT DISTINCT CAST(transaction_date AS DATE) AS ps, CAST(transaction_date AS DATE) + 1 AS pe FROM counted"
+_WEEKS = ("SELECT DISTINCT CAST(date_trunc('week', transaction_date) AS DATE) AS ps, "
+          "CAST(date_trunc('week', transaction_date) AS DATE) + 7 AS pe FROM counted")
+_MONTHS = ("SELECT DISTINCT CAST(date_trunc('month', transaction_date) AS DATE) AS ps, "
+           "CAST(date_trunc('month', transaction_date) + INTERVAL 1 MONTH AS DATE) AS pe FROM counted")
+
+DAILY_ITEM_REPORT_SQL = _item_rows_sql(_DAYS, "day")
+WEEKLY_ITEM_REPORT_SQL = _item_rows_sql(_WEEKS, "week_start")
+MONTHLY_ITEM_REPORT_SQL = _item_rows_sql(_MONTHS, "month_start")
+
+TOP_ITEMS_BY_WEEK_SQL = "WITH weekly AS (" + WEEKLY_ITEM_REPORT_SQL + """),
+names AS (
+  SELECT type_id,
+         CASE WHEN ok AND json_type(j) = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT'
+                   AND json_type(j, '$[0].typeName') = 'VARCHAR'
+              THEN json_extract_string(j, '$[0].typeName') END AS type_name
+  FROM (SELECT type_id, http_status BETWEEN 200 AND 299 AS ok, TRY_CAST(body AS JSON) AS j
+        FROM item_lookups))
+SELECT w.week_start, w.rank, w.type_id, n.type_name, w.profit
+FROM weekly w LEFT JOIN names n USING (type_id) WHERE w.rank <= 5"""
+
+
+def _history_sql(step: str, trunc: str, key: str) -> str:
+    periods = (f"SELECT CAST(s AS DATE) AS ps, CAST(s + {step} AS DATE) AS pe FROM ("
+               f"SELECT UNNEST(generate_series(MIN(CAST(date_trunc('{trunc}', transaction_date) AS DATE)), "
+               f"MAX(CAST(date_trunc('{trunc}', transaction_date) AS DATE)), {step})) AS s FROM counted)")
+    return _multi_period_sql(periods) + f"""
+SELECT CAST(p.ps AS DATE) AS {key}, CAST(COALESCE(SUM(c.trades), 0) AS BIGINT) AS trades,
+       CAST(COALESCE(SUM(c.bought_value), 0) AS DECIMAL(38,2)) AS total_bought,
+       CAST(COALESCE(SUM(c.sold_value), 0) AS DECIMAL(38,2)) AS total_sold,
+       CAST(COALESCE(SUM(c.profit), 0) AS DECIMAL(38,2)) AS profit_on_sold
+FROM periods p LEFT JOIN costed c ON c.ps = p.ps AND c.pe = p.pe
+GROUP BY p.ps"""
+
+
+DAILY_PROFIT_HISTORY_SQL = _history_sql("INTERVAL 1 DAY", "day", "day")
+WEEKLY_PROFIT_HISTORY_SQL = _history_sql("INTERVAL 7 DAY", "week", "week_start")
+MONTHLY_PROFIT_HISTORY_SQL = _history_sql("INTERVAL 1 MONTH", "month", "month_start")
+
+
+def _dashboard_sql(as_of: str = DASHBOARD_AS_OF) -> str:
+    periods = f"""
+  SELECT 'day' AS grain, CAST(i + 1 AS INTEGER) AS position,
+         CAST(DATE '{as_of}' - INTERVAL (6 - i) DAY AS DATE) AS ps,
+         CAST(DATE '{as_of}' - INTERVAL (5 - i) DAY AS DATE) AS pe
+  FROM range(7) t(i)
+  UNION ALL
+  SELECT 'week', CAST(i + 1 AS INTEGER),
+         CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - INTERVAL (7 * (4 - i)) DAY AS DATE),
+         CAST(CAST(date_trunc('week', DATE '{as_of}') AS DATE) - INTERVAL (7 * (4 - i)) DAY + INTERVAL 7 DAY AS DATE)
+  FROM range(5) t(i)"""
+    return _multi_period_sql(periods) + """,
+per AS (
+  SELECT p.grain, p.position, p.ps AS period_start, p.pe AS period_end,
+         CAST(COALESCE(SUM(c.bought_value), 0) AS DECIMAL(38,2)) AS total_bought,
+         CAST(COALESCE(SUM(c.sold_value), 0) AS DECIMAL(38,2)) AS total_sold,
+         CAST(COALESCE(SUM(c.profit), 0) AS DECIMAL(38,2)) AS profit_on_sold
+  FROM periods p LEFT JOIN costed c ON c.ps = p.ps AND c.pe = p.pe
+  GROUP BY p.grain, p.position, p.ps, p.pe)
+SELECT * FROM per
+UNION ALL
+SELECT grain, 0, NULL, NULL, CAST(SUM(total_bought) AS DECIMAL(38,2)), CAST(SUM(total_sold) AS DECIMAL(38,2)),
+       CAST(SUM(profit_on_sold) AS DECIMAL(38,2))
+FROM per GROUP BY grain"""
+
+
+DASHBOARD_SERIES_SQL = _dashboard_sql()
+
+TIE_SENSITIVE_ITEMS_SQL = ("WITH peers AS (" + PERIOD_ITEM_COSTING_SQL + "), ordered AS ("
+                           + _costing_sql(_ORDERED_ORDER) + """
+SELECT f.type_id, c.covered_units, c.cost FROM flows f LEFT JOIN cost c USING (type_id))
+SELECT p.type_id, p.sold_qty, p.covered_units AS peers_covered, p.cost AS peers_cost,
+       o.covered_units AS ordered_covered, o.cost AS ordered_cost
+FROM peers p JOIN ordered o USING (type_id)
+WHERE p.covered_units IS DISTINCT FROM o.covered_units OR p.cost IS DISTINCT FROM o.cost""")

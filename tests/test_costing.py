@@ -55,3 +55,36 @@ def test_running_buy_quantity_ties_share(spark):
     assert rows[11].running == rows[12].running == 20
     assert rows[1].running == 20 and rows[2].running == 10
     assert rows[7].ahead == 0 and rows[5].running == 10
+
+
+# (grain, period_start, total_bought, total_sold, profit_on_sold) with as_of 2024-01-11
+EXPECTED_SERIES = [
+    ("day", "2024-01-05", "0.00", "0.00", "0.00"),
+    ("day", "2024-01-06", "0.00", "0.00", "0.00"),
+    ("day", "2024-01-07", "6.00", "0.00", "0.00"),
+    ("day", "2024-01-08", "50.00", "0.00", "0.00"),
+    ("day", "2024-01-09", "125.00", "0.00", "0.00"),
+    ("day", "2024-01-10", "31.00", "275.00", "129.00"),
+    ("day", "2024-01-11", "0.00", "22.00", "10.00"),
+    ("week", "2023-12-11", "0.00", "0.00", "0.00"),
+    ("week", "2023-12-18", "0.00", "0.00", "0.00"),
+    ("week", "2023-12-25", "0.00", "0.00", "0.00"),
+    ("week", "2024-01-01", "6.00", "0.00", "0.00"),
+    ("week", "2024-01-08", "206.00", "297.00", "141.00"),
+]
+
+
+def test_dashboard_series_hand_worked(spark):
+    import datetime as dt
+    from ledgerlens.plans.period_pages import dashboard_from_ledger
+    rows = dashboard_from_ledger(spark, ledger_df(spark), "2024-01-11").collect()
+    got = {(r.grain, r.position): r for r in rows}
+    for i, (grain, start, b, s, p) in enumerate(EXPECTED_SERIES):
+        pos = i + 1 if grain == "day" else i - 6
+        r = got[(grain, pos)]
+        assert r.period_start == dt.date.fromisoformat(start)
+        assert (r.total_bought, r.total_sold, r.profit_on_sold) == (D(b), D(s), D(p)), (grain, start)
+    # Each period is costed on its own, so the two series' profits differ.
+    assert got[("day", 0)].profit_on_sold == D("139.00")
+    assert got[("week", 0)].profit_on_sold == D("141.00")
+    assert got[("day", 0)].total_bought == got[("week", 0)].total_bought == D("212.00")

@@ -14,6 +14,7 @@ CASES = [
     (ip.item_order_exposure, ip.ITEM_ORDER_EXPOSURE_SQL),
     (ip.open_order_totals, ip.OPEN_ORDER_TOTALS_SQL),
     (ip.item_summary, ip.ITEM_SUMMARY_SQL),
+    (ip.item_report, ip.ITEM_REPORT_SQL),
     (ip.trader_item_summary, ip.TRADER_ITEM_SUMMARY_SQL),
     (ip.counterparty_totals, ip.COUNTERPARTY_TOTALS_SQL),
     (ip.order_state_summary, ip.ORDER_STATE_SUMMARY_SQL),

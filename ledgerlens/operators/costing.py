@@ -45,8 +45,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import calendar, money
 from ledgerlens.operators.asof import last_below
+from ledgerlens.session import materialize
 
 BUY, SELL = 1, 0
+KEYS = ["type_id", "period_start", "period_end"]
 
 
 def counted_condition() -> Column:
@@ -56,11 +58,17 @@ def counted_condition() -> Column:
             & F.col("transaction_type").isin(BUY, SELL))
 
 
-def counted_trades(ledger: DataFrame) -> DataFrame:
-    """Counted trades with their calendar day (pruned to the columns costing needs)."""
-    return (ledger.where(counted_condition())
-            .select("transaction_id", "type_id", "transaction_date", "quantity", "price",
-                    "transaction_type", F.to_date("transaction_date").alias("day")))
+def counted_trades(ledger: DataFrame, until=None) -> DataFrame:
+    """Counted trades with their calendar day (pruned to the columns costing needs).
+
+    ``until`` (a date) keeps trades dated before it; the filter reaches the
+    Parquet scan, so row groups past the last period end are skipped.
+    """
+    df = ledger.where(counted_condition())
+    if until is not None:
+        df = df.where(F.col("transaction_date") < F.lit(calendar.as_date(until)).cast("timestamp_ntz"))
+    return df.select("transaction_id", "type_id", "transaction_date", "quantity", "price",
+                     "transaction_type", F.to_date("transaction_date").alias("day"))
 
 
 def lot_prefixes(lots: DataFrame, with_value: bool = True):
@@ -72,35 +80,39 @@ def lot_prefixes(lots: DataFrame, with_value: bool = True):
       du_before/dv_before/dc_before (the same for the item's earlier days);
     * ``seconds``: type_id, day, transaction_date, u/v/c for that second and
       older_u/older_v/older_c for all the item's strictly earlier seconds.
+
+    The per-second sums and the day table are written once to the checkpoint
+    folder: every later step reads them instead of re-scanning the ledger.
     """
     v_expr = (F.col("price") * F.col("quantity")) if with_value else F.lit(None).cast("decimal(26,2)")
-    sec = (lots.groupBy("type_id", "transaction_date")
-           .agg(F.sum("quantity").cast("bigint").alias("u"),
-                F.sum(v_expr).alias("v"),
-                F.count(F.lit(1)).alias("c"))
-           .withColumn("day", F.to_date("transaction_date")))
+    sec = materialize(
+        lots.groupBy("type_id", "transaction_date")
+        .agg(F.sum("quantity").cast("bigint").alias("u"),
+             F.sum(v_expr).cast("decimal(38,2)").alias("v"),
+             F.count(F.lit(1)).alias("c"))
+        .withColumn("day", F.to_date("transaction_date")))
     days = sec.groupBy("type_id", "day").agg(F.sum("u").alias("du"), F.sum("v").alias("dv"),
                                             F.sum("c").alias("dc"))
     wd = Window.partitionBy("type_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
+    days = materialize(days.select(
         "type_id", "day", "du", "dv", "dc",
         F.coalesce(F.sum("du").over(wd), F.lit(0)).cast("bigint").alias("du_before"),
         F.coalesce(F.sum("dv").over(wd), F.lit(0)).cast("decimal(38,2)").alias("dv_before"),
-        F.coalesce(F.sum("dc").over(wd), F.lit(0)).cast("bigint").alias("dc_before"))
+        F.coalesce(F.sum("dc").over(wd), F.lit(0)).cast("bigint").alias("dc_before")))
     ws = (Window.partitionBy("type_id", "day").orderBy("transaction_date")
           .rowsBetween(Window.unboundedPreceding, -1))
-    sec = sec.select(
+    secs = sec.select(
         "type_id", "day", "transaction_date", "u", "v", "c",
         F.coalesce(F.sum("u").over(ws), F.lit(0)).alias("in_u"),
         F.coalesce(F.sum("v").over(ws), F.lit(0)).alias("in_v"),
         F.coalesce(F.sum("c").over(ws), F.lit(0)).alias("in_c"))
-    sec = sec.join(days.select("type_id", "day", "du_before", "dv_before", "dc_before"),
-                   ["type_id", "day"]).select(
+    secs = secs.join(days.select("type_id", "day", "du_before", "dv_before", "dc_before"),
+                     ["type_id", "day"]).select(
         "type_id", "day", "transaction_date", "u", "v", "c",
         (F.col("du_before") + F.col("in_u")).cast("bigint").alias("older_u"),
         (F.col("dv_before") + F.col("in_v")).cast("decimal(38,2)").alias("older_v"),
         (F.col("dc_before") + F.col("in_c")).cast("bigint").alias("older_c"))
-    return days, sec
+    return days, secs
 
 
 def period_flows(counted: DataFrame, periods: DataFrame) -> DataFrame:
@@ -125,95 +137,85 @@ def period_flows(counted: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _boundaries(flows: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame:
-    """Attach T (lots before end) and the boundary second to each (period, item)."""
-    probes = flows.select("type_id", "period_start", "period_end", "sold_qty")
-    # Units, value and count of the item's lots on days before period_end.
+    """Every flows row with T (lots before end) and its boundary second, if any.
+
+    The flows columns ride through the as-of lookups as probe payload, so no
+    step joins back to them.  A probe with ``k <= 0`` finds no boundary (every
+    day's earlier units are >= 0 >= k) and keeps null boundary columns.
+    """
     d_cum = days.select("type_id", "day",
                         (F.col("du_before") + F.col("du")).alias("cu"),
                         (F.col("dv_before") + F.col("dv")).alias("cv"),
                         (F.col("dc_before") + F.col("dc")).alias("cc"))
-    t = last_below(d_cum, probes, by=["type_id"], data_key=F.col("day"),
+    t = last_below(d_cum, flows, by=["type_id"], data_key=F.col("day"),
                    probe_key=F.col("period_end"), carry=["cu", "cv", "cc"], strict=True)
-    t = t.select("type_id", "period_start", "period_end", "sold_qty",
-                 F.coalesce("cu", F.lit(0)).cast("bigint").alias("t_u"),
-                 F.coalesce("cv", F.lit(0)).cast("decimal(38,2)").alias("t_v"),
-                 F.coalesce("cc", F.lit(0)).cast("bigint").alias("t_c"))
-    t = t.withColumn("k", F.col("t_u") - F.col("sold_qty"))
-    need = t.where(F.col("k") > 0)
+    t = (t.withColumn("t_u", F.coalesce("cu", F.lit(0)).cast("bigint"))
+         .withColumn("t_v", F.coalesce("cv", F.lit(0)).cast("decimal(38,2)"))
+         .withColumn("t_c", F.coalesce("cc", F.lit(0)).cast("bigint"))
+         .drop("cu", "cv", "cc")
+         .withColumn("k", F.col("t_u") - F.col("sold_qty")))
     # Boundary day: the last lot day whose earlier units are below k.
-    bd = last_below(days.select("type_id", "day", "du_before"), need, by=["type_id"],
+    bd = last_below(days.select("type_id", "day", "du_before"), t, by=["type_id"],
                     data_key=F.col("du_before"), probe_key=F.col("k"), carry=["day"],
                     data_tiebreak=[F.col("day")], strict=True, prefix="b_")
-    # Boundary second within that day: the last second whose older units are below k.
     bd = bd.withColumnRenamed("b_day", "day")
+    # Boundary second within that day: the last second whose older units are below k.
     bs = last_below(secs.select("type_id", "day", "transaction_date", "older_u", "older_v", "older_c",
                                 "u", "v", "c"),
                     bd, by=["type_id", "day"], data_key=F.col("older_u"), probe_key=F.col("k"),
                     carry=["transaction_date", "older_u", "older_v", "older_c", "u", "v", "c"],
                     data_tiebreak=[F.col("transaction_date")], strict=True, prefix="b_")
-    bs = bs.select("type_id", "period_start", "period_end",
-                   F.col("b_transaction_date").alias("b_sec"),
-                   F.col("b_older_u"), F.col("b_older_v"), F.col("b_older_c"),
-                   F.col("b_u"), F.col("b_v"), F.col("b_c"))
-    keys = ["type_id", "period_start", "period_end"]
-    return t.join(bs, keys, "left")
-
-
-def _lot_rows(counted: DataFrame) -> DataFrame:
-    """Counted buys with the units of same-second lots up to their id (for the ordered rule)."""
-    w = (Window.partitionBy("type_id", "transaction_date").orderBy("transaction_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (counted.where(F.col("transaction_type") == BUY)
-            .select("transaction_id", "type_id", "transaction_date", "day", "quantity", "price",
-                    F.sum("quantity").over(w).cast("bigint").alias("id_cum")))
+    return bs.drop("day").withColumnRenamed("b_transaction_date", "b_sec")
 
 
-def cost_periods(ledger: DataFrame, periods: DataFrame) -> DataFrame:
+def cost_periods(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame:
     """Recent-lot costing of every (period, item) with a counted trade in the period.
 
     ``periods`` holds ``period_start`` and ``period_end`` (DATE, half-open) and may
-    list overlapping periods.  Returns one row per (period, type_id) with
+    list overlapping periods; ``until`` optionally bounds their latest end so
+    the scan can skip later data.  Returns one row per (period, type_id) with
     trades, bought_qty, bought_value, sold_qty, sold_value, lots_before_end,
     covered_units, cost, profit (``peers`` rule) and ordered_covered,
     ordered_cost, ordered_profit (``ordered`` rule).
     """
-    counted = counted_trades(ledger)
+    counted = counted_trades(ledger, until)
     lots = counted.where(F.col("transaction_type") == BUY)
     days, secs = lot_prefixes(lots)
-    flows = period_flows(counted, periods)
-    keys = ["type_id", "period_start", "period_end"]
-    b = _boundaries(flows, days, secs)
+    # One row per (period, item); written once because two branches read it.
+    b = materialize(_boundaries(period_flows(counted, periods), days, secs))
 
-    # Per-lot work only for lots dated in a boundary second.
-    lot_rows = _lot_rows(counted)
+    # Per-lot work only for lots dated in a boundary second.  The inner join
+    # lets adaptive execution broadcast the boundary seconds when they are few;
+    # the same-second id order is taken inside the joined rows.
     edge = (b.where(F.col("b_sec").isNotNull())
-            .select(*keys, "sold_qty", F.col("b_sec").alias("transaction_date"),
-                    (F.col("t_u") - F.col("b_older_u")).alias("running"))
-            .join(lot_rows.drop("day"), ["type_id", "transaction_date"]))
+            .select(*KEYS, "sold_qty", "t_u", "b_older_u", F.col("b_sec").alias("transaction_date"))
+            .join(lots.select("type_id", "transaction_date", "transaction_id", "quantity", "price"),
+                  ["type_id", "transaction_date"]))
+    w = (Window.partitionBy(*KEYS).orderBy("transaction_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    edge = edge.withColumn("id_cum", F.sum("quantity").over(w).cast("bigint"))
     s = F.col("sold_qty")
-    peer_ahead = F.col("running") - F.col("quantity")
-    ord_ahead = F.col("running") - F.col("id_cum")
-    peer_cnt = F.when(peer_ahead <= s, F.least(F.col("quantity").cast("bigint"), s - peer_ahead))
-    ord_cnt = F.when(ord_ahead <= s, F.least(F.col("quantity").cast("bigint"), s - ord_ahead))
-    edge = (edge.select(*keys, peer_cnt.alias("pc"), ord_cnt.alias("oc"), "price")
-            .groupBy(*keys)
-            .agg(F.sum("pc").alias("e_pu"), F.sum(F.col("price") * F.col("pc")).alias("e_pv"),
-                 F.count("pc").alias("e_pn"),
-                 F.sum("oc").alias("e_ou"), F.sum(F.col("price") * F.col("oc")).alias("e_ov"),
-                 F.count("oc").alias("e_on")))
+    running = F.col("t_u") - F.col("b_older_u")
+    peer_ahead = running - F.col("quantity")
+    ord_ahead = running - F.col("id_cum")
+    q = F.col("quantity").cast("bigint")
+    pc = F.when(peer_ahead <= s, F.least(q, s - peer_ahead))
+    oc = F.when(ord_ahead <= s, F.least(q, s - ord_ahead))
+    edge = (edge.groupBy(*KEYS)
+            .agg(F.sum(pc).alias("e_pu"), F.sum(F.col("price") * pc).alias("e_pv"), F.count(pc).alias("e_pn"),
+                 F.sum(oc).alias("e_ou"), F.sum(F.col("price") * oc).alias("e_ov"), F.count(oc).alias("e_on")))
+    agg = b.join(edge, KEYS, "left")
+    agg = agg.select(*[c for c in b.columns],
+                     *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                       for c in ("e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")])
 
     has_b = F.col("b_sec").isNotNull()
     in_u = F.when(has_b, F.col("t_u") - F.col("b_older_u") - F.col("b_u")).otherwise(F.col("t_u"))
     in_v = F.when(has_b, F.col("t_v") - F.col("b_older_v") - F.col("b_v")).otherwise(F.col("t_v"))
     in_c = F.when(has_b, F.col("t_c") - F.col("b_older_c") - F.col("b_c")).otherwise(F.col("t_c"))
-    res = (flows.join(b.select(*keys, "t_u", "t_v", "t_c", "b_sec", "b_older_u", "b_older_v",
-                               "b_older_c", "b_u", "b_v", "b_c"), keys, "left")
-           .join(edge, keys, "left")
-           .select(*keys, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
-                   F.col("t_u").alias("lots_before_end"),
-                   in_u.alias("in_u"), in_v.alias("in_v"), in_c.alias("in_c"),
-                   *[F.coalesce(F.col(c), F.lit(0)).alias(c)
-                     for c in ("e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")]))
+    res = agg.select(*KEYS, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
+                     F.col("t_u").alias("lots_before_end"), in_u.alias("in_u"), in_v.alias("in_v"),
+                     in_c.alias("in_c"), "e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")
 
     def covered(u, n):
         return F.when(F.col("in_c") + F.col(n) > 0, (F.col("in_u") + F.col(u)).cast("bigint"))
@@ -221,11 +223,12 @@ def cost_periods(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     def cost(v, n):
         return F.when(F.col("in_c") + F.col(n) > 0, money.money(F.col("in_v") + F.col(v)))
 
-    res = res.select(*keys, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
+    res = res.select(*KEYS, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
                      "lots_before_end",
                      covered("e_pu", "e_pn").alias("covered_units"), cost("e_pv", "e_pn").alias("cost"),
                      covered("e_ou", "e_on").alias("ordered_covered"),
                      cost("e_ov", "e_on").alias("ordered_cost"))
+
     def profit(c):
         return F.when((F.col("sold_qty") > 0) & F.col(c).isNotNull(),
                       money.money(F.col("sold_value") - F.col(c)))
@@ -233,7 +236,7 @@ def cost_periods(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     return res.withColumn("profit", profit("cost")).withColumn("ordered_profit", profit("ordered_cost"))
 
 
-def matched_lots(ledger: DataFrame, periods: DataFrame) -> DataFrame:
+def matched_lots(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame:
     """Every matched lot of every (period, item) under the ``peers`` rule.
 
     One row per (period, lot) with ahead and counted units.  Lots are reached
@@ -241,14 +244,12 @@ def matched_lots(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     to the period end, so a busy item's lots are spread over many tasks and a
     lot is only touched by the periods whose matched range contains it.
     """
-    counted = counted_trades(ledger)
+    counted = counted_trades(ledger, until)
     lots = counted.where(F.col("transaction_type") == BUY)
     days, secs = lot_prefixes(lots)
-    flows = period_flows(counted, periods)
-    b = _boundaries(flows, days, secs)
+    b = _boundaries(period_flows(counted, periods), days, secs)
     first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
-    probes = (b.join(first_day, "type_id", "left")
-              .where(F.col("t_c") > 0)
+    probes = (b.where(F.col("t_c") > 0).join(first_day, "type_id", "left")
               .select("type_id", "period_start", "period_end", "sold_qty", "t_u", "b_sec",
                       F.coalesce(F.to_date("b_sec"), F.col("first_day")).alias("lo_day")))
     probes = probes.withColumn("day", F.explode(F.sequence(F.col("lo_day"),

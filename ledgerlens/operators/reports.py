@@ -46,9 +46,9 @@ def period_item_rows(costing: DataFrame, ties: str = "peers") -> DataFrame:
 
 
 def period_report(ledger: DataFrame, periods: DataFrame, names: DataFrame | None = None,
-                  ties: str = "peers") -> DataFrame:
+                  ties: str = "peers", until=None) -> DataFrame:
     """Period report rows for each period, with item names when ``names`` is given."""
-    rows = period_item_rows(cost_periods(ledger, periods), ties)
+    rows = period_item_rows(cost_periods(ledger, periods, until), ties)
     if names is not None:
         rows = rows.join(names, "type_id", "left")
     return rows

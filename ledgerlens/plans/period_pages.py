@@ -22,7 +22,7 @@ DASHBOARD_AS_OF = "2032-05-15"
 
 def _costing(spark, data_dir, start, end):
     periods = calendar.single_period(spark, start, end)
-    return costing.cost_periods(tables.ledger(spark, data_dir), periods)
+    return costing.cost_periods(tables.ledger(spark, data_dir), periods, until=end)
 
 
 def period_item_costing(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -34,7 +34,7 @@ def period_item_costing(spark: SparkSession, data_dir: str, start=REPORT_START,
 def _period_report(spark, data_dir, start, end, ties):
     ledger = tables.ledger(spark, data_dir)
     names = catalog.item_names(tables.item_lookups(spark, data_dir))
-    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, ties)
+    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, ties, until=end)
     return rows.select("type_id", "type_name", "sold_qty", "sold_value", "covered_units", "cost",
                        "avg_sell_price", "avg_cost", "profit", "rank")
 
@@ -52,7 +52,7 @@ def period_report_ordered(spark: SparkSession, data_dir: str, start=REPORT_START
 def lot_allocation(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Which purchase lots cover a period's sales, and how many units each gives."""
     periods = calendar.single_period(spark, start, end)
-    return costing.matched_lots(tables.ledger(spark, data_dir), periods).select(
+    return costing.matched_lots(tables.ledger(spark, data_dir), periods, until=end).select(
         "transaction_id", "type_id", "transaction_date", "quantity", "price", "ahead", "counted")
 
 
@@ -115,7 +115,9 @@ def top_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataF
 def period_totals(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """The period page header: trades, value bought and sold, profit on costed sales."""
     periods = calendar.single_period(spark, start, end)
-    return reports.period_totals(tables.ledger(spark, data_dir), periods).select(
+    ledger = tables.ledger(spark, data_dir)
+    costed = costing.cost_periods(ledger, periods, until=end)
+    return reports.period_totals(ledger, periods, costed).select(
         "period_start", "period_end", "trades", "total_bought", "total_sold", "profit_on_sold")
 
 

@@ -63,6 +63,34 @@ def set_checkpoint_root_if_unset(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: the session's checkpoint root, or a
+    temporary folder in local mode when none is configured."""
+    jsc = spark.sparkContext._jsc
+    opt = jsc.sc().getCheckpointDir()
+    if opt.isDefined():
+        return opt.get()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and is_local(spark):
+        root = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, and a lost executor re-reads files instead of recomputing
+    the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -104,4 +132,5 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["build_session", "checkpoint_root", "set_checkpoint_root_if_unset", "new_run_folder",
-           "path_exists", "list_subfolders", "local_path", "RECOMMENDED_CONF"]
+           "path_exists", "list_subfolders", "local_path", "RECOMMENDED_CONF", "materialize",
+           "ensure_checkpoint_dir"]

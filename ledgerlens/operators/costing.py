@@ -34,8 +34,10 @@ differences of prefix sums, so per-period work is proportional to the number
 of (period, item) pairs, not to the number of lots.  Both tie rules come out
 of the same pass since they differ only inside the boundary second.
 
-Quantities are non-negative units, which makes ``older`` non-decreasing in
-time; the boundary argument rests on that.
+The boundary argument needs ``older`` to be non-decreasing in time, which
+holds while quantities are non-negative.  Items with a negative lot quantity
+are found with one aggregation and costed exactly by evaluating each of their
+lots before the period end (:func:`items_needing_walk`).
 """
 
 from __future__ import annotations
@@ -115,6 +117,18 @@ def lot_prefixes(lots: DataFrame, with_value: bool = True):
     return days, secs
 
 
+def items_needing_walk(lots: DataFrame) -> DataFrame:
+    """Items with a negative lot quantity.
+
+    The boundary-second shortcut needs an item's running units to never fall
+    as lots get older; a negative quantity breaks that, so such items are
+    costed by evaluating every lot before the period end instead.  The check
+    is one partial aggregation per item.
+    """
+    return (lots.groupBy("type_id").agg(F.min("quantity").alias("_minq"))
+            .where(F.col("_minq") < 0).select("type_id", F.lit(True).alias("walk")))
+
+
 def period_flows(counted: DataFrame, periods: DataFrame) -> DataFrame:
     """Per (period, item) with a counted trade in it: units and value bought and sold.
 
@@ -181,21 +195,37 @@ def cost_periods(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame
     counted = counted_trades(ledger, until)
     lots = counted.where(F.col("transaction_type") == BUY)
     days, secs = lot_prefixes(lots)
-    # One row per (period, item); written once because two branches read it.
-    b = materialize(_boundaries(period_flows(counted, periods), days, secs))
+    # One row per (period, item); written once because several branches read it.
+    walk = items_needing_walk(lots)
+    first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
+    b = materialize(_boundaries(period_flows(counted, periods), days, secs)
+                    .join(walk, "type_id", "left")
+                    .join(first_day, "type_id", "left")
+                    .withColumn("walk", F.coalesce(F.col("walk"), F.lit(False))))
 
     # Per-lot work only for lots dated in a boundary second.  The inner join
     # lets adaptive execution broadcast the boundary seconds when they are few;
     # the same-second id order is taken inside the joined rows.
-    edge = (b.where(F.col("b_sec").isNotNull())
-            .select(*KEYS, "sold_qty", "t_u", "b_older_u", F.col("b_sec").alias("transaction_date"))
-            .join(lots.select("type_id", "transaction_date", "transaction_id", "quantity", "price"),
-                  ["type_id", "transaction_date"]))
-    w = (Window.partitionBy(*KEYS).orderBy("transaction_id")
+    lot_cols = lots.select("type_id", "transaction_date", "transaction_id", "quantity", "price")
+    edge = (b.where(F.col("b_sec").isNotNull() & ~F.col("walk"))
+            .select(*KEYS, "sold_qty", "t_u", F.col("b_older_u").alias("older_u"),
+                    F.col("b_sec").alias("transaction_date"))
+            .join(lot_cols, ["type_id", "transaction_date"]))
+    # Items needing a walk: every lot before the period end, reached by (item, day).
+    walked = (b.where(F.col("walk") & (F.col("t_c") > 0))
+              .select(*KEYS, "sold_qty", "t_u",
+                      F.explode(F.sequence(F.col("first_day"), F.date_sub(F.col("period_end"), 1))).alias("day"))
+              .join(lots.select("type_id", "day", "transaction_date", "transaction_id", "quantity", "price"),
+                    ["type_id", "day"])
+              .where(F.col("transaction_date") < F.col("period_end").cast("timestamp_ntz"))
+              .join(secs.select("type_id", "transaction_date", "older_u"), ["type_id", "transaction_date"])
+              .select(*edge.columns))
+    edge = edge.unionByName(walked)
+    w = (Window.partitionBy(*KEYS, "transaction_date").orderBy("transaction_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     edge = edge.withColumn("id_cum", F.sum("quantity").over(w).cast("bigint"))
     s = F.col("sold_qty")
-    running = F.col("t_u") - F.col("b_older_u")
+    running = F.col("t_u") - F.col("older_u")
     peer_ahead = running - F.col("quantity")
     ord_ahead = running - F.col("id_cum")
     q = F.col("quantity").cast("bigint")
@@ -209,10 +239,16 @@ def cost_periods(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame
                      *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                        for c in ("e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")])
 
+    # Units, value and count of the fully covered lots after the boundary second
+    # (all lots before the end when there is none; none for walked items).
+    walked_item = F.col("walk")
     has_b = F.col("b_sec").isNotNull()
-    in_u = F.when(has_b, F.col("t_u") - F.col("b_older_u") - F.col("b_u")).otherwise(F.col("t_u"))
-    in_v = F.when(has_b, F.col("t_v") - F.col("b_older_v") - F.col("b_v")).otherwise(F.col("t_v"))
-    in_c = F.when(has_b, F.col("t_c") - F.col("b_older_c") - F.col("b_c")).otherwise(F.col("t_c"))
+    in_u = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_u") - F.col("b_older_u") - F.col("b_u"))
+            .otherwise(F.col("t_u")))
+    in_v = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_v") - F.col("b_older_v") - F.col("b_v"))
+            .otherwise(F.col("t_v")))
+    in_c = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_c") - F.col("b_older_c") - F.col("b_c"))
+            .otherwise(F.col("t_c")))
     res = agg.select(*KEYS, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
                      F.col("t_u").alias("lots_before_end"), in_u.alias("in_u"), in_v.alias("in_v"),
                      in_c.alias("in_c"), "e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")
@@ -249,6 +285,9 @@ def matched_lots(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame
     days, secs = lot_prefixes(lots)
     b = _boundaries(period_flows(counted, periods), days, secs)
     first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
+    # Walked items have no boundary cut: every lot before the end is evaluated.
+    b = (b.join(items_needing_walk(lots), "type_id", "left")
+         .withColumn("b_sec", F.when(F.col("walk").isNull(), F.col("b_sec"))))
     probes = (b.where(F.col("t_c") > 0).join(first_day, "type_id", "left")
               .select("type_id", "period_start", "period_end", "sold_qty", "t_u", "b_sec",
                       F.coalesce(F.to_date("b_sec"), F.col("first_day")).alias("lo_day")))

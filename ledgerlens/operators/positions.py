@@ -108,16 +108,24 @@ def _round_cents_over(numer_cents: Column, denom: Column) -> Column:
     return (q.cast("decimal(38,2)") / 100).cast("decimal(38,2)")
 
 
-def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame) -> DataFrame:
-    """Item detail figures for every item with any trade or any order (any state).
+def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame,
+                items: DataFrame | None = None) -> DataFrame:
+    """Item detail figures for every item with any trade or any order (any state),
+    or for the requested ``items`` (a DataFrame of type_id), where an item with
+    no activity gets zero totals.
 
     Projections: listed stock selling at its listed prices, and all stock held
     (bought minus sold) selling at the listed average, or at the average sale
     price when nothing is listed.
     """
-    items = (ledger.where(F.col("type_id").isNotNull()).select("type_id")
-             .unionByName(book.where(F.col("type_id").isNotNull()).select("type_id"))
-             .distinct())
+    if items is None:
+        items = (ledger.where(F.col("type_id").isNotNull()).select("type_id")
+                 .unionByName(book.where(F.col("type_id").isNotNull()).select("type_id"))
+                 .distinct())
+    else:
+        items = items.select("type_id").distinct()
+        ledger = ledger.join(items, "type_id", "left_semi")
+        book = book.join(items, "type_id", "left_semi")
     t = item_trade_totals(ledger).drop("last_buy", "last_sell")
     x = item_order_exposure(book).select("type_id", "sell_units", "sell_value", "open_sell_orders")
     j = items.join(t, "type_id", "left").join(x, "type_id", "left")

@@ -78,3 +78,21 @@ def test_summary_display_text(spark):
     r = listings.item_summary_display(summary).collect()[0]
     assert r.bought_text == "1,234,567" and r.actual_profit_text == "-1,234,567.51"
     assert r.profit_on_sold_text == "0.01" and r.last_bought_text == "None"
+
+
+def test_item_report_for_requested_items(spark):
+    names = spark.createDataFrame([], "type_id bigint, type_name string")
+    wanted = spark.createDataFrame([(1,), (99,)], "type_id bigint")
+    rows = {r.type_id: r for r in positions.item_report(ledger_df(spark), book_df(spark), names, wanted).collect()}
+    assert set(rows) == {1, 99}
+    assert rows[1].profit_on_sold == D("78.50")
+    assert (rows[99].bought_qty, rows[99].sold_value, rows[99].profit_on_sold) == (0, D("0.00"), None)
+
+
+def test_filters(spark):
+    from ledgerlens.operators import filters
+    led = ledger_df(spark)
+    assert filters.transactions_in_range(led, "2024-01-10").count() == 8
+    assert filters.transactions_in_range(led, "2024-01-10", "2024-01-12").count() == 9
+    assert filters.candidate_lots(led, "2024-01-10").count() == 8
+    assert filters.open_orders(book_df(spark), "sell").count() == 3

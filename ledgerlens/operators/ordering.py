@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 
 def position_in_group(df: DataFrame, group: Sequence[str], ts: str, id_col: str,
                       out: str = "position") -> DataFrame:
@@ -52,3 +54,30 @@ def position_in_group(df: DataFrame, group: Sequence[str], ts: str, id_col: str,
                .drop("_rn", "_tot"))
     cols = [c for c in df.columns] + [out]
     return dated.select(*cols).unionByName(undated.select(*cols))
+
+
+def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over earlier rows of the group in ``order``
+    (null for a group's first row), without sorting a whole group in one task.
+
+    A distributed prefix scan: rows are range-partitioned by (group, order), so
+    a large group spans several partitions, and the partition id is written
+    with the rows so every later step sees the same split.  Each (partition,
+    group) contributes its maximum; a window over those few rows per group
+    carries the maxima of earlier partitions forward, and a window inside each
+    (partition, group) finishes the scan.
+    """
+    group = list(group)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = materialize(df.repartitionByRange(n, *[F.col(c) for c in group], F.col(order))
+                        .withColumn("_pid", F.spark_partition_id()))
+    part_max = split.groupBy(*group, "_pid").agg(F.max(value).alias("_pmax"))
+    wp = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.select(*group, "_pid", F.max("_pmax").over(wp).alias("_carry"))
+    wr = Window.partitionBy(*group, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = split.withColumn("_local", F.max(value).over(wr))
+    joined = local.join(carry, [*group, "_pid"], "left")
+    best = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(out, best).drop("_pid", "_local", "_carry")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions import calendar, money
 from ledgerlens.operators import merge, positions, quality, reports
+from ledgerlens.operators.ordering import running_max_before
 from ledgerlens.operators.costing import BUY, SELL
 from ledgerlens.plans import loading, period_pages
 from ledgerlens.schemas import BOOK_COLUMNS, LEDGER_COLUMNS
@@ -154,10 +155,11 @@ def stale_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and feed: replies, failures by kind, last good poll, late landings."""
-    c = _classified(spark, data_dir)
-    w = (Window.partitionBy("character_id", "feed").orderBy("response_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    c = c.withColumn("_late", F.col("observed_at") < F.max("observed_at").over(w))
+    c = _classified(spark, data_dir).drop("rows")
+    # Running max of poll time over earlier landings, as a distributed prefix
+    # scan: one busy account's polls never sort in a single task.
+    c = running_max_before(c, ["character_id", "feed"], "response_id", "observed_at", "_seen_before")
+    c = c.withColumn("_late", F.coalesce(F.col("observed_at") < F.col("_seen_before"), F.lit(False)))
     r = F.col("reason")
     return (c.groupBy("character_id", "feed")
             .agg(F.count(F.lit(1)).alias("responses"),

@@ -11,15 +11,17 @@ columns.  The change log holds one after-image per first sight and per real
 change of (price, vol_remaining, order_state), nulls comparing equal.
 
 All steps are keyed aggregations (``min_by`` / ``max_by`` with partial
-aggregation) or joins on the ids; the only window is per order id, whose rows
-are that order's snapshots.
+aggregation) or joins on the ids; the previous snapshot of an order comes
+from a distributed lag (:func:`..ordering.previous_in_group`), so a busy order
+never sorts in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordering import previous_in_group
 from ledgerlens.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS
 
 ARRIVAL = ["observed_at", "response_id", "pos"]
@@ -78,13 +80,12 @@ def change_history(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     mutable = F.struct(*[F.col(c) for c in MUTABLE])
     st = stored.select("order_id", F.struct(*[F.col(c) for c in FROZEN]).alias("_sf"),
                        mutable.alias("_sm"))
-    w = Window.partitionBy("order_id").orderBy(*ARRIVAL)
-    s = (snapshots.select("order_id", *ARRIVAL, *FROZEN, *MUTABLE)
-         .withColumn("_cur", mutable)
-         .withColumn("_prev", F.lag("_cur").over(w))
-         .withColumn("_firstf", F.first(F.struct(*[F.col(c) for c in FROZEN])).over(
-             w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    s = s.join(st, "order_id", "left")
+    s = snapshots.select("order_id", *ARRIVAL, *FROZEN, *MUTABLE).withColumn("_cur", mutable)
+    # The previous snapshot's values, split so one busy order never sorts in one task.
+    s = previous_in_group(s, ["order_id"], ARRIVAL, "_cur", "_prev")
+    first = s.groupBy("order_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in FROZEN]), _arrival()).alias("_firstf"))
+    s = s.join(first, "order_id").join(st, "order_id", "left")
     before = F.coalesce(F.col("_prev"), F.col("_sm"))
     first_sight = F.col("_prev").isNull() & F.col("_sm").isNull() & F.col("_sf").isNull()
     changed = ~F.col("_cur").eqNullSafe(before)

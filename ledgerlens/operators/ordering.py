@@ -81,3 +81,30 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: s
     joined = local.join(carry, [*group, "_pid"], "left")
     best = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out, best).drop("_pid", "_local", "_carry")
+
+
+def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the group in ``order`` (null for
+    the first row), as ``lag`` would, without sorting a whole group in one task.
+
+    ``value`` must be non-null (wrap nullable columns in a struct).  Rows are
+    range-partitioned by (group, order) with the partition id written down; the
+    lag runs inside each (partition, group), and a partition's first row takes
+    the last value of the group's previous partition from a small table of one
+    row per (partition, group).
+    """
+    group, order = list(group), list(order)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = materialize(df.repartitionByRange(n, *[F.col(c) for c in group + order])
+                        .withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy(*group, "_pid").orderBy(*order)
+    local = (split.withColumn("_lag", F.lag(value).over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    last = split.groupBy(*group, "_pid").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    wp = Window.partitionBy(*group).orderBy("_pid")
+    carry = last.select(*group, "_pid", F.lag("_last").over(wp).alias("_carry"))
+    joined = local.join(carry, [*group, "_pid"], "left")
+    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_pid", "_lag", "_first", "_carry"))

@@ -8,17 +8,17 @@ views over the replies and the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions import calendar, money
 from ledgerlens.operators import merge, positions, quality, reports
-from ledgerlens.operators.ordering import running_max_before
+from ledgerlens.operators.ordering import previous_in_group, running_max_before
 from ledgerlens.operators.costing import BUY, SELL
 from ledgerlens.plans import loading, period_pages
 from ledgerlens.schemas import BOOK_COLUMNS, LEDGER_COLUMNS
-from ledgerlens.session import new_run_folder
+from ledgerlens.session import materialize, new_run_folder
 from ledgerlens.sources import catalog, feeds, tables
 from ledgerlens.sources.store import TableStore
 
@@ -138,11 +138,11 @@ def order_book_as_of(spark: SparkSession, data_dir: str, as_of=BOOK_AS_OF) -> Da
 
 def stale_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active orders in the loaded book that their account's latest accepted poll no longer lists."""
-    classified = _classified(spark, data_dir)
-    snaps = feeds.parse_order_rows(classified)
+    classified = materialize(_classified(spark, data_dir).drop("rows")
+                             .where(F.col("reason").isNull() & (F.col("feed") == feeds.ORDER_FEED)))
+    snaps = materialize(parse_order_rows(spark, data_dir))
     book = merge.upsert_orders(snaps, tables.order_book(spark, data_dir))
-    accepted = classified.where(F.col("reason").isNull() & (F.col("feed") == feeds.ORDER_FEED))
-    latest = (accepted.groupBy("character_id")
+    latest = (classified.groupBy("character_id")
               .agg(F.max(F.struct("observed_at", "response_id"))["response_id"].alias("latest_response")))
     listed = snaps.select(F.col("response_id").alias("latest_response"), "order_id").distinct()
     last_seen = snaps.groupBy("order_id").agg(F.max("observed_at").alias("last_seen"))
@@ -183,7 +183,7 @@ def _daily_sides(df: DataFrame) -> DataFrame:
 def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose bought or sold totals a feed load changes, before and after."""
     base = tables.ledger(spark, data_dir)
-    added = merge.new_trades(parse_trade_rows(spark, data_dir), base)
+    added = materialize(merge.new_trades(parse_trade_rows(spark, data_dir), base))
     add = _daily_sides(added)
     before = _daily_sides(base).join(add.select("day"), "day", "left_semi")
     j = add.join(before.select("day", F.col("b").alias("b0"), F.col("s").alias("s0")), "day", "left")
@@ -203,19 +203,18 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order seen in the feeds: first and last sight, changes, reprices and final state."""
     base = tables.order_book(spark, data_dir)
-    snaps = parse_order_rows(spark, data_dir)
+    snaps = materialize(parse_order_rows(spark, data_dir))
     history = merge.change_history(snaps, base)
     book = merge.upsert_orders(snaps, base)
     seen = snaps.groupBy("order_id").agg(F.min("observed_at").alias("first_seen"),
                                          F.max("observed_at").alias("last_seen"))
-    w = Window.partitionBy("order_id").orderBy("edit_timestamp", "response_id", "pos")
-    h = (history.select("order_id", "edit_timestamp", "response_id", "pos", "price")
-         .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_prev", F.lag("price").over(w))
-         .join(base.select("order_id", F.col("price").alias("_stored_price"), F.lit(True).alias("_st")),
-               "order_id", "left"))
-    prev = F.when(F.col("_rn") == 1, F.col("_stored_price")).otherwise(F.col("_prev"))
-    has_prev = (F.col("_rn") > 1) | F.col("_st").isNotNull()
+    h = history.select("order_id", "edit_timestamp", "response_id", "pos", "price",
+                       F.struct("price").alias("_p"))
+    h = previous_in_group(h, ["order_id"], ["edit_timestamp", "response_id", "pos"], "_p", "_prev")
+    h = h.join(base.select("order_id", F.col("price").alias("_stored_price"), F.lit(True).alias("_st")),
+               "order_id", "left")
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")["price"]).otherwise(F.col("_stored_price"))
+    has_prev = F.col("_prev").isNotNull() | F.col("_st").isNotNull()
     h = h.select("order_id", (has_prev & ~F.col("price").eqNullSafe(prev)).alias("_repriced"))
     counts = h.groupBy("order_id").agg(F.count(F.lit(1)).alias("changes"),
                                        F.count(F.when(F.col("_repriced"), 1)).alias("reprices"))
@@ -235,18 +234,15 @@ _COMPARED = ["character_id", "transaction_date", "quantity", "type_id", "price",
 def trade_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows whose values differ from the kept ones (stored, or first arrival).
 
-    One pass over the parsed rows: the kept values of a new trade are its
-    first arrival, taken with a window per transaction id (whose rows are the
-    polls that repeated that trade).
+    The parsed rows are written once and read twice: once for the first
+    arrival of each new trade (a keyed ``min_by`` aggregation, partial before
+    the shuffle) and once for the comparison.
     """
     base = tables.ledger(spark, data_dir)
-    rows = parse_trade_rows(spark, data_dir)
-    values = F.struct(*[F.col(c) for c in _COMPARED])
-    stored = base.select("transaction_id", values.alias("_stored"))
-    w = (Window.partitionBy("transaction_id").orderBy(*merge.ARRIVAL)
-         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    j = (rows.join(stored, "transaction_id", "left")
-         .withColumn("_kept", F.coalesce(F.col("_stored"), F.first(values).over(w))))
+    rows = materialize(parse_trade_rows(spark, data_dir))
+    kept = base.select(*LEDGER_COLUMNS).unionByName(merge.new_trades(rows, base).select(*LEDGER_COLUMNS))
+    k = kept.select("transaction_id", F.struct(*[F.col(c) for c in _COMPARED]).alias("_kept"))
+    j = rows.join(k, "transaction_id")
     diffs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_kept")[c]), F.lit(c))
                                       for c in _COMPARED]))
     return (j.select("transaction_id", "response_id", "pos", diffs.alias("_d"),

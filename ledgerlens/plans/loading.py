@@ -107,6 +107,11 @@ def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) ->
     """Append the change log of this batch's staged snapshots."""
     snaps = snapshots_view(store, before=batch_id + 1, with_batch=True)
     this = snaps.where(F.col("batch") == batch_id).drop("batch")
+    if not store.has_batches_before("order_rows", batch_id):
+        # The first batch: nothing is stored yet, so no snapshot can be late.
+        h = merge.change_history(this, base_book).withColumn("rewrite", F.lit(False))
+        store.write("order_history", batch_id, h)
+        return
     earlier = snaps.where(F.col("batch") < batch_id).drop("batch")
     # An order is late when one of this batch's snapshots arrives before a kept one.
     seen = earlier.groupBy("order_id").agg(F.max(_arrival()).alias("_seen"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
-from ledgerlens.session import path_exists
+from ledgerlens.session import list_subfolders, path_exists
 from ledgerlens.sources.feeds import ROW_TYPE
 
 _EXTRA_ARRIVAL = [T.StructField("observed_at", T.TimestampNTZType()),
@@ -77,6 +77,11 @@ class TableStore:
         (df.select(*cols).write.mode("overwrite")
          .parquet(f"{self.path(table)}/batch={int(batch_id)}"))
 
+    def has_batches_before(self, table: str, batch_id: int) -> bool:
+        """True when ``table`` holds a batch folder numbered below ``batch_id``."""
+        names = list_subfolders(self.spark, self.path(table))
+        return any(n.startswith("batch=") and int(n[6:]) < batch_id for n in names)
+
     def read(self, table: str, before: int | None = None, schema: T.StructType | None = None,
              with_batch: bool = False) -> DataFrame:
         """All batches of ``table`` (those below ``before`` when given)."""

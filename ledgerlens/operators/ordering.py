@@ -108,3 +108,29 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     joined = local.join(carry, [*group, "_pid"], "left")
     return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_pid", "_lag", "_first", "_carry"))
+
+
+def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence, out: str = "rank",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based row number of each row in its group by ``order``
+    (columns or sort expressions that make a total order), like
+    ``row_number()`` over a window, without one task holding a whole group.
+
+    Rows are range-partitioned by (group, order) with the partition id written
+    down; each row is numbered inside its (partition, group), and the row
+    counts of the group's earlier partitions, from a table of one row per
+    (partition, group), are added.  With no ``group`` this is a global rank.
+    """
+    group = list(group)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group] + order
+    split = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    counts = split.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    wp = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_pid", F.coalesce(F.sum("_n").over(wp), F.lit(0)).alias("_off"))
+    wl = Window.partitionBy(*group, "_pid").orderBy(*order)
+    local = split.withColumn("_rn", F.row_number().over(wl))
+    joined = local.join(F.broadcast(offsets) if not group else offsets, [*group, "_pid"])
+    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("int")).drop("_pid", "_rn", "_off")

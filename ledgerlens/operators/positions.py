@@ -7,12 +7,13 @@ average cost are exact and rounded half away from zero (:mod:`..functions.money`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.functions.codes import state_label
 from ledgerlens.functions.money import WHOLE, cents, div_round_half_away
+from ledgerlens.operators.ordering import rank_in_group
 
 BUY, SELL = 1, 0
 
@@ -76,8 +77,8 @@ def item_summary(ledger: DataFrame, book: DataFrame, names: DataFrame) -> DataFr
     """Every item with trades or active orders: totals, averages, profits, rank.
 
     Missing sums read 0 and missing last trade times stay null.  An item sold
-    but never bought has cost 0.  The rank window holds one row per item, so
-    its size is bounded by the catalog, not by the ledger.
+    but never bought has cost 0.  The rank is a distributed global rank, so
+    no task holds every item.
     """
     t = item_trade_totals(ledger)
     x = item_order_exposure(book).drop("open_sell_orders")
@@ -92,8 +93,7 @@ def item_summary(ledger: DataFrame, book: DataFrame, names: DataFrame) -> DataFr
                  F.coalesce(money.avg_price(sv, s), F.lit(0)).cast("decimal(38,2)").alias("avg_sell"),
                  money.money(sv - bv).alias("actual_profit"),
                  money.profit_at_average_cost(sv, bv, s, b).alias("profit_on_sold"))
-    w = Window.orderBy(F.desc("profit_on_sold"), F.asc("type_id"))
-    j = j.join(names, "type_id", "left").withColumn("rank", F.row_number().over(w))
+    j = rank_in_group(j.join(names, "type_id", "left"), [], [F.desc("profit_on_sold"), F.asc("type_id")])
     return j.select(*SUMMARY_COLUMNS)
 
 

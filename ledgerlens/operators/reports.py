@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.operators.costing import cost_periods, counted_trades
+from ledgerlens.operators.ordering import rank_in_group
 
 REPORT_COLUMNS = ["type_id", "sold_qty", "sold_value", "covered_units", "cost",
                   "avg_sell_price", "avg_cost", "profit", "rank"]
@@ -31,18 +32,15 @@ def period_item_rows(costing: DataFrame, ties: str = "peers") -> DataFrame:
 
     Averages divide by units sold (units beyond the covered ones cost nothing)
     and are rounded half away from zero; the rank orders each period's items by
-    profit descending, then type_id.  The rank window is partitioned by period
-    and holds one row per item sold in it, so its size is bounded by the
-    catalog, not by the trades.
+    profit descending, then type_id, as a distributed rank, so a period with
+    very many items never sits in one task.
     """
-    rows = costed_sales(costing, ties)
-    w = Window.partitionBy("period_start", "period_end").orderBy(F.desc("profit"), F.asc("type_id"))
-    return rows.select(
+    rows = costed_sales(costing, ties).select(
         "period_start", "period_end", "type_id", "sold_qty", "sold_value", "covered_units", "cost",
         money.avg_price(F.col("sold_value"), F.col("sold_qty")).alias("avg_sell_price"),
         money.avg_price(F.col("cost"), F.col("sold_qty")).alias("avg_cost"),
-        "profit",
-        F.row_number().over(w).alias("rank"))
+        "profit")
+    return rank_in_group(rows, ["period_start", "period_end"], [F.desc("profit"), F.asc("type_id")])
 
 
 def period_report(ledger: DataFrame, periods: DataFrame, names: DataFrame | None = None,

@@ -31,3 +31,19 @@ def test_position_in_group_with_ties_and_null_times(spark):
         mine = sorted((x for x in rows if x[0] == g), key=lambda x: (x[2] is None, x[2] or t0, x[1]))
         for pos, x in enumerate(mine, start=1):
             assert got[x[1]] == pos
+
+
+def test_rank_in_group_matches_row_number(spark):
+    from ledgerlens.operators.ordering import rank_in_group
+    from pyspark.sql import functions as F
+    rnd = random.Random(11)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.randint(-50, 50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "g int, id long, v int")
+    got = {r.id: r.rank for r in rank_in_group(df, ["g"], [F.desc("v"), F.asc("id")], partitions=6).collect()}
+    for g in (1, 2, 3):
+        mine = sorted((x for x in rows if x[0] == g), key=lambda x: (-x[2], x[1]))
+        for pos, x in enumerate(mine, start=1):
+            assert got[x[1]] == pos
+    glob = {r.id: r.rank for r in rank_in_group(df, [], [F.desc("v"), F.asc("id")], partitions=6).collect()}
+    for pos, x in enumerate(sorted(rows, key=lambda x: (-x[2], x[1])), start=1):
+        assert glob[x[1]] == pos

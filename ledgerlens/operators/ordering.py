@@ -47,11 +47,10 @@ def position_in_group(df: DataFrame, group: Sequence[str], ts: str, id_col: str,
              .drop("_rn", "_off"))
 
     totals = days.groupBy(*group).agg(F.sum("_dn").alias("_tot"))
-    wu = Window.partitionBy(*group).orderBy(id_col)
-    undated = (undated.withColumn("_rn", F.row_number().over(wu))
+    undated = (rank_in_group(undated, group, [id_col], "_urank")
                .join(totals, group, "left")
-               .withColumn(out, (F.coalesce(F.col("_tot"), F.lit(0)) + F.col("_rn")).cast("int"))
-               .drop("_rn", "_tot"))
+               .withColumn(out, (F.coalesce(F.col("_tot"), F.lit(0)) + F.col("_urank")).cast("int"))
+               .drop("_urank", "_tot"))
     cols = [c for c in df.columns] + [out]
     return dated.select(*cols).unionByName(undated.select(*cols))
 

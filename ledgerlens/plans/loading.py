@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import merge
 from ledgerlens.schemas import HISTORY_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources import feeds
+from ledgerlens.session import materialize
 from ledgerlens.sources.store import TableStore
 
 ARRIVAL = merge.ARRIVAL
@@ -64,9 +65,13 @@ def additions_view(store: TableStore, before: int | None = None) -> DataFrame:
 
 
 def ledger_after(base_ledger: DataFrame, store: TableStore) -> DataFrame:
-    """The stored ledger after all loads: given rows plus added trades."""
+    """The stored ledger after all loads: given rows plus added trades.
+
+    The added trades are resolved (earliest arrival per id) once and written,
+    so reports that read the ledger from several branches do not repeat it.
+    """
     return base_ledger.select(*LEDGER_COLUMNS).unionByName(
-        additions_view(store).select(*LEDGER_COLUMNS))
+        materialize(additions_view(store).select(*LEDGER_COLUMNS)))
 
 
 def merge_trade_batch(good_rows: DataFrame, base_ledger: DataFrame, store: TableStore,

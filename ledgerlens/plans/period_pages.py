@@ -240,8 +240,13 @@ SELECT f.type_id, f.bought_qty, f.bought_value, f.sold_qty, f.sold_value, c.cove
 FROM flows f LEFT JOIN cost c USING (type_id)"""
 
 
-def _report_sql(order: str) -> str:
-    return _costing_sql(order) + """,
+def period_report_sql(order: str = None, start=REPORT_START, end=REPORT_END) -> str:
+    """Reference SQL of the period report for ``[start, end)``."""
+    return _report_sql(order or _PEERS_ORDER, start, end)
+
+
+def _report_sql(order: str, start=REPORT_START, end=REPORT_END) -> str:
+    return _costing_sql(order, start, end) + """,
 names AS (
   SELECT type_id,
          CASE WHEN ok AND json_type(j) = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT'
@@ -418,6 +423,11 @@ FROM per GROUP BY grain"""
 
 DASHBOARD_SERIES_SQL = _dashboard_sql()
 
+
+def dashboard_series_sql(as_of) -> str:
+    """Reference SQL of the home-page series for ``as_of``."""
+    return _dashboard_sql(str(as_of))
+
 TIE_SENSITIVE_ITEMS_SQL = ("WITH peers AS (" + PERIOD_ITEM_COSTING_SQL + "), ordered AS ("
                            + _costing_sql(_ORDERED_ORDER) + """
 SELECT f.type_id, c.covered_units, c.cost FROM flows f LEFT JOIN cost c USING (type_id))

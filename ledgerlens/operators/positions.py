@@ -199,3 +199,23 @@ def counterparty_totals(ledger: DataFrame) -> DataFrame:
                  F.countDistinct("type_id").alias("items"),
                  F.min("transaction_date").alias("first_trade"),
                  F.max("transaction_date").alias("last_trade")))
+
+
+def item_daily_prices(ledger: DataFrame) -> DataFrame:
+    """Per item and calendar day of counted trades: units bought and sold, their
+    volume-weighted average prices (exact, rounded half away from zero; null
+    when no units), and the lowest and highest unit price traded.
+
+    One partial aggregation keyed by (item, day), so a busy item is spread
+    over its days and combined map-side.
+    """
+    counted = ledger.where(F.col("type_id").isNotNull() & F.col("transaction_date").isNotNull()
+                           & F.col("quantity").isNotNull() & F.col("price").isNotNull()
+                           & F.col("transaction_type").isin(BUY, SELL))
+    g = (counted.groupBy("type_id", F.to_date("transaction_date").alias("day"))
+         .agg(F.count(F.lit(1)).alias("trades"), *trade_sums(["type_id"]),
+              F.min("price").alias("low_price"), F.max("price").alias("high_price")))
+    return g.select("type_id", "day", "trades", "bought_qty",
+                    money.avg_price(F.col("bought_value"), F.col("bought_qty")).alias("avg_buy_price"),
+                    "sold_qty", money.avg_price(F.col("sold_value"), F.col("sold_qty")).alias("avg_sell_price"),
+                    "low_price", "high_price")

@@ -59,6 +59,11 @@ def item_trade_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.item_trade_listing(tables.ledger(spark, data_dir))
 
 
+def item_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day: units and average prices bought and sold, low and high price."""
+    return positions.item_daily_prices(tables.ledger(spark, data_dir))
+
+
 def trader_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade figures per account and item; no account's purchases cost another's sales."""
     return positions.trader_item_summary(tables.ledger(spark, data_dir))
@@ -293,3 +298,23 @@ SELECT c.type_id, n.type_name, B AS bought_qty, BV AS bought_value, S AS sold_qt
             WHEN S > 0 THEN {_round_over('((svc - bvc) * S + CAST(B - S AS HUGEINT) * svc)', 'S')}
        END AS projected_all
 FROM c LEFT JOIN names n USING (type_id)"""
+
+
+ITEM_DAILY_PRICES_SQL = f"""
+WITH g AS (
+  SELECT type_id, CAST(transaction_date AS DATE) AS day, COUNT(*) AS trades,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 1 THEN quantity END), 0) AS BIGINT) AS bought_qty,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 1 THEN price * quantity END), 0) AS DECIMAL(38,2)) AS bv,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 0 THEN quantity END), 0) AS BIGINT) AS sold_qty,
+         CAST(COALESCE(SUM(CASE WHEN transaction_type = 0 THEN price * quantity END), 0) AS DECIMAL(38,2)) AS sv,
+         MIN(price) AS low_price, MAX(price) AS high_price
+  FROM wallet_transactions
+  WHERE type_id IS NOT NULL AND transaction_date IS NOT NULL AND quantity IS NOT NULL
+    AND price IS NOT NULL AND transaction_type IN (0, 1)
+  GROUP BY 1, 2)
+SELECT type_id, day, CAST(trades AS BIGINT) AS trades, bought_qty,
+       CASE WHEN bought_qty > 0 THEN {_rdiv('bv', 'bought_qty')} END AS avg_buy_price,
+       sold_qty,
+       CASE WHEN sold_qty > 0 THEN {_rdiv('sv', 'sold_qty')} END AS avg_sell_price,
+       low_price, high_price
+FROM g"""

@@ -23,6 +23,7 @@ CASES = [
     (ip.ledger_quality_check, ip.LEDGER_QUALITY_CHECK_SQL),
     (ip.load_item_catalog, ip.LOAD_ITEM_CATALOG_SQL),
     (ip.catalog_misses, ip.CATALOG_MISSES_SQL),
+    (ip.item_daily_prices, ip.ITEM_DAILY_PRICES_SQL),
 ]
 
 

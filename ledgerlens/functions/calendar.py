@@ -102,3 +102,20 @@ def period_days(periods: DataFrame) -> DataFrame:
     return periods.select("period_start", "period_end",
                           F.explode(F.sequence(F.col("period_start"),
                                                F.date_sub(F.col("period_end"), 1))).alias("day"))
+
+
+def parse_day(text: Column) -> Column:
+    """``Y-M-D`` text (single-digit month and day accepted) to DATE; null when invalid."""
+    return F.try_to_timestamp(text, F.lit("y-M-d")).cast("date")
+
+
+def period_bounds(start_text: Column, end_text: Column | None = None) -> tuple[Column, Column]:
+    """(start, end) DATE columns of a half-open period; the end defaults to the next day."""
+    start = parse_day(start_text)
+    end = parse_day(end_text) if end_text is not None else F.lit(None).cast("date")
+    return start, F.coalesce(end, F.date_add(start, 1))
+
+
+def format_day(day: Column) -> Column:
+    """DATE as ``YYYY-MM-DD`` text."""
+    return F.date_format(day, "yyyy-MM-dd")

@@ -55,6 +55,17 @@ def position_in_group(df: DataFrame, group: Sequence[str], ts: str, id_col: str,
     return dated.select(*cols).unionByName(undated.select(*cols))
 
 
+def _range_split(df: DataFrame, keys: list, partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` by ``keys`` and record each row's partition id.
+
+    Without an explicit count the shuffle uses the session's partition count
+    and adaptive execution may merge adjacent small ranges; merged partitions
+    keep their range order, so partition ids still follow the keys.
+    """
+    split = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return split.withColumn("_pid", F.spark_partition_id())
+
+
 def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier rows of the group in ``order``
@@ -68,10 +79,7 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: s
     (partition, group) finishes the scan.
     """
     group = list(group)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = materialize(df.repartitionByRange(n, *[F.col(c) for c in group], F.col(order))
-                        .withColumn("_pid", F.spark_partition_id()))
+    split = materialize(_range_split(df, [F.col(c) for c in group] + [F.col(order)], partitions))
     part_max = split.groupBy(*group, "_pid").agg(F.max(value).alias("_pmax"))
     wp = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.select(*group, "_pid", F.max("_pmax").over(wp).alias("_carry"))
@@ -94,10 +102,7 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     row per (partition, group).
     """
     group, order = list(group), list(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = materialize(df.repartitionByRange(n, *[F.col(c) for c in group + order])
-                        .withColumn("_pid", F.spark_partition_id()))
+    split = materialize(_range_split(df, [F.col(c) for c in group + order], partitions))
     w = Window.partitionBy(*group, "_pid").orderBy(*order)
     local = (split.withColumn("_lag", F.lag(value).over(w))
              .withColumn("_first", F.row_number().over(w) == 1))
@@ -122,10 +127,8 @@ def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence, out: str
     """
     group = list(group)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group] + order
-    split = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    split = materialize(_range_split(df, keys, partitions))
     counts = split.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     wp = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_pid", F.coalesce(F.sum("_n").over(wp), F.lit(0)).alias("_off"))

@@ -54,8 +54,12 @@ def parse_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of accepted replies that cannot be stored, with the offending attribute."""
-    return feeds.row_violations(_classified(spark, data_dir))
+    """Rows of accepted replies that cannot be stored, with the offending attribute.
+
+    Both feeds' rows come from one parse: the classified replies are written
+    once and read by the trade and the order branch.
+    """
+    return feeds.row_violations(materialize(_classified(spark, data_dir)))
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,29 @@ def test_filters(spark):
     assert filters.transactions_in_range(led, "2024-01-10", "2024-01-12").count() == 9
     assert filters.candidate_lots(led, "2024-01-10").count() == 8
     assert filters.open_orders(book_df(spark), "sell").count() == 3
+
+
+def _when(v):
+    return v.strftime("%Y-%m-%d %H:%M:%S") if v is not None else "None"
+
+
+def _grouped(value, decimals):
+    from decimal import ROUND_HALF_UP
+    q = D(value).quantize(D(1).scaleb(-decimals), rounding=ROUND_HALF_UP)
+    return f"{q:,.{decimals}f}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_display_matches_python_formatting(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    summary = {r.type_id: r for r in ip.item_summary(spark, data_dir).collect()}
+    shown = {r.type_id: r for r in ip.item_summary_display(spark, data_dir).collect()}
+    assert set(summary) == set(shown)
+    for t, s in summary.items():
+        r = shown[t]
+        assert (r.rank, r.name_text) == (s.rank, s.type_name)
+        assert r.bought_text == _grouped(s.bought_qty, 0) and r.sold_text == _grouped(s.sold_qty, 0)
+        assert r.actual_profit_text == _grouped(s.actual_profit, 2)
+        assert r.profit_on_sold_text == _grouped(s.profit_on_sold, 2)
+        assert r.buy_orders_text == _grouped(s.buy_units, 0) and r.sell_orders_text == _grouped(s.sell_units, 0)
+        assert (r.last_bought_text, r.last_sold_text) == (_when(s.last_buy), _when(s.last_sell))

@@ -91,3 +91,21 @@ def test_item_totals_stream_any_order_with_restart(spark, data_dir, run_dir):
     want = positions.item_trade_totals(tables.ledger(spark, data_dir))
     assert rows_of_spark(got) == rows_of_spark(want)
 
+
+
+def test_registered_stream_jobs(spark, data_dir):
+    from ledgerlens.plans import feed_jobs, item_pages
+    from ledgerlens.streaming import jobs
+    from oracle import assert_same, duck
+
+    con = duck(data_dir)
+    assert_same(jobs.stream_item_trade_totals(spark, data_dir), con, item_pages.ITEM_TRADE_TOTALS_SQL)
+    assert_same(jobs.stream_daily_totals(spark, data_dir), con, jobs.STREAM_DAILY_TOTALS_SQL)
+    classified = fo.classify(fo.load(data_dir, "feed_responses"), fo.load(data_dir, "traders"))
+    good_t, _ = fo.typed_rows(classified, "WalletTransactions")
+    good_o, _ = fo.typed_rows(classified, "MarketOrders")
+    _check(jobs.stream_trade_feed(spark, data_dir), fo.new_trades(good_t, fo.load(data_dir, "wallet_transactions")))
+    book, _ = fo.load_orders(good_o, fo.load(data_dir, "market_orders"))
+    _check(jobs.stream_order_feed(spark, data_dir), book)
+    assert (rows_of_spark(jobs.stream_open_order_totals(spark, data_dir))
+            == rows_of_spark(feed_jobs.refreshed_open_order_totals(spark, data_dir)))

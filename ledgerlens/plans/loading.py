@@ -74,10 +74,25 @@ def ledger_after(base_ledger: DataFrame, store: TableStore) -> DataFrame:
         materialize(additions_view(store).select(*LEDGER_COLUMNS)))
 
 
+def _id_range_of(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``stored`` cut to the id range of ``rows``.
+
+    The range is two scalars from one aggregate over the batch; as a literal
+    filter it reaches the Parquet scan of the stored table, so a table kept in
+    id or time order is read only where the batch's ids can be.  The anti join
+    that follows stays exact.
+    """
+    lo, hi = rows.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+
+
 def merge_trade_batch(good_rows: DataFrame, base_ledger: DataFrame, store: TableStore,
                       batch_id: int) -> None:
     """Append this batch's new trades (first write wins, judged across batches)."""
-    candidates = merge.new_trades(good_rows, base_ledger)
+    stored_ids = _id_range_of(good_rows, base_ledger.select("transaction_id"), "transaction_id")
+    candidates = merge.new_trades(good_rows, stored_ids)
     prior = (store.read("ledger_additions", before=batch_id)
              .groupBy("transaction_id").agg(F.min(_arrival()).alias("_prior")))
     keep = (candidates.join(prior, "transaction_id", "left")

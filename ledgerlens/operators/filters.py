@@ -7,6 +7,8 @@ the Parquet scan as a pushed predicate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,28 @@ def costed_sold_items(costing: DataFrame) -> DataFrame:
 def with_item_names(df: DataFrame, names: DataFrame) -> DataFrame:
     """Left lookup of item names by type_id (an item without a name keeps its row)."""
     return df.join(names, "type_id", "left")
+
+
+def key_range(rows: DataFrame, key: str):
+    """(lowest, highest) ``key`` of ``rows``: two scalars from one aggregate."""
+    return tuple(rows.agg(F.min(key), F.max(key)).first())
+
+
+def within(df: DataFrame, key: str, bounds) -> DataFrame:
+    """``df`` cut to ``bounds`` on ``key`` (from :func:`key_range`).
+
+    As a literal filter the range reaches the Parquet scan, so a table kept in
+    key or time order is read only where the other side's keys can be; joins
+    that follow stay exact.  Empty bounds match nothing.
+    """
+    lo, hi = bounds
+    if lo is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(key).between(_literal(lo), _literal(hi)))
+
+
+def _literal(value):
+    """A literal of the column's kind; wall-clock times stay TIMESTAMP_NTZ whatever the session zone."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions import calendar, money
 from ledgerlens.operators import merge, positions, quality, reports
+from ledgerlens.operators.filters import key_range, within
 from ledgerlens.operators.ordering import previous_in_group, running_max_before
 from ledgerlens.operators.costing import BUY, SELL
 from ledgerlens.plans import loading, period_pages
@@ -187,9 +188,15 @@ def _daily_sides(df: DataFrame) -> DataFrame:
 def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose bought or sold totals a feed load changes, before and after."""
     base = tables.ledger(spark, data_dir)
-    added = materialize(merge.new_trades(parse_trade_rows(spark, data_dir), base))
+    rows = materialize(parse_trade_rows(spark, data_dir))
+    added = materialize(merge.new_trades(rows, within(base, "transaction_id",
+                                                      key_range(rows, "transaction_id"))))
     add = _daily_sides(added)
-    before = _daily_sides(base).join(add.select("day"), "day", "left_semi")
+    # Only days the load touches are read from the stored ledger.
+    days = key_range(added.where(F.col("transaction_date").isNotNull()), "transaction_date")
+    lo_hi = (None, None) if days[0] is None else (
+        days[0].replace(hour=0, minute=0, second=0), days[1].replace(hour=23, minute=59, second=59))
+    before = _daily_sides(within(base, "transaction_date", lo_hi)).join(add.select("day"), "day", "left_semi")
     j = add.join(before.select("day", F.col("b").alias("b0"), F.col("s").alias("s0")), "day", "left")
 
     def z(c):
@@ -242,8 +249,9 @@ def trade_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival of each new trade (a keyed ``min_by`` aggregation, partial before
     the shuffle) and once for the comparison.
     """
-    base = tables.ledger(spark, data_dir)
     rows = materialize(parse_trade_rows(spark, data_dir))
+    # Stored rows are read only within the feed's id range.
+    base = within(tables.ledger(spark, data_dir), "transaction_id", key_range(rows, "transaction_id"))
     kept = base.select(*LEDGER_COLUMNS).unionByName(merge.new_trades(rows, base).select(*LEDGER_COLUMNS))
     k = kept.select("transaction_id", F.struct(*[F.col(c) for c in _COMPARED]).alias("_kept"))
     j = rows.join(k, "transaction_id")

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import merge
+from ledgerlens.operators.filters import key_range, within
 from ledgerlens.schemas import HISTORY_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources import feeds
 from ledgerlens.session import materialize
@@ -74,31 +75,13 @@ def ledger_after(base_ledger: DataFrame, store: TableStore) -> DataFrame:
         materialize(additions_view(store).select(*LEDGER_COLUMNS)))
 
 
-def _id_range(rows: DataFrame, key: str):
-    """(lowest, highest) ``key`` of a batch: two scalars from one aggregate."""
-    return tuple(rows.agg(F.min(key), F.max(key)).first())
-
-
-def _within(df: DataFrame, key: str, bounds) -> DataFrame:
-    """``df`` cut to the id range of a batch.
-
-    As a literal filter the range reaches the Parquet scan, so a table kept in
-    id or time order is read only where the batch's ids can be; the joins that
-    follow stay exact.  An empty batch matches nothing.
-    """
-    lo, hi = bounds
-    if lo is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(key).between(F.lit(lo), F.lit(hi)))
-
-
 def merge_trade_batch(good_rows: DataFrame, base_ledger: DataFrame, store: TableStore,
                       batch_id: int) -> None:
     """Append this batch's new trades (first write wins, judged across batches)."""
-    bounds = _id_range(good_rows, "transaction_id")
-    stored_ids = _within(base_ledger.select("transaction_id"), "transaction_id", bounds)
+    bounds = key_range(good_rows, "transaction_id")
+    stored_ids = within(base_ledger.select("transaction_id"), "transaction_id", bounds)
     candidates = merge.new_trades(good_rows, stored_ids)
-    earlier = _within(store.read("ledger_additions", before=batch_id), "transaction_id", bounds)
+    earlier = within(store.read("ledger_additions", before=batch_id), "transaction_id", bounds)
     prior = earlier.groupBy("transaction_id").agg(F.min(_arrival()).alias("_prior"))
     keep = (candidates.join(prior, "transaction_id", "left")
             .where(F.col("_prior").isNull() | (_arrival() < F.col("_prior"))))
@@ -137,19 +120,19 @@ def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) ->
         h = merge.change_history(this, base_book).withColumn("rewrite", F.lit(False))
         store.write("order_history", batch_id, h)
         return
-    bounds = _id_range(this, "order_id")
-    earlier = _within(snaps.where(F.col("batch") < batch_id).drop("batch"), "order_id", bounds)
+    bounds = key_range(this, "order_id")
+    earlier = within(snaps.where(F.col("batch") < batch_id).drop("batch"), "order_id", bounds)
     # An order is late when one of this batch's snapshots arrives before a kept one.
     seen = earlier.groupBy("order_id").agg(F.max(_arrival()).alias("_seen"))
     first_new = this.groupBy("order_id").agg(F.min(_arrival()).alias("_first"))
     late = (first_new.join(seen, "order_id")
             .where(F.col("_first") < F.col("_seen")).select("order_id"))
     on_time = this.join(late, "order_id", "left_anti")
-    current = merge.book_from_history(_within(base_book, "order_id", bounds),
-                                      _within(history_view(store, before=batch_id), "order_id", bounds))
+    current = merge.book_from_history(within(base_book, "order_id", bounds),
+                                      within(history_view(store, before=batch_id), "order_id", bounds))
     touched = current.join(on_time.select("order_id").distinct(), "order_id", "left_semi")
     h_on_time = merge.change_history(on_time, touched).withColumn("rewrite", F.lit(False))
-    all_late = _within(snaps.drop("batch"), "order_id", bounds).join(late, "order_id", "left_semi")
+    all_late = within(snaps.drop("batch"), "order_id", bounds).join(late, "order_id", "left_semi")
     h_late = (merge.change_history(all_late, base_book.join(late, "order_id", "left_semi"))
               .withColumn("rewrite", F.lit(True)))
     store.write("order_history", batch_id, h_on_time.unionByName(h_late))

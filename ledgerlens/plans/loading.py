@@ -122,6 +122,9 @@ def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) ->
         return
     bounds = key_range(this, "order_id")
     earlier = within(snaps.where(F.col("batch") < batch_id).drop("batch"), "order_id", bounds)
+    # A reply row already stored by an earlier batch (a rerun of the same
+    # replies) is not a new snapshot: (response_id, pos) identifies it.
+    this = this.join(earlier.select("response_id", "pos"), ["response_id", "pos"], "left_anti")
     # An order is late when one of this batch's snapshots arrives before a kept one.
     seen = earlier.groupBy("order_id").agg(F.max(_arrival()).alias("_seen"))
     first_new = this.groupBy("order_id").agg(F.min(_arrival()).alias("_first"))
@@ -132,7 +135,8 @@ def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) ->
                                       within(history_view(store, before=batch_id), "order_id", bounds))
     touched = current.join(on_time.select("order_id").distinct(), "order_id", "left_semi")
     h_on_time = merge.change_history(on_time, touched).withColumn("rewrite", F.lit(False))
-    all_late = within(snaps.drop("batch"), "order_id", bounds).join(late, "order_id", "left_semi")
+    all_late = (within(snaps.drop("batch"), "order_id", bounds).join(late, "order_id", "left_semi")
+                .dropDuplicates(["response_id", "pos"]))
     h_late = (merge.change_history(all_late, base_book.join(late, "order_id", "left_semi"))
               .withColumn("rewrite", F.lit(True)))
     store.write("order_history", batch_id, h_on_time.unionByName(h_late))

@@ -109,3 +109,21 @@ def test_registered_stream_jobs(spark, data_dir):
     _check(jobs.stream_order_feed(spark, data_dir), book)
     assert (rows_of_spark(jobs.stream_open_order_totals(spark, data_dir))
             == rows_of_spark(feed_jobs.refreshed_open_order_totals(spark, data_dir)))
+
+
+def test_reloading_the_same_replies_changes_nothing(spark, data_dir, run_dir):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, os.path.join(run_dir, "store"))
+    replies = tables.responses(spark, data_dir)
+    traders = tables.traders(spark, data_dir)
+    ledger = tables.ledger(spark, data_dir)
+    book = tables.order_book(spark, data_dir)
+    loading.load_feeds(replies, traders, ledger, book, store, 0)
+    book_once = rows_of_spark(loading.book_after(book, store))
+    loading.load_feeds(replies, traders, ledger, book, store, 1)
+    added_again = store.read("ledger_additions", with_batch=True).where(F.col("batch") == 1).count()
+    logged_again = store.read("order_history", with_batch=True).where(F.col("batch") == 1).count()
+    assert (added_again, logged_again) == (0, 0)
+    assert rows_of_spark(loading.book_after(book, store)) == book_once
+    assert store.read("ledger_additions", with_batch=True).where(F.col("batch") == 0).count() > 0

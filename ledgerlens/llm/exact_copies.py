@@ -100,4 +100,4 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     kept = mark_exact_copies(docs).where("kept").select(F.col("doc_id").alias("keep"), F.col("text_sha256").alias("of"))
     hashed = docs.withColumn(sha, F.sha2(one_space(whole_text("text")), 256))
     same = F.col("doc_id").eqNullSafe(F.col("keep")) & (F.col(sha) == F.col("of"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", sha]).select(*docs.columns)
+    return hashed.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", sha]).select(*docs.columns)

@@ -110,5 +110,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it."""
     plan = mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    return (docs.join(plan, "doc_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
+    return (docs.join(plan.hint("merge"), "doc_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
             .select(*docs.columns))

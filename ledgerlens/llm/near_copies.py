@@ -192,7 +192,8 @@ def similar_edges(documents: DataFrame, members: DataFrame, words: int, percent:
     dealt = (members.join(sizes, "cluster").withColumn("own", own).withColumn("other", with_other)
              .where("own <> other or blocks = 1")
              .select("cluster", "node", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    texts = staged(documents.join(members.select("id", "node"), "id"))
+    # Texts are exchanged at every size: the list of members grows with them.
+    texts = staged(documents.join(members.select("id", "node").hint("merge"), "id"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = []
@@ -254,4 +255,4 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document of each group of near copies: the one with the smallest doc_id."""
     first = group_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = first.withColumnRenamed("doc_id", "keep")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("keep")), "left_semi")
+    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("keep")), "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.columns import whole_text
+from ledgerlens.llm.columns import free_name, whole_text
 from ledgerlens.llm.stages import staged
 
 # Words whose ids a worker remembers before it starts anew.
@@ -166,22 +166,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, most_documents: int | None = N
     raises an error.
     """
     limits = np.array([capacity, most_documents or capacity, most_attention or float(capacity) ** 2], float)
-    pieces = staged(pieces)
+    share, key = np.array(weights, float), free_name(pieces, "piece_key")
+    pieces = staged(pieces.withColumn(key, F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // pieces_per_group))
-    share = np.array(weights, float)
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        order = [c for c in group.columns if c != "pack_group" and group[c].dtype.kind in "iufO" and c != "ids"]
-        group = group.sort_values(order, ignore_index=True)
+    def pack(number: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("piece", ignore_index=True)
         lengths = group["length"].to_numpy()
-        if len(lengths) and (lengths.max() > limits[0] or float(lengths.max()) ** 2 > limits[2]):
+        if lengths.max() > limits[0] or float(lengths.max()) ** 2 > limits[2]:
             raise ValueError("a piece is longer than a sequence may be")
         bins, offsets = best_fit(lengths, limits, share, rule)
-        return group.drop(columns="pack_group").assign(sequence_id=bins + (int(key[0]) << 32), offset=offsets)
+        return pd.DataFrame({"placed": group["piece"], "sequence_id": bins + (int(number[0]) << 32), "offset": offsets})
 
-    group = F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(groups))
-    return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(pack, schema)
+    # Only lengths go through the packing; ids are joined to their places afterwards.
+    places = (pieces.select(F.col(key).alias("piece"), "length", F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"))
+              .groupBy("group").applyInPandas(pack, "placed long, sequence_id long, offset long"))
+    return pieces.join(places, F.col(key) == F.col("placed")).drop(key, "placed")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096,

@@ -212,7 +212,7 @@ def open_contexts(texts: DataFrame, opened: DataFrame, buckets: int) -> DataFram
             yield pd.DataFrame([(b, np.array(s, SPAN).tobytes(), b"".join(t)) for b, (s, t) in pieces.items()],
                                columns=["bucket", "records", "bytes"])
 
-    return texts.join(opened, "id").mapInPandas(cut, "bucket int, records binary, bytes binary")
+    return texts.join(opened.hint("merge"), "id").mapInPandas(cut, "bucket int, records binary, bytes binary")
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -257,7 +257,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
             counts = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"], index=batch.index)
             yield pd.concat([batch[["id"]], counts], axis=1)
 
-    return (texts.join(covered, "id", "left")
+    return (texts.join(covered.hint("merge"), "id", "left")
             .mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_column))
 

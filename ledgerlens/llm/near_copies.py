@@ -128,7 +128,7 @@ def shingle_rows(documents: DataFrame, words: int, percent: int, buckets: int) -
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(own, pa.int64()),
                      pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
-                if held > 1_500_000:
+                if held > 500_000:
                     yield flush()
                     keys, nodes, held = [], [], 0
         if held:

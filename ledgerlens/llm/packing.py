@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.columns import free_name, whole_text
 from ledgerlens.llm.stages import staged
 
-# Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+# Words whose ids a worker remembers; beyond that it keeps those of the current texts alone.
+REMEMBERED_WORDS = 400_000
 # A run of Latin letters, then punctuation: the tokenizer always separates the two.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s'<>|]*\|?)", re.ASCII)
 
@@ -54,7 +54,7 @@ class WordTokenizer:
     def learn(self, words: set[str]) -> None:
         """Make ``known`` hold every given word."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+            self.known = {w: self.known[w] for w in words | {""} if w in self.known}
         new = [w for w in words if w not in self.known]
         parts = [PLAIN.fullmatch(w) for w in new]
         runs = list(dict.fromkeys(m[1].lower() for m in parts if m))

@@ -15,7 +15,7 @@ from ledgerlens.llm.samples import hashed_sample, texts_of
 from ledgerlens.llm.text_arrays import letters_only, mix, prefix_hash, span_hash, text_chunks, word_spans
 
 # Graded documents that a fit reads at most, and in how many of them a feature must occur.
-SAMPLE = 10_000
+SAMPLE = 6_000
 LEAST_DOCUMENTS = 5
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import as_date
 
-BUY, SELL = 1, 0
+BUY = 1
 
 
 def _ts(day):
@@ -27,20 +27,6 @@ def transactions_in_range(ledger: DataFrame, start, end=None) -> DataFrame:
     return ledger.where((F.col("transaction_date") >= _ts(start)) & (F.col("transaction_date") < end_ts))
 
 
-def transactions_for_item(ledger: DataFrame, type_id: int) -> DataFrame:
-    return ledger.where(F.col("type_id") == F.lit(type_id))
-
-
-def orders_for_item(book: DataFrame, type_id: int) -> DataFrame:
-    """All orders of one item, in any state."""
-    return book.where(F.col("type_id") == F.lit(type_id))
-
-
-def transactions_by_side(ledger: DataFrame, side: int) -> DataFrame:
-    """Buys (1) or sells (0)."""
-    return ledger.where(F.col("transaction_type") == F.lit(side))
-
-
 def open_orders(book: DataFrame, side: str | None = None) -> DataFrame:
     """Active orders (state 0), of one side when given."""
     active = book.where(F.col("order_state") == 0)
@@ -52,19 +38,9 @@ def candidate_lots(ledger: DataFrame, end) -> DataFrame:
     return ledger.where((F.col("transaction_type") == BUY) & (F.col("transaction_date") < _ts(end)))
 
 
-def lots_for_traded_items(lots: DataFrame, flows: DataFrame) -> DataFrame:
-    """Lots of items traded in the period (a semi join; the keys are never collected)."""
-    return lots.join(flows.select("type_id"), "type_id", "left_semi")
-
-
-def costed_sold_items(costing: DataFrame) -> DataFrame:
-    """Items with units sold and a cost: the rows a period report lists."""
-    return costing.where((F.col("sold_qty") > 0) & F.col("cost").isNotNull())
-
-
-def with_item_names(df: DataFrame, names: DataFrame) -> DataFrame:
-    """Left lookup of item names by type_id (an item without a name keeps its row)."""
-    return df.join(names, "type_id", "left")
+def of_items(rows: DataFrame, items: list[int] | None) -> DataFrame:
+    """The rows of the given items, or all if none are given; the ids reach the scan as a filter."""
+    return rows if items is None else rows.where(F.col("type_id").isin(*items))
 
 
 def key_range(rows: DataFrame, key: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.functions.codes import state_label, trade_side
-from ledgerlens.operators.ordering import position_in_group
+from ledgerlens.operators.ordering import position_in_group, rank_in_group
 
 
 def item_order_listing(book: DataFrame) -> DataFrame:
@@ -32,8 +32,18 @@ def item_trade_listing(ledger: DataFrame) -> DataFrame:
                        money.money(F.col("price") * F.col("quantity")).alias("value"), "client_name")
 
 
+def period_trade_listing(trades: DataFrame, names: DataFrame) -> DataFrame:
+    """The given trades in time order, with item name, side, value and counterparty."""
+    placed = rank_in_group(trades, [], ["transaction_date", "transaction_id"], "position")
+    return placed.join(names, "type_id", "left").select(
+        "position", "transaction_id", "transaction_date", "character_id", "type_id", "type_name",
+        trade_side(F.col("transaction_type")).alias("side"), "quantity", "price",
+        money.money(F.col("price") * F.col("quantity")).alias("value"), "client_name", "station_id")
+
+
 def _when_text(ts_col: str):
-    return F.coalesce(F.date_format(F.col(ts_col), "yyyy-MM-dd HH:mm:ss"), F.lit("None"))
+    # As text, a time without zone is what was stored, also in hours that the session's zone skips.
+    return F.coalesce(F.substring(F.col(ts_col).cast("string"), 1, 19), F.lit("None"))
 
 
 def item_summary_display(summary: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 
 def _violations(df: DataFrame, table: str, key: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    flagged = df.join(dup_keys.withColumn("_dup", F.lit(True)), key, "left")
-    arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in
-                    [("duplicate_key", F.col("_dup").isNotNull())] + rules])
-    return (flagged.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"),
-                           F.explode(F.array_compact(arr)).alias("rule"))
-            .distinct())
+    """Rows that break a rule, and keys that occur more than once, without joining the table to itself."""
+    broken = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in rules]))
+    by_row = df.select(F.col(key).alias("row_id"), F.explode(broken).alias("rule")).distinct()
+    repeated = (df.groupBy(F.col(key).alias("row_id")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .where(F.col("row_id").isNotNull()).select("row_id", F.lit("duplicate_key").alias("rule")))
+    return by_row.unionByName(repeated).select(F.lit(table).alias("table_name"), "row_id", "rule")
 
 
 def ledger_violations(ledger: DataFrame) -> DataFrame:
@@ -57,15 +56,12 @@ def catalog_misses(ledger: DataFrame, book: DataFrame, catalog: DataFrame,
 def duplicate_landings(responses: DataFrame) -> DataFrame:
     """Replies that landed more than once: same account, feed, poll time, status and body.
 
-    Copies are found by grouping on those columns (a null body matches a null
-    body); the grouping hashes the body text instead of comparing pairs.
+    Bodies are compared by their SHA-256, so their text is never exchanged; a
+    null body matches a null body.
     """
-    key = ["character_id", "feed", "observed_at", "http_status", "body"]
-    r = responses.alias("r")
-    first = responses.groupBy(*key).agg(F.min("response_id").alias("original_id")).alias("f")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in key]
-    return (r.join(first, cond)
-            .where(F.col("r.response_id") > F.col("f.original_id"))
-            .select(F.col("r.response_id").alias("response_id"), F.col("f.original_id").alias("original_id"),
-                    F.col("r.character_id").alias("character_id"), F.col("r.feed").alias("feed"),
-                    F.col("r.observed_at").alias("observed_at")))
+    key = ["character_id", "feed", "observed_at", "http_status", "digest"]
+    landed = responses.withColumn("digest", F.sha2("body", 256)).select("response_id", *key)
+    first = landed.groupBy(*key).agg(F.min("response_id").alias("original_id")).alias("f")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in key]
+    return (landed.alias("r").join(first, same).where(F.col("response_id") > F.col("original_id"))
+            .select("response_id", "original_id", "r.character_id", "r.feed", "r.observed_at"))

@@ -27,6 +27,15 @@ def costed_sales(costing: DataFrame, ties: str = "peers") -> DataFrame:
     return c.where((F.col("sold_qty") > 0) & F.col("cost").isNotNull())
 
 
+def sale_rows(costing: DataFrame, ties: str = "peers") -> DataFrame:
+    """Costed sales with their averages per unit sold, without rank."""
+    return costed_sales(costing, ties).select(
+        "period_start", "period_end", "type_id", "sold_qty", "sold_value", "covered_units", "cost",
+        money.avg_price(F.col("sold_value"), F.col("sold_qty")).alias("avg_sell_price"),
+        money.avg_price(F.col("cost"), F.col("sold_qty")).alias("avg_cost"),
+        "profit")
+
+
 def period_item_rows(costing: DataFrame, ties: str = "peers") -> DataFrame:
     """The period report rows for every period: averages and a rank per period.
 
@@ -35,11 +44,7 @@ def period_item_rows(costing: DataFrame, ties: str = "peers") -> DataFrame:
     profit descending, then type_id, as a distributed rank, so a period with
     very many items never sits in one task.
     """
-    rows = costed_sales(costing, ties).select(
-        "period_start", "period_end", "type_id", "sold_qty", "sold_value", "covered_units", "cost",
-        money.avg_price(F.col("sold_value"), F.col("sold_qty")).alias("avg_sell_price"),
-        money.avg_price(F.col("cost"), F.col("sold_qty")).alias("avg_cost"),
-        "profit")
+    rows = sale_rows(costing, ties)
     return rank_in_group(rows, ["period_start", "period_end"], [F.desc("profit"), F.asc("type_id")])
 
 
@@ -67,7 +72,7 @@ def period_totals(ledger: DataFrame, periods: DataFrame, costing: DataFrame | No
                 F.sum("sold_value").alias("total_sold"),
                 F.sum(F.when((F.col("sold_qty") > 0) & F.col("cost").isNotNull(), F.col("profit")))
                 .alias("profit_on_sold")))
-    return (F.broadcast(periods).join(agg, keys, "left")
+    return (periods.join(agg, keys, "left")
             .select(*[c for c in periods.columns],
                     F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
                     money.money(F.coalesce("total_bought", F.lit(0))).alias("total_bought"),

@@ -33,8 +33,9 @@ def _classified(spark, data_dir):
     return feeds.classify_responses(tables.responses(spark, data_dir), tables.traders(spark, data_dir))
 
 
-def _store(spark, purpose):
-    return TableStore(spark, new_run_folder(spark, purpose))
+def _store(spark, purpose, root=None):
+    """The store at ``root``, which lasts from load to load, or a fresh one."""
+    return TableStore(spark, root or new_run_folder(spark, purpose))
 
 
 # ------------------------------------------------------------ parsing ---
@@ -71,40 +72,42 @@ def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- loads ---
 
 def run_trade_load(spark: SparkSession, data_dir: str, base_ledger: DataFrame | None = None,
-                   purpose: str = "trade-load") -> TableStore:
-    """Load every landed trade reply into a fresh store; returns the store."""
-    store = _store(spark, purpose)
+                   purpose: str = "trade-load", store_root: str | None = None) -> TableStore:
+    """Load every landed trade reply; returns the store."""
+    store = _store(spark, purpose, store_root)
     base = base_ledger if base_ledger is not None else tables.ledger(spark, data_dir)
     loading.load_feeds(tables.responses(spark, data_dir), tables.traders(spark, data_dir), base, None, store)
     return store
 
 
 def run_order_load(spark: SparkSession, data_dir: str, base_book: DataFrame | None = None,
-                   purpose: str = "order-load") -> TableStore:
-    store = _store(spark, purpose)
+                   purpose: str = "order-load", store_root: str | None = None) -> TableStore:
+    """Load every landed order reply; returns the store."""
+    store = _store(spark, purpose, store_root)
     base = base_book if base_book is not None else tables.order_book(spark, data_dir)
     loading.load_feeds(tables.responses(spark, data_dir), tables.traders(spark, data_dir), None, base, store)
     return store
 
 
-def run_full_load(spark: SparkSession, data_dir: str, purpose: str = "load") -> TableStore:
-    """The scheduled load: all registered accounts, trades then orders."""
-    store = _store(spark, purpose)
-    loading.load_feeds(tables.responses(spark, data_dir), tables.traders(spark, data_dir),
-                       tables.ledger(spark, data_dir), tables.order_book(spark, data_dir), store)
-    return store
+def run_full_load(spark: SparkSession, data_dir: str, purpose: str = "load",
+                  store_root: str | None = None) -> tuple[TableStore, int]:
+    """The scheduled load: all registered accounts, trades then orders; returns the store and the load's batch."""
+    store = _store(spark, purpose, store_root)
+    batch = loading.load_feeds(tables.responses(spark, data_dir), tables.traders(spark, data_dir),
+        tables.ledger(spark, data_dir), tables.order_book(spark, data_dir), store)
+    return store, batch
 
 
-def ingest_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed trade feeds; returns the trades the load added to the ledger."""
-    store = run_trade_load(spark, data_dir)
+def ingest_trade_feed(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the landed trade feeds; returns the trades that loads into this store added to the ledger."""
+    store = run_trade_load(spark, data_dir, store_root=store_root)
     return loading.additions_view(store).select(*LEDGER_COLUMNS)
 
 
-def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_feed(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Upsert the landed order snapshots; returns the whole book after the load."""
-    store = run_order_load(spark, data_dir)
-    return loading.book_after(tables.order_book(spark, data_dir), store).select(*BOOK_COLUMNS)
+    store = run_order_load(spark, data_dir, store_root=store_root)
+    return loading.stored_book(tables.order_book(spark, data_dir), store)
 
 
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +146,8 @@ def order_book_as_of(spark: SparkSession, data_dir: str, as_of=BOOK_AS_OF) -> Da
 
 def stale_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active orders in the loaded book that their account's latest accepted poll no longer lists."""
-    classified = materialize(_classified(spark, data_dir).drop("rows")
-                             .where(F.col("reason").isNull() & (F.col("feed") == feeds.ORDER_FEED)))
-    snaps = materialize(parse_order_rows(spark, data_dir))
+    classified = materialize(_classified(spark, data_dir).where(F.col("reason").isNull() & (F.col("feed") == feeds.ORDER_FEED)))
+    snaps = materialize(feeds.parse_order_rows(classified))
     book = merge.upsert_orders(snaps, tables.order_book(spark, data_dir))
     latest = (classified.groupBy("character_id")
               .agg(F.max(F.struct("observed_at", "response_id"))["response_id"].alias("latest_response")))
@@ -195,7 +197,7 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only days the load touches are read from the stored ledger.
     days = key_range(added.where(F.col("transaction_date").isNotNull()), "transaction_date")
     lo_hi = (None, None) if days[0] is None else (
-        days[0].replace(hour=0, minute=0, second=0), days[1].replace(hour=23, minute=59, second=59))
+        days[0].replace(hour=0, minute=0, second=0, microsecond=0), days[1].replace(hour=23, minute=59, second=59, microsecond=999_999))
     before = _daily_sides(within(base, "transaction_date", lo_hi)).join(add.select("day"), "day", "left_semi")
     j = add.join(before.select("day", F.col("b").alias("b0"), F.col("s").alias("s0")), "day", "left")
 
@@ -264,21 +266,23 @@ def trade_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
                     "kept_price", "feed_price"))
 
 
-def account_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled load and report per account and feed what happened."""
-    store = run_full_load(spark, data_dir, "scheduled-load")
+def account_load_summary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the scheduled load and report per account and feed what it did."""
+    store, batch = run_full_load(spark, data_dir, "scheduled-load", store_root)
     responses = tables.responses(spark, data_dir).select("response_id", "character_id", "feed")
     keys = ["character_id", "feed"]
 
     def per_response(df, name):
         return (df.groupBy("response_id").agg(F.count(F.lit(1)).alias(name)))
 
-    refused = store.read("rejects").select("response_id").withColumn("refused", F.lit(1))
-    parsed = per_response(store.read("trade_rows").where(F.col("reason").isNull()), "p1").unionByName(
-        per_response(store.read("order_rows").where(F.col("reason").isNull()), "p1"))
-    bad = per_response(store.read("row_violations"), "bad")
-    stored = per_response(loading.additions_view(store), "st").unionByName(
-        per_response(loading.history_view(store), "st"))
+    def own(table):
+        return store.read(table, with_batch=True).where(F.col("batch") == batch)
+
+    refused = own("rejects").select("response_id").withColumn("refused", F.lit(1))
+    parsed = per_response(own("trade_rows").where(F.col("reason").isNull()), "p1").unionByName(
+        per_response(own("order_rows").where(F.col("reason").isNull()), "p1"))
+    bad = per_response(own("row_violations"), "bad")
+    stored = per_response(own("ledger_additions"), "st").unionByName(per_response(own("order_history"), "st"))
     j = (responses.join(refused, "response_id", "left").join(parsed, "response_id", "left")
          .join(bad, "response_id", "left").join(stored, "response_id", "left"))
 
@@ -312,7 +316,7 @@ def refreshed_dashboard(spark: SparkSession, data_dir: str, as_of=REFRESH_AS_OF)
 
 def refreshed_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds, then the item summary from the ledger and book after the load."""
-    store = run_full_load(spark, data_dir, "refresh-items")
+    store, _ = run_full_load(spark, data_dir, "refresh-items")
     ledger = loading.ledger_after(tables.ledger(spark, data_dir), store)
     book = loading.book_after(tables.order_book(spark, data_dir), store)
     names = catalog.item_names(tables.item_lookups(spark, data_dir))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import listings, positions, quality
+from ledgerlens.operators.filters import of_items
 from ledgerlens.sources import catalog, tables
 
 
@@ -38,10 +40,41 @@ def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _names(spark, data_dir))
 
 
-def item_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item detail figures for every item, with profit projections."""
-    return positions.item_report(tables.ledger(spark, data_dir), tables.order_book(spark, data_dir),
-                                 _names(spark, data_dir))
+def item_report(spark: SparkSession, data_dir: str, items: list[int] | None = None) -> DataFrame:
+    """The item detail figures, with profit projections; all items, or those given, traded or not."""
+    asked = None if items is None else spark.createDataFrame([(i,) for i in items], "type_id bigint")
+    return positions.item_report(of_items(tables.ledger(spark, data_dir), items),
+                                 of_items(tables.order_book(spark, data_dir), items), _names(spark, data_dir), asked)
+
+
+def item_page(spark: SparkSession, data_dir: str, type_id: int | None = None) -> DataFrame:
+    """Everything one item's page shows, as lines of its sections: figures, buy_orders, sell_orders and trades.
+
+    By default the page of the most traded item.
+    """
+    if type_id is None:
+        trades = tables.ledger(spark, data_dir).where("type_id is not null").groupBy("type_id").count()
+        busiest = trades.orderBy(F.desc("count"), "type_id").first()
+        type_id = busiest["type_id"] if busiest else -1
+    report = item_report(spark, data_dir, [type_id])
+    figures = [c for c in positions.REPORT_COLUMNS if c not in ("type_id", "type_name")]
+    lines = F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("label"),
+                                         F.col(c).cast("decimal(38,2)").alias("value"))
+                                for i, c in enumerate(figures, 1)])).alias("line")
+    parts = [report.select(lines).select(F.lit("figures").alias("section"), "line.*")]
+    orders = item_order_listing(spark, data_dir, [type_id])
+    parts.append(orders.select(
+        F.concat("order_type", F.lit("_orders")).alias("section"), "position", F.col("order_id").alias("entry_id"),
+        F.col("issued_date").alias("entry_time"), F.col("state_label").alias("label"),
+        F.col("vol_entered").alias("quantity"), F.col("vol_remaining").alias("remaining"), "price"))
+    trades = item_trade_listing(spark, data_dir, [type_id])
+    parts.append(trades.select(
+        F.lit("trades").alias("section"), "position", F.col("transaction_id").alias("entry_id"),
+        F.col("transaction_date").alias("entry_time"), F.col("side").alias("label"), "quantity", "price", "value"))
+    page = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).withColumn("type_id", F.lit(type_id).cast("bigint"))
+    return page.join(_names(spark, data_dir).where(F.col("type_id") == type_id), "type_id", "left").select(
+        "type_id", "type_name", "section", "position", "entry_id", "entry_time", "label", "quantity", "remaining",
+        "price", "value")
 
 
 def item_summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +82,14 @@ def item_summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.item_summary_display(item_summary(spark, data_dir))
 
 
-def item_order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's buy and sell orders in any state, oldest first."""
-    return listings.item_order_listing(tables.order_book(spark, data_dir))
+def item_order_listing(spark: SparkSession, data_dir: str, items: list[int] | None = None) -> DataFrame:
+    """Each item's buy and sell orders in any state, oldest first; all items, or those given."""
+    return listings.item_order_listing(of_items(tables.order_book(spark, data_dir), items))
 
 
-def item_trade_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's trades in time order."""
-    return listings.item_trade_listing(tables.ledger(spark, data_dir))
+def item_trade_listing(spark: SparkSession, data_dir: str, items: list[int] | None = None) -> DataFrame:
+    """Each item's trades in time order; all items, or those given."""
+    return listings.item_trade_listing(of_items(tables.ledger(spark, data_dir), items))
 
 
 def item_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

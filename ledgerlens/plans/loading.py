@@ -27,12 +27,14 @@ per order, the rows from its latest rewrite on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import merge
 from ledgerlens.operators.filters import key_range, within
-from ledgerlens.schemas import HISTORY_COLUMNS, LEDGER_COLUMNS
+from ledgerlens.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources import feeds
 from ledgerlens.session import materialize
 from ledgerlens.sources.store import TableStore
@@ -104,6 +106,26 @@ def book_after(base_book: DataFrame, store: TableStore, before: int | None = Non
     return merge.book_from_history(base_book, history_view(store, before))
 
 
+def write_book(base_book: DataFrame, store: TableStore, batch_id: int) -> None:
+    """Write the batch's part of the current order book: the orders that it changed, as they now are."""
+    changed = (store.read("order_history", with_batch=True).where(F.col("batch") == batch_id)
+               .select("order_id").distinct())
+    bounds = key_range(changed, "order_id")
+    current = merge.book_from_history(within(base_book, "order_id", bounds),
+                                      within(history_view(store, before=batch_id + 1), "order_id", bounds))
+    store.write("order_book", batch_id, current.join(changed, "order_id", "left_semi"))
+
+
+def stored_book(base_book: DataFrame, store: TableStore) -> DataFrame:
+    """The order book as the loads left it: each order's row of the last batch that changed it."""
+    rows = store.read("order_book", with_batch=True)
+    columns = [c for c in BOOK_COLUMNS if c != "order_id"]
+    last = rows.groupBy("order_id").agg(F.max_by(F.struct(*columns), "batch").alias("_last"))
+    changed = last.select("order_id", *[F.col("_last")[c].alias(c) for c in columns])
+    untouched = base_book.join(changed.select("order_id"), "order_id", "left_anti")
+    return untouched.select(*BOOK_COLUMNS).unionByName(changed.select(*BOOK_COLUMNS))
+
+
 def snapshots_view(store: TableStore, before: int | None = None, with_batch: bool = False) -> DataFrame:
     """Good order snapshots staged by the loads."""
     rows = store.read("order_rows", before=before, with_batch=with_batch)
@@ -145,12 +167,16 @@ def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) ->
 # ------------------------------------------------------------------ jobs ---
 
 def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame | None,
-               base_book: DataFrame | None, store: TableStore, batch_id: int = 0) -> None:
+               base_book: DataFrame | None, store: TableStore, load_id: str | None = None) -> int:
     """One scheduled load of every registered account: trades first, then orders.
 
+    Returns the number of the load's batch in ``store``.  Each load gets a new
+    one; repeat a failed load with its ``load_id`` to write over what it left.
+
     Pass ``base_ledger=None`` or ``base_book=None`` to skip that feed.  Refused
     replies and bad rows of the loaded feeds go to quarantine.
     """
+    batch_id = store.claim_batch(load_id or uuid.uuid4().hex)
     wanted = ([feeds.TRADE_FEED] if base_ledger is not None else []) + \
              ([feeds.ORDER_FEED] if base_book is not None else [])
     # Parse the XML once: stage every reply with its reason and rows, then read it back.
@@ -177,12 +203,5 @@ def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame
         merge_trade_batch(good, base_ledger, store, batch_id)
     if base_book is not None:
         merge_order_batch(base_book, store, batch_id)
-
-
-def trade_rows_view(store: TableStore) -> DataFrame:
-    """Good trade rows staged by the loads."""
-    return store.read("trade_rows").where(F.col("reason").isNull()).select(*feeds.TRADE_ROW_COLUMNS)
-
-
-def open_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root)
+        write_book(base_book, store, batch_id)
+    return batch_id

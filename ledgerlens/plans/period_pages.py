@@ -8,11 +8,13 @@ and the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import calendar, money
-from ledgerlens.operators import costing, reports
+from ledgerlens.operators import costing, listings, reports
+from ledgerlens.operators.filters import transactions_in_range
+from ledgerlens.operators.ordering import rank_in_group
 from ledgerlens.sources import catalog, tables
 
 REPORT_START = "2032-04-01"
@@ -49,6 +51,29 @@ def period_report_ordered(spark: SparkSession, data_dir: str, start=REPORT_START
     return _period_report(spark, data_dir, start, end, "ordered")
 
 
+def period_report_by_trader(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """The period page of each account on its own: its sales costed against its own purchases, ranked by profit.
+
+    An account's item is costed like an item of its own, under a key made of both ids.
+    """
+    ledger = tables.ledger(spark, data_dir)
+    own_item = F.when(F.col("type_id").isNotNull(), F.xxhash64("character_id", "type_id"))
+    pairs = (ledger.where("type_id is not null").select("character_id", "type_id").distinct()
+             .select(own_item.alias("key"), "character_id", "type_id"))
+    costed = costing.cost_periods(ledger.withColumn("type_id", own_item), calendar.single_period(spark, start, end), end)
+    rows = reports.sale_rows(costed).withColumnRenamed("type_id", "key").join(pairs, "key")
+    ranked = rank_in_group(rows, ["character_id"], [F.desc("profit"), F.asc("type_id")])
+    return ranked.join(catalog.item_names(tables.item_lookups(spark, data_dir)), "type_id", "left").select(
+        "character_id", "type_id", "type_name", "sold_qty", "sold_value", "covered_units", "cost",
+        "avg_sell_price", "avg_cost", "profit", "rank")
+
+
+def period_trade_listing(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Every trade dated in the period, in time order."""
+    trades = transactions_in_range(tables.ledger(spark, data_dir), start, end)
+    return listings.period_trade_listing(trades, catalog.item_names(tables.item_lookups(spark, data_dir)))
+
+
 def lot_allocation(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Which purchase lots cover a period's sales, and how many units each gives."""
     periods = calendar.single_period(spark, start, end)
@@ -83,10 +108,13 @@ def oversold_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=R
                     F.col("lots_before_end").cast("bigint").alias("lots_before_end")))
 
 
-def _grain_item_report(spark, data_dir, grain, key_name):
+def _grain_costing(spark, data_dir, grain):
     ledger = tables.ledger(spark, data_dir)
-    periods = calendar.spanning_periods(reports.ledger_days(ledger), grain)
-    rows = reports.period_item_rows(costing.cost_periods(ledger, periods))
+    return costing.cost_periods(ledger, calendar.spanning_periods(reports.ledger_days(ledger), grain))
+
+
+def _grain_item_report(spark, data_dir, grain, key_name):
+    rows = reports.period_item_rows(_grain_costing(spark, data_dir, grain))
     return rows.select(F.col("period_start").alias(key_name), *reports.REPORT_COLUMNS)
 
 
@@ -107,7 +135,11 @@ def monthly_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most profitable costed items of every week, with names."""
-    weekly = weekly_item_report(spark, data_dir).where(F.col("rank") <= top)
+    weeks = _grain_costing(spark, data_dir, "week")
+    best = Window.partitionBy("period_start").orderBy(F.desc("profit"), "type_id")
+    # Spark keeps the first rows of each week before the exchange.
+    weekly = (reports.sale_rows(weeks).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+              .withColumnRenamed("period_start", "week_start"))
     names = catalog.item_names(tables.item_lookups(spark, data_dir))
     return weekly.join(names, "type_id", "left").select("week_start", "rank", "type_id", "type_name", "profit")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,19 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs.
+    """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  Raises when it is unset: a shared,
-    durable location must be chosen by whoever configures the cluster (tests
-    set their own).
+    The one the session names in ``spark.checkpoint.dir``, else a folder in
+    its warehouse, which all executors see as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        root = opt.get() if opt.isDefined() else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+        set_by_code = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = set_by_code.get() if set_by_code.isDefined() else spark.conf.get("spark.sql.warehouse.dir") + "/_ledgerlens"
     return root
 
 
@@ -66,18 +61,11 @@ def set_checkpoint_root_if_unset(spark: SparkSession, folder: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: the session's checkpoint root, or a
-    temporary folder in local mode when none is configured."""
-    jsc = spark.sparkContext._jsc
-    opt = jsc.sc().getCheckpointDir()
-    if opt.isDefined():
-        return opt.get()
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and is_local(spark):
-        root = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+    """Make ``DataFrame.checkpoint`` usable with :func:`checkpoint_root`."""
+    used = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if used.isDefined():
+        return used.get()
+    root = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -93,21 +81,9 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run.
-
-    In local mode with no checkpoint root set, a temporary folder on this
-    machine becomes the root (there is only one machine).  On a cluster the
-    root must be configured, since executors need a shared location.
-    """
-    if is_local(spark) and not spark.conf.get("spark.checkpoint.dir", None):
-        set_checkpoint_root_if_unset(spark, tempfile.mkdtemp(prefix="ledgerlens-"))
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the checkpoint root for one job run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:

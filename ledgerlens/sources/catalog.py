@@ -5,26 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only the first element's typeName is used; other fields are never read.
-_LOOKUP_BODY = "array<struct<typeName:string>>"
-
-
 def load_item_catalog(lookups: DataFrame) -> DataFrame:
     """One row per lookup: type_id, type_name, found.
 
-    ``type_name`` is the first array element's ``typeName`` when the status is
-    2xx and the body is a JSON array whose first element is an object; JSON
-    escapes are decoded, spaces and case kept.  ``found`` is true for a 2xx
-    reply holding a JSON array with at least one element, named or not.
-    Parsing runs in the JVM (``from_json``); a malformed body parses to null.
+    ``found`` is true for a 2xx reply whose body is a well-formed JSON array
+    with at least one element.  ``type_name`` is the first element's
+    ``typeName`` if that element is an object and the name a string; later
+    elements never count.  JSON escapes are decoded, spaces and case kept.
     """
     ok = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
-    arr = F.from_json(F.col("body"), _LOOKUP_BODY, {"mode": "PERMISSIVE"})
-    first = F.get(F.col("_arr"), 0)
-    return (lookups.select("type_id", "http_status", "body", F.when(ok, arr).alias("_arr"))
-            .select("type_id",
-                    first["typeName"].alias("type_name"),
-                    F.coalesce(F.size(F.col("_arr")) > 0, F.lit(False)).alias("found")))
+    # The parser ignores what follows a complete value.  Inside brackets, such text makes the whole malformed.
+    body = F.when(ok, F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    only = F.try_variant_get("_body", "$[1]", "variant").isNull()
+    first = F.try_variant_get("_body", "$[0][0]", "variant")
+    is_text = F.schema_of_variant(F.try_variant_get("_body", "$[0][0].typeName", "variant")) == "STRING"
+    name = F.try_variant_get("_body", "$[0][0].typeName", "string")
+    return (lookups.select("type_id", body.alias("_body"))
+            .select("type_id", F.when(only & is_text, name).alias("type_name"),
+                    F.coalesce(only & first.isNotNull(), F.lit(False)).alias("found")))
 
 
 def item_names(lookups: DataFrame) -> DataFrame:

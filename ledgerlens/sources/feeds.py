@@ -44,32 +44,38 @@ _BODY = T.StructType([
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                 "ignoreSurroundingSpaces": "false"}
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_TS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_TS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when it arrives in fewer partitions than cores.
+# What may stand before a root element, the whole of a document with one root, and a second root of the same name.
+_PROLOG = r"(?s)\A\s*(?:<\?.*?\?>\s*|<!.*?>\s*)*<([^\s/>!?]+)"
+_ONE_ROOT = _PROLOG + r"(?:\s[^>]*)?(?:/>|>.*</\1\s*>)\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*\z"
+_SECOND_ROOT = _PROLOG + r".*</\1\s*>.*<\1[\s/>]"
 
-    Parsing XML costs far more CPU than moving the text, and a landed file
-    with one row group is read by one task.  Input that already spans enough
-    partitions (the usual case for a large landing folder) is left alone, so
-    no shuffle is added at scale.
+
+def _one_root(body: Column) -> Column:
+    """False if anything but comments, instructions and white space follows the root element.
+
+    ``from_xml`` stops reading at the root's end.  A root that holds several
+    elements of its own name counts as malformed, too.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n, key)
-    return df
+    return body.rlike(_ONE_ROOT) & ~body.rlike(_SECOND_ROOT)
 
 
-def classify_responses(responses: DataFrame, traders: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, traders: DataFrame, parse_tasks: int | None = None) -> DataFrame:
     """Every reply with ``reason`` (null when accepted) and its parsed ``rows``.
 
+    Parsing costs more than moving the text, so replies are dealt to
+    ``parse_tasks`` tasks first (the session's number of shuffle partitions by
+    default), however many files they came in.
+
     ``traders`` is reduced to its distinct account ids before the join, so the
     lookup side is one row per registered account.
     """
-    responses = spread_small_input(responses, "response_id")
+    tasks = parse_tasks or int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    responses = responses.repartition(tasks, "response_id")
     registered = traders.select("character_id").where(F.col("character_id").isNotNull()).distinct() \
         .withColumn("_registered", F.lit(True))
     r = responses.join(registered, "character_id", "left")
@@ -79,9 +85,11 @@ def classify_responses(responses: DataFrame, traders: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_registered").isNull(), F.lit("unregistered_account"))
               .when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), F.lit("http_error"))
               .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(doc.isNull() | doc["_corrupt_record"].isNotNull(), F.lit("bad_xml"))
-              .when(doc["result"].isNull(), F.lit("no_result"))
-              .when(F.coalesce(F.size(doc["result"]["rowset"]) < 1, F.lit(True)), F.lit("no_rowset")))
+              .when(doc.isNull() | doc["_corrupt_record"].isNotNull() | ~_one_root(F.col("body")), F.lit("bad_xml"))
+              # The parser ignores the case of names, XML doesn't.
+              .when(doc["result"].isNull() | ~F.col("body").rlike(r"<result[\s/>]"), F.lit("no_result"))
+              .when(F.coalesce(F.size(doc["result"]["rowset"]) < 1, F.lit(True)) | ~F.col("body").rlike(r"<rowset[\s/>]"),
+                    F.lit("no_rowset")))
     rows = F.get(doc["result"]["rowset"], 0)["row"]
     return r.select("response_id", "character_id", "feed", "observed_at", "http_status",
                     reason.alias("reason"), F.when(reason.isNull(), rows).alias("rows"))
@@ -115,7 +123,7 @@ def _price_value(name: str) -> tuple[Column, Column]:
     """Price rounded half away from zero to cents; bad if not a number or too large."""
     raw = _attr(name)
     typed = F.when(raw.rlike(_DEC_TEXT),
-                   F.round(raw.try_cast(T.DecimalType(38, 18)), 2).try_cast(T.DecimalType(15, 2)))
+                   raw.try_cast(T.DecimalType(38, 2)).try_cast(T.DecimalType(15, 2)))
     return typed, raw.isNotNull() & typed.isNull()
 
 
@@ -209,12 +217,3 @@ def row_violations(classified: DataFrame) -> DataFrame:
     """Rows of accepted replies that cannot be stored: missing id or a value that does not fit."""
     return _bad(typed_trade_rows(classified), TRADE_FEED).unionByName(
         _bad(typed_order_rows(classified), ORDER_FEED))
-
-
-def split_rows(classified: DataFrame, feed: str):
-    """(good rows, bad rows) of one feed from a single typed pass."""
-    if feed == TRADE_FEED:
-        typed = typed_trade_rows(classified)
-        return typed.where(F.col("_reason").isNull()).select(*TRADE_ROW_COLUMNS), _bad(typed, feed)
-    typed = typed_order_rows(classified)
-    return typed.where(F.col("_reason").isNull()).select(*ORDER_ROW_COLUMNS), _bad(typed, feed)

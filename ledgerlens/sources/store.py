@@ -29,11 +29,15 @@ _VIOLATION = [T.StructField("reason", T.StringType()), T.StructField("attribute"
               T.StructField("raw_value", T.StringType())]
 
 STORE_SCHEMAS = {
+    # Which load wrote a batch number; streams name their micro-batches.
+    "loads": T.StructType([T.StructField("load_id", T.StringType())]),
     # Trades appended to the ledger, with the arrival that gave their values.
     "ledger_additions": T.StructType(list(schemas.WALLET_TRANSACTIONS.fields) + _EXTRA_ARRIVAL),
     # Order after-images; ``rewrite`` marks a full re-statement of an order's log.
     "order_history": T.StructType(list(schemas.ORDER_HISTORY.fields)
                                   + [T.StructField("rewrite", T.BooleanType())]),
+    # Orders that a batch changed, as they are after it.
+    "order_book": schemas.MARKET_ORDERS,
     # Typed feed rows of accepted replies, good and bad; ``reason`` is null for
     # a good row.  Order rows are kept so late replies can be re-walked.
     "trade_rows": T.StructType(list(schemas.PARSED_TRADE.fields) + _VIOLATION),
@@ -77,6 +81,20 @@ class TableStore:
         (df.select(*cols).write.mode("overwrite")
          .parquet(f"{self.path(table)}/batch={int(batch_id)}"))
 
+    def claim_batch(self, load_id: str) -> int:
+        """The batch number of a load: its own if it ran before, else the next free one.
+
+        The claim is written first, so a retry under the same id rewrites what
+        the failed attempt wrote, and no two loads share a number.
+        """
+        own = self.read("loads", with_batch=True).where(F.col("load_id") == load_id).select("batch").first()
+        if own:
+            return own["batch"]
+        names = list_subfolders(self.spark, self.path("loads"))
+        number = 1 + max((int(n[6:]) for n in names if n.startswith("batch=")), default=-1)
+        self.write("loads", number, self.spark.createDataFrame([(load_id,)], "load_id string"))
+        return number
+
     def has_batches_before(self, table: str, batch_id: int) -> bool:
         """True when ``table`` holds a batch folder numbered below ``batch_id``."""
         names = list_subfolders(self.spark, self.path(table))

@@ -13,9 +13,9 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 
-INT_RE = re.compile(r"^[+-]?[0-9]+$")
-DEC_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-TS_RE = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$")
+INT_RE = re.compile(r"^[+-]?[0-9]+")
+DEC_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+TS_RE = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})")
 INT32 = (-2**31, 2**31 - 1)
 INT64 = (-2**63, 2**63 - 1)
 
@@ -64,7 +64,7 @@ def classify(responses, traders):
 def _int(raw, bounds):
     if raw is None:
         return None
-    if not INT_RE.match(raw):
+    if not INT_RE.fullmatch(raw):
         raise Bad
     v = int(raw)
     if not bounds[0] <= v <= bounds[1]:
@@ -75,7 +75,7 @@ def _int(raw, bounds):
 def _price(raw):
     if raw is None:
         return None
-    if not DEC_RE.match(raw):
+    if not DEC_RE.fullmatch(raw):
         raise Bad
     try:
         v = Decimal(raw).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -89,7 +89,7 @@ def _price(raw):
 def _ts(raw):
     if raw is None:
         return None
-    m = TS_RE.match(raw)
+    m = TS_RE.fullmatch(raw)
     if not m:
         raise Bad
     try:

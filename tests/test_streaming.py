@@ -60,7 +60,7 @@ def test_trade_and_order_streams_with_restart_and_replay(spark, data_dir, run_di
     # Replay batch 1 as a failed-and-retried micro-batch would.
     part1 = spark.read.schema(tables.responses(spark, data_dir).schema).parquet(
         os.path.join(landing, "part-0001.parquet"))
-    loading.load_feeds(part1, traders, ledger, book, store, 1)
+    loading.load_feeds(part1, traders, ledger, book, store, "stream-1")
 
     classified = fo.classify(fo.load(data_dir, "feed_responses"), fo.load(data_dir, "traders"))
     good_t, _ = fo.typed_rows(classified, "WalletTransactions")
@@ -69,6 +69,7 @@ def test_trade_and_order_streams_with_restart_and_replay(spark, data_dir, run_di
     _check(loading.additions_view(store).select(*LEDGER_COLUMNS),
            fo.new_trades(good_t, fo.load(data_dir, "wallet_transactions")))
     _check(loading.book_after(book, store).select(*BOOK_COLUMNS), want_book)
+    _check(loading.stored_book(book, store), want_book)
     _check(loading.history_view(store), want_history)
 
 
@@ -119,11 +120,32 @@ def test_reloading_the_same_replies_changes_nothing(spark, data_dir, run_dir):
     traders = tables.traders(spark, data_dir)
     ledger = tables.ledger(spark, data_dir)
     book = tables.order_book(spark, data_dir)
-    loading.load_feeds(replies, traders, ledger, book, store, 0)
+    loading.load_feeds(replies, traders, ledger, book, store)
     book_once = rows_of_spark(loading.book_after(book, store))
-    loading.load_feeds(replies, traders, ledger, book, store, 1)
+    loading.load_feeds(replies, traders, ledger, book, store)
     added_again = store.read("ledger_additions", with_batch=True).where(F.col("batch") == 1).count()
     logged_again = store.read("order_history", with_batch=True).where(F.col("batch") == 1).count()
     assert (added_again, logged_again) == (0, 0)
     assert rows_of_spark(loading.book_after(book, store)) == book_once
     assert store.read("ledger_additions", with_batch=True).where(F.col("batch") == 0).count() > 0
+
+
+def test_two_loads_into_one_store_keep_both(spark, data_dir, run_dir):
+    store = TableStore(spark, os.path.join(run_dir, "store"))
+    replies, traders = tables.responses(spark, data_dir), tables.traders(spark, data_dir)
+    ledger = tables.ledger(spark, data_dir)
+    numbers = [loading.load_feeds(replies.where(f"response_id % 2 = {half}"), traders, ledger, None, store)
+               for half in (0, 1)]
+    assert numbers == [0, 1]
+    good, _ = fo.typed_rows(fo.classify(fo.load(data_dir, "feed_responses"), fo.load(data_dir, "traders")), "WalletTransactions")
+    _check(loading.additions_view(store).select(*LEDGER_COLUMNS), fo.new_trades(good, fo.load(data_dir, "wallet_transactions")))
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, data_dir, run_dir):
+    from ledgerlens.streaming import jobs
+
+    root = os.path.join(run_dir, "store")
+    once = rows_of_spark(jobs.stream_trade_feed(spark, data_dir, root))
+    loads = TableStore(spark, root).read("loads").count()
+    assert rows_of_spark(jobs.stream_trade_feed(spark, data_dir, root)) == once
+    assert TableStore(spark, root).read("loads").count() == loads

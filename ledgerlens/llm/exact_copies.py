@@ -67,7 +67,10 @@ def text_index(documents: DataFrame, id_column: str = "doc_id", text_column: str
               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     chains = staged(chains)
     directory, depth = bucket_directory(chains, capacity)
-    owned = chains.withColumn("slot", slot("key", depth)).join(directory, "slot").drop("slot")
+    if depth:
+        owned = chains.withColumn("slot", slot("key", depth)).join(directory, "slot").drop("slot")
+    else:
+        owned = chains.withColumn("bucket", F.lit(0).cast("long"))
     return staged(owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
 
 

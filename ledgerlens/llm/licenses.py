@@ -43,8 +43,8 @@ def normalised(text: Column) -> Column:
 
 
 def word_bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words of a normalised passage."""
-    words = F.filter(F.split(passage, r"[ \n]+"), lambda w: w != "")
+    """The distinct pairs of neighbouring words of a normalised passage without line feeds."""
+    words = F.split(F.trim(passage), " ")
     pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
                        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(pairs)
@@ -76,11 +76,12 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     text = documents.select(F.col(id_column).alias("id"), normalised(whole_text(text_column)).alias("text"))
     lines = F.split("text", "\n")
-    paragraphs = F.filter(F.split("text", r"\n(?: ?\n)+"), lambda p: F.trim(p).contains("\n"))
+    paragraphs = F.transform(F.filter(F.split("text", r"\n(?: ?\n)+"), lambda p: F.trim(p).contains("\n")),
+                             lambda p: F.regexp_replace(p, " ?\n ?", " "))
     passages = text.select("id", F.posexplode(F.concat(lines, paragraphs)).alias("place", "passage"))
-    # A passage has at most one bigram per space or line feed.
-    gaps = F.length("passage") - F.length(F.translate("passage", " \n", ""))
-    sized = (passages.where((gaps >= fewest) & (gaps <= most + 2 + F.lit(most)))
+    # A passage has at most one bigram per space.
+    gaps = F.octet_length("passage") - F.octet_length(F.replace("passage", F.lit(" "), F.lit("")))
+    sized = (passages.where(gaps >= fewest)
              .select("id", "place", word_bigrams(F.col("passage")).alias("of")).withColumn("size", F.size("of"))
              .where(F.col("size").between(fewest, most)))
     shared = (sized.select("id", "place", "size", F.explode("of").alias("bigram"))

@@ -104,6 +104,12 @@ def period_days(periods: DataFrame) -> DataFrame:
                                                F.date_sub(F.col("period_end"), 1))).alias("day"))
 
 
+def seconds_after(day: Column, at: Column) -> Column:
+    """Whole seconds from the start of ``day`` to the TIMESTAMP_NTZ ``at``, in any session time zone."""
+    return (F.datediff(F.to_date(at), day).cast("bigint") * 86_400
+            + F.hour(at) * 3_600 + F.minute(at) * 60 + F.second(at))
+
+
 def parse_day(text: Column) -> Column:
     """``Y-M-D`` text (single-digit month and day accepted) to DATE; null when invalid."""
     return F.try_to_timestamp(text, F.lit("y-M-d")).cast("date")

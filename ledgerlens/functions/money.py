@@ -40,6 +40,11 @@ def div_round_half_away(numer: Column, denom: Column) -> Column:
     return F.when(numer < 0, -q).otherwise(q)
 
 
+def cents_over(numer_cents: Column, denom: Column) -> Column:
+    """``numer_cents / denom`` rounded half away from zero to whole cents, as DECIMAL(38,2)."""
+    return (div_round_half_away(numer_cents, denom.cast(WHOLE)).cast(MONEY) / 100).cast(MONEY)
+
+
 def cents(value: Column) -> Column:
     """A scale-2 decimal as a whole number of cents."""
     return (value.cast(MONEY) * 100).cast(WHOLE)

@@ -35,9 +35,13 @@ of (period, item) pairs, not to the number of lots.  Both tie rules come out
 of the same pass since they differ only inside the boundary second.
 
 The boundary argument needs ``older`` to be non-decreasing in time, which
-holds while quantities are non-negative.  Items with a negative lot quantity
-are found with one aggregation and costed exactly by evaluating each of their
-lots before the period end (:func:`items_needing_walk`).
+holds while quantities are non-negative.  An item with a negative lot quantity
+is *uneven*: for each of its days, the least and greatest units that decide
+whether a lot matches are kept.  Most days are then covered whole or not at
+all, and only lots of the days between are looked at one by one
+(:func:`uneven_days`).
+
+Only lots of items that the periods trade (or sell) are summed at all.
 """
 
 from __future__ import annotations
@@ -73,15 +77,31 @@ def counted_trades(ledger: DataFrame, until=None) -> DataFrame:
                      "transaction_type", F.to_date("transaction_date").alias("day"))
 
 
+def traded_in_periods(counted: DataFrame, periods: DataFrame, since, sold_only: bool):
+    """``(flows, lots)``: the flows of the periods, written once, and the lots of their items.
+
+    Flows are read from trades dated ``since`` or later.  With ``sold_only``,
+    lots are those of items with units sold.
+    """
+    recent = counted
+    if since is not None:
+        recent = counted.where(F.col("transaction_date") >= F.lit(calendar.as_date(since)).cast("timestamp_ntz"))
+    flows = materialize(period_flows(recent, periods))
+    items = (flows.where(F.col("sold_qty") > 0) if sold_only else flows).select("type_id").distinct()
+    return flows, counted.where(F.col("transaction_type") == BUY).join(items, "type_id", "left_semi")
+
+
 def lot_prefixes(lots: DataFrame, with_value: bool = True):
     """Prefix sums of an item's lots per second and per day.
 
     Returns ``(days, seconds)``:
 
     * ``days``: type_id, day, du/dv/dc (units, value, count on that day) and
-      du_before/dv_before/dc_before (the same for the item's earlier days);
+      du_before/dv_before/dc_before (the same for the item's earlier days),
+      total_u (all units of the item) and uneven (it has a negative quantity);
     * ``seconds``: type_id, day, transaction_date, u/v/c for that second and
-      older_u/older_v/older_c for all the item's strictly earlier seconds.
+      older_u/older_v/older_c for all the item's strictly earlier seconds,
+      and total_u.
 
     The per-second sums and the day table are written once to the checkpoint
     folder: every later step reads them instead of re-scanning the ledger.
@@ -91,13 +111,15 @@ def lot_prefixes(lots: DataFrame, with_value: bool = True):
         lots.groupBy("type_id", "transaction_date")
         .agg(F.sum("quantity").cast("bigint").alias("u"),
              F.sum(v_expr).cast("decimal(38,2)").alias("v"),
-             F.count(F.lit(1)).alias("c"))
+             F.count(F.lit(1)).alias("c"), F.min("quantity").alias("least"))
         .withColumn("day", F.to_date("transaction_date")))
     days = sec.groupBy("type_id", "day").agg(F.sum("u").alias("du"), F.sum("v").alias("dv"),
-                                            F.sum("c").alias("dc"))
+                                            F.sum("c").alias("dc"), F.min("least").alias("least"))
+    item = Window.partitionBy("type_id")
     wd = Window.partitionBy("type_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = materialize(days.select(
-        "type_id", "day", "du", "dv", "dc",
+        "type_id", "day", "du", "dv", "dc", F.sum("du").over(item).cast("bigint").alias("total_u"),
+        (F.min("least").over(item) < 0).alias("uneven"),
         F.coalesce(F.sum("du").over(wd), F.lit(0)).cast("bigint").alias("du_before"),
         F.coalesce(F.sum("dv").over(wd), F.lit(0)).cast("decimal(38,2)").alias("dv_before"),
         F.coalesce(F.sum("dc").over(wd), F.lit(0)).cast("bigint").alias("dc_before")))
@@ -108,25 +130,49 @@ def lot_prefixes(lots: DataFrame, with_value: bool = True):
         F.coalesce(F.sum("u").over(ws), F.lit(0)).alias("in_u"),
         F.coalesce(F.sum("v").over(ws), F.lit(0)).alias("in_v"),
         F.coalesce(F.sum("c").over(ws), F.lit(0)).alias("in_c"))
-    secs = secs.join(days.select("type_id", "day", "du_before", "dv_before", "dc_before"),
+    secs = secs.join(days.select("type_id", "day", "total_u", "du_before", "dv_before", "dc_before"),
                      ["type_id", "day"]).select(
-        "type_id", "day", "transaction_date", "u", "v", "c",
+        "type_id", "day", "transaction_date", "u", "v", "c", "total_u",
         (F.col("du_before") + F.col("in_u")).cast("bigint").alias("older_u"),
         (F.col("dv_before") + F.col("in_v")).cast("decimal(38,2)").alias("older_v"),
         (F.col("dc_before") + F.col("in_c")).cast("bigint").alias("older_c"))
     return days, secs
 
 
-def items_needing_walk(lots: DataFrame) -> DataFrame:
-    """Items with a negative lot quantity.
+def uneven_lots(lots: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame:
+    """Lots of items with a negative quantity, with older_u and id_u.
 
-    The boundary-second shortcut needs an item's running units to never fall
-    as lots get older; a negative quantity breaks that, so such items are
-    costed by evaluating every lot before the period end instead.  The check
-    is one partial aggregation per item.
+    ``id_u`` sums the units of the lot's second up to its transaction id.
     """
-    return (lots.groupBy("type_id").agg(F.min("quantity").alias("_minq"))
-            .where(F.col("_minq") < 0).select("type_id", F.lit(True).alias("walk")))
+    items = days.where("uneven").select("type_id").distinct()
+    return materialize(
+        with_id_units(lots.join(items, "type_id", "left_semi"), ["type_id", "transaction_date"])
+        .join(secs.select("type_id", "transaction_date", "older_u"), ["type_id", "transaction_date"])
+        .select("type_id", "day", "transaction_date", "transaction_id", "quantity", "price", "older_u", "id_u"))
+
+
+def with_id_units(lots: DataFrame, second: list[str]) -> DataFrame:
+    w = Window.partitionBy(*second).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return lots.withColumn("id_u", F.sum("quantity").over(w).cast("bigint"))
+
+
+def uneven_days(boundaries: DataFrame, lots: DataFrame) -> DataFrame:
+    """Days with lots that may match, per (period, uneven item), from :func:`uneven_lots`.
+
+    A lot matches when ``older + quantity >= k`` and is covered whole when
+    ``older >= k``; under ``ordered``, ``older + id_u`` and that less its
+    quantity decide.  If the least of these reaches ``k`` on a day, the day is
+    ``whole``: its units, value and count are covered.  Days whose greatest
+    stays below ``k`` are left out.
+    """
+    q, older, by_id = F.col("quantity"), F.col("older_u"), F.col("older_u") + F.col("id_u")
+    deciding = [older, older + q, by_id, by_id - q]
+    per_day = lots.groupBy("type_id", "day").agg(
+        F.min(F.least(*deciding)).alias("low"), F.max(F.greatest(*deciding)).alias("high"),
+        F.sum("quantity").cast("bigint").alias("day_u"), F.sum(F.col("price") * q).alias("day_v"),
+        F.count(F.lit(1)).alias("day_c"))
+    return (boundaries.where("uneven").select(*KEYS, "sold_qty", "t_u", "k").join(per_day, "type_id")
+            .where("day < period_end and high >= k").withColumn("whole", F.col("low") >= F.col("k")))
 
 
 def period_flows(counted: DataFrame, periods: DataFrame) -> DataFrame:
@@ -160,12 +206,13 @@ def _boundaries(flows: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame
     d_cum = days.select("type_id", "day",
                         (F.col("du_before") + F.col("du")).alias("cu"),
                         (F.col("dv_before") + F.col("dv")).alias("cv"),
-                        (F.col("dc_before") + F.col("dc")).alias("cc"))
+                        (F.col("dc_before") + F.col("dc")).alias("cc"), "uneven")
     t = last_below(d_cum, flows, by=["type_id"], data_key=F.col("day"),
-                   probe_key=F.col("period_end"), carry=["cu", "cv", "cc"], strict=True)
+                   probe_key=F.col("period_end"), carry=["cu", "cv", "cc", "uneven"], strict=True)
     t = (t.withColumn("t_u", F.coalesce("cu", F.lit(0)).cast("bigint"))
          .withColumn("t_v", F.coalesce("cv", F.lit(0)).cast("decimal(38,2)"))
          .withColumn("t_c", F.coalesce("cc", F.lit(0)).cast("bigint"))
+         .withColumn("uneven", F.coalesce("uneven", F.lit(False)))
          .drop("cu", "cv", "cc")
          .withColumn("k", F.col("t_u") - F.col("sold_qty")))
     # Boundary day: the last lot day whose earlier units are below k.
@@ -182,72 +229,66 @@ def _boundaries(flows: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame
     return bs.drop("day").withColumnRenamed("b_transaction_date", "b_sec")
 
 
-def cost_periods(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame:
+def cost_periods(ledger: DataFrame, periods: DataFrame, until=None, since=None,
+                 sold_only: bool = False) -> DataFrame:
     """Recent-lot costing of every (period, item) with a counted trade in the period.
 
     ``periods`` holds ``period_start`` and ``period_end`` (DATE, half-open) and may
-    list overlapping periods; ``until`` optionally bounds their latest end so
-    the scan can skip later data.  Returns one row per (period, type_id) with
+    list overlapping periods; ``until`` and ``since`` optionally bound their latest
+    end and first start so that scans can skip other data.  With ``sold_only``, an
+    item that no period sells keeps its flows but gets no cost.  Returns one row per (period, type_id) with
     trades, bought_qty, bought_value, sold_qty, sold_value, lots_before_end,
     covered_units, cost, profit (``peers`` rule) and ordered_covered,
     ordered_cost, ordered_profit (``ordered`` rule).
     """
     counted = counted_trades(ledger, until)
-    lots = counted.where(F.col("transaction_type") == BUY)
+    flows, lots = traded_in_periods(counted, periods, since, sold_only)
     days, secs = lot_prefixes(lots)
     # One row per (period, item); written once because several branches read it.
-    walk = items_needing_walk(lots)
-    first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
-    b = materialize(_boundaries(period_flows(counted, periods), days, secs)
-                    .join(walk, "type_id", "left")
-                    .join(first_day, "type_id", "left")
-                    .withColumn("walk", F.coalesce(F.col("walk"), F.lit(False))))
+    b = materialize(_boundaries(flows, days, secs))
 
     # Per-lot work only for lots dated in a boundary second.  The inner join
     # lets adaptive execution broadcast the boundary seconds when they are few;
     # the same-second id order is taken inside the joined rows.
-    lot_cols = lots.select("type_id", "transaction_date", "transaction_id", "quantity", "price")
-    edge = (b.where(F.col("b_sec").isNotNull() & ~F.col("walk"))
+    lot_columns = ["transaction_date", "transaction_id", "quantity", "price"]
+    edge = (b.where(F.col("b_sec").isNotNull() & ~F.col("uneven"))
             .select(*KEYS, "sold_qty", "t_u", F.col("b_older_u").alias("older_u"),
                     F.col("b_sec").alias("transaction_date"))
-            .join(lot_cols, ["type_id", "transaction_date"]))
-    # Items needing a walk: every lot before the period end, reached by (item, day).
-    walked = (b.where(F.col("walk") & (F.col("t_c") > 0))
-              .select(*KEYS, "sold_qty", "t_u",
-                      F.explode(F.sequence(F.col("first_day"), F.date_sub(F.col("period_end"), 1))).alias("day"))
-              .join(lots.select("type_id", "day", "transaction_date", "transaction_id", "quantity", "price"),
-                    ["type_id", "day"])
-              .where(F.col("transaction_date") < F.col("period_end").cast("timestamp_ntz"))
-              .join(secs.select("type_id", "transaction_date", "older_u"), ["type_id", "transaction_date"])
-              .select(*edge.columns))
-    edge = edge.unionByName(walked)
-    w = (Window.partitionBy(*KEYS, "transaction_date").orderBy("transaction_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    edge = edge.withColumn("id_cum", F.sum("quantity").over(w).cast("bigint"))
+            .join(lots.select("type_id", *lot_columns), ["type_id", "transaction_date"]))
+    edge = with_id_units(edge, [*KEYS, "transaction_date"])
+    uneven = uneven_lots(lots, days, secs)
+    met = uneven_days(b, uneven)
+    singly = met.where("not whole").select(*KEYS, "sold_qty", "t_u", "day").join(uneven, ["type_id", "day"])
+    edge = edge.unionByName(singly.select(*edge.columns))
     s = F.col("sold_qty")
     running = F.col("t_u") - F.col("older_u")
     peer_ahead = running - F.col("quantity")
-    ord_ahead = running - F.col("id_cum")
+    ord_ahead = running - F.col("id_u")
     q = F.col("quantity").cast("bigint")
     pc = F.when(peer_ahead <= s, F.least(q, s - peer_ahead))
     oc = F.when(ord_ahead <= s, F.least(q, s - ord_ahead))
-    edge = (edge.groupBy(*KEYS)
-            .agg(F.sum(pc).alias("e_pu"), F.sum(F.col("price") * pc).alias("e_pv"), F.count(pc).alias("e_pn"),
-                 F.sum(oc).alias("e_ou"), F.sum(F.col("price") * oc).alias("e_ov"), F.count(oc).alias("e_on")))
+    covered_lots = edge.select(*KEYS, pc.alias("pu"), (F.col("price") * pc).alias("pv"),
+                               pc.isNotNull().cast("bigint").alias("pn"), oc.alias("ou"),
+                               (F.col("price") * oc).alias("ov"), oc.isNotNull().cast("bigint").alias("on"))
+    covered_days = met.where("whole").select(*KEYS, F.col("day_u").alias("pu"), F.col("day_v").alias("pv"),
+                                             F.col("day_c").alias("pn"), F.col("day_u").alias("ou"),
+                                             F.col("day_v").alias("ov"), F.col("day_c").alias("on"))
+    edge = (covered_lots.unionByName(covered_days).groupBy(*KEYS)
+            .agg(*[F.sum(c).alias(f"e_{c}") for c in ("pu", "pv", "pn", "ou", "ov", "on")]))
     agg = b.join(edge, KEYS, "left")
     agg = agg.select(*[c for c in b.columns],
                      *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                        for c in ("e_pu", "e_pv", "e_pn", "e_ou", "e_ov", "e_on")])
 
     # Units, value and count of the fully covered lots after the boundary second
-    # (all lots before the end when there is none; none for walked items).
-    walked_item = F.col("walk")
+    # (all lots before the end when there is none; none for uneven items).
+    uneven_item = F.col("uneven")
     has_b = F.col("b_sec").isNotNull()
-    in_u = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_u") - F.col("b_older_u") - F.col("b_u"))
+    in_u = (F.when(uneven_item, F.lit(0)).when(has_b, F.col("t_u") - F.col("b_older_u") - F.col("b_u"))
             .otherwise(F.col("t_u")))
-    in_v = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_v") - F.col("b_older_v") - F.col("b_v"))
+    in_v = (F.when(uneven_item, F.lit(0)).when(has_b, F.col("t_v") - F.col("b_older_v") - F.col("b_v"))
             .otherwise(F.col("t_v")))
-    in_c = (F.when(walked_item, F.lit(0)).when(has_b, F.col("t_c") - F.col("b_older_c") - F.col("b_c"))
+    in_c = (F.when(uneven_item, F.lit(0)).when(has_b, F.col("t_c") - F.col("b_older_c") - F.col("b_c"))
             .otherwise(F.col("t_c")))
     res = agg.select(*KEYS, "trades", "bought_qty", "bought_value", "sold_qty", "sold_value",
                      F.col("t_u").alias("lots_before_end"), in_u.alias("in_u"), in_v.alias("in_v"),
@@ -272,7 +313,7 @@ def cost_periods(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame
     return res.withColumn("profit", profit("cost")).withColumn("ordered_profit", profit("ordered_cost"))
 
 
-def matched_lots(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame:
+def matched_lots(ledger: DataFrame, periods: DataFrame, until=None, since=None) -> DataFrame:
     """Every matched lot of every (period, item) under the ``peers`` rule.
 
     One row per (period, lot) with ahead and counted units.  Lots are reached
@@ -281,18 +322,16 @@ def matched_lots(ledger: DataFrame, periods: DataFrame, until=None) -> DataFrame
     lot is only touched by the periods whose matched range contains it.
     """
     counted = counted_trades(ledger, until)
-    lots = counted.where(F.col("transaction_type") == BUY)
+    flows, lots = traded_in_periods(counted, periods, since, sold_only=False)
     days, secs = lot_prefixes(lots)
-    b = _boundaries(period_flows(counted, periods), days, secs)
+    b = materialize(_boundaries(flows, days, secs).where(F.col("t_c") > 0))
     first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
-    # Walked items have no boundary cut: every lot before the end is evaluated.
-    b = (b.join(items_needing_walk(lots), "type_id", "left")
-         .withColumn("b_sec", F.when(F.col("walk").isNull(), F.col("b_sec"))))
-    probes = (b.where(F.col("t_c") > 0).join(first_day, "type_id", "left")
-              .select("type_id", "period_start", "period_end", "sold_qty", "t_u", "b_sec",
-                      F.coalesce(F.to_date("b_sec"), F.col("first_day")).alias("lo_day")))
-    probes = probes.withColumn("day", F.explode(F.sequence(F.col("lo_day"),
-                                                           F.date_sub(F.col("period_end"), 1))))
+    probe = [*KEYS, "sold_qty", "t_u", "b_sec", "day"]
+    even = (b.where("not uneven").join(first_day, "type_id")
+            .withColumn("day", F.explode(F.sequence(F.coalesce(F.to_date("b_sec"), F.col("first_day")),
+                                                    F.date_sub(F.col("period_end"), 1)))))
+    met = uneven_days(b, uneven_lots(lots, days, secs)).withColumn("b_sec", F.lit(None).cast("timestamp_ntz"))
+    probes = even.select(*probe).unionByName(met.select(*probe))
     lot_rows = lots.join(secs.select("type_id", "transaction_date", "older_u"),
                          ["type_id", "transaction_date"])
     joined = probes.join(lot_rows, ["type_id", "day"]).where(
@@ -318,11 +357,8 @@ def running_buy_quantity(ledger: DataFrame) -> DataFrame:
     buys = (ledger.where((F.col("transaction_type") == BUY) & F.col("type_id").isNotNull()
                          & F.col("transaction_date").isNotNull() & F.col("quantity").isNotNull())
             .select("transaction_id", "type_id", "transaction_date", "quantity"))
-    days, secs = lot_prefixes(buys.withColumn("price", F.lit(None).cast("decimal(15,2)")),
-                              with_value=False)
-    totals = days.groupBy("type_id").agg(F.sum("du").alias("total_u"))
-    r = (buys.join(secs.select("type_id", "transaction_date", "older_u"), ["type_id", "transaction_date"])
-         .join(totals, "type_id"))
+    _, secs = lot_prefixes(buys, with_value=False)
+    r = buys.join(secs.select("type_id", "transaction_date", "older_u", "total_u"), ["type_id", "transaction_date"])
     running = (F.col("total_u") - F.col("older_u")).cast("bigint")
     return r.select("transaction_id", "type_id", "transaction_date", "quantity",
                     running.alias("running"), (running - F.col("quantity")).cast("bigint").alias("ahead"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.functions.codes import state_label
-from ledgerlens.functions.money import WHOLE, cents, div_round_half_away
+from ledgerlens.functions.money import WHOLE, cents, cents_over
 from ledgerlens.operators.ordering import rank_in_group
 
 BUY, SELL = 1, 0
@@ -102,12 +102,6 @@ REPORT_COLUMNS = ["type_id", "type_name", "bought_qty", "bought_value", "sold_qt
                   "actual_profit", "profit_on_sold", "projected_sell_orders", "projected_all"]
 
 
-def _round_cents_over(numer_cents: Column, denom: Column) -> Column:
-    """(numer_cents / denom) rounded half away to whole cents, as DECIMAL(38,2)."""
-    q = div_round_half_away(numer_cents, denom.cast(WHOLE))
-    return (q.cast("decimal(38,2)") / 100).cast("decimal(38,2)")
-
-
 def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame,
                 items: DataFrame | None = None) -> DataFrame:
     """Item detail figures for every item with any trade or any order (any state),
@@ -118,17 +112,19 @@ def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame,
     (bought minus sold) selling at the listed average, or at the average sale
     price when nothing is listed.
     """
-    if items is None:
-        items = (ledger.where(F.col("type_id").isNotNull()).select("type_id")
-                 .unionByName(book.where(F.col("type_id").isNotNull()).select("type_id"))
-                 .distinct())
-    else:
+    if items is not None:
         items = items.select("type_id").distinct()
         ledger = ledger.join(items, "type_id", "left_semi")
         book = book.join(items, "type_id", "left_semi")
-    t = item_trade_totals(ledger).drop("last_buy", "last_sell")
-    x = item_order_exposure(book).select("type_id", "sell_units", "sell_value", "open_sell_orders")
-    j = items.join(t, "type_id", "left").join(x, "type_id", "left")
+    listed = (F.col("order_state") == 0) & (F.col("order_type") == "sell")
+    # Orders in any state give their item a row; only listed ones count.
+    x = (book.where(F.col("type_id").isNotNull()).groupBy("type_id")
+         .agg(_sum0(F.when(listed, F.col("vol_remaining")), "bigint").alias("sell_units"),
+              _sum0(F.when(listed, F.col("price") * F.col("vol_remaining")), "decimal(38,2)").alias("sell_value"),
+              F.count(F.when(listed, F.lit(1))).alias("open_sell_orders")))
+    j = item_trade_totals(ledger).drop("last_buy", "last_sell").join(x, "type_id", "full")
+    if items is not None:
+        j = items.join(j, "type_id", "left")
     b = F.coalesce(F.col("bought_qty"), F.lit(0))
     bv = F.coalesce(F.col("bought_value"), F.lit(0))
     s = F.coalesce(F.col("sold_qty"), F.lit(0))
@@ -143,8 +139,8 @@ def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame,
     actual = money.money(SV - BV)
     held = (B - S).cast(WHOLE)
     # actual_profit + (B - S) * LV / L, and the same at SV / S, both exact.
-    at_listed = _round_cents_over((cents(SV) - cents(BV)) * L.cast(WHOLE) + held * cents(LV), L)
-    at_sold = _round_cents_over((cents(SV) - cents(BV)) * S.cast(WHOLE) + held * cents(SV), S)
+    at_listed = cents_over((cents(SV) - cents(BV)) * L.cast(WHOLE) + held * cents(LV), L)
+    at_sold = cents_over((cents(SV) - cents(BV)) * S.cast(WHOLE) + held * cents(SV), S)
     projected_all = (F.when(N > 0, F.when(L > 0, at_listed))
                      .when(S > 0, at_sold))
     out = j.select(
@@ -161,6 +157,27 @@ def item_report(ledger: DataFrame, book: DataFrame, names: DataFrame,
     return out.join(names, "type_id", "left").select(*REPORT_COLUMNS)
 
 
+def open_order_prospects(ledger: DataFrame, book: DataFrame, names: DataFrame) -> DataFrame:
+    """What each active order would earn if it filled, at the item's average trade price on the other side.
+
+    Units for sale are judged by what all accounts paid for the item, units
+    wanted by what they sold it for.  The profit comes from the exact average;
+    it is null, like ``avg_price``, for an item without such trades.
+    """
+    orders = book.where((F.col("order_state") == 0) & F.col("order_type").isin("buy", "sell")
+                        & F.col("type_id").isNotNull())
+    selling = F.col("order_type") == "sell"
+    j = (orders.join(item_trade_totals(ledger), "type_id", "left").join(names, "type_id", "left")
+         .withColumn("units", F.when(selling, F.col("bought_qty")).otherwise(F.col("sold_qty")))
+         .withColumn("value", F.when(selling, F.col("bought_value")).otherwise(F.col("sold_value"))))
+    units = F.col("units").cast(WHOLE)
+    above = (cents(F.col("price")) * units - cents(F.col("value"))) * F.col("vol_remaining").cast(WHOLE)
+    earned = cents_over(F.when(selling, above).otherwise(-above), units)
+    return j.select("order_id", "character_id", "type_id", "type_name", "order_type", "price", "vol_remaining",
+                    money.avg_price(F.col("value"), F.col("units")).alias("avg_price"),
+                    F.when(F.col("units") > 0, earned).alias("expected_profit"))
+
+
 def trader_item_summary(ledger: DataFrame) -> DataFrame:
     """Per (trader, item): trade totals, cash profit and profit at average cost.
 

@@ -107,6 +107,12 @@ def counterparty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.counterparty_totals(tables.ledger(spark, data_dir))
 
 
+def open_order_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each active order would earn if it filled, to find orders to reprice or cancel."""
+    return positions.open_order_prospects(tables.ledger(spark, data_dir), tables.order_book(spark, data_dir),
+                                          _names(spark, data_dir))
+
+
 def order_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, remaining units and value by side and state."""
     return positions.order_state_summary(tables.order_book(spark, data_dir))

@@ -24,7 +24,7 @@ DASHBOARD_AS_OF = "2032-05-15"
 
 def _costing(spark, data_dir, start, end):
     periods = calendar.single_period(spark, start, end)
-    return costing.cost_periods(tables.ledger(spark, data_dir), periods, until=end)
+    return costing.cost_periods(tables.ledger(spark, data_dir), periods, until=end, since=start)
 
 
 def period_item_costing(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -36,7 +36,8 @@ def period_item_costing(spark: SparkSession, data_dir: str, start=REPORT_START,
 def _period_report(spark, data_dir, start, end, ties):
     ledger = tables.ledger(spark, data_dir)
     names = catalog.item_names(tables.item_lookups(spark, data_dir))
-    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, ties, until=end)
+    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, ties, until=end,
+                                 since=start)
     return rows.select("type_id", "type_name", "sold_qty", "sold_value", "covered_units", "cost",
                        "avg_sell_price", "avg_cost", "profit", "rank")
 
@@ -60,7 +61,8 @@ def period_report_by_trader(spark: SparkSession, data_dir: str, start=REPORT_STA
     own_item = F.when(F.col("type_id").isNotNull(), F.xxhash64("character_id", "type_id"))
     pairs = (ledger.where("type_id is not null").select("character_id", "type_id").distinct()
              .select(own_item.alias("key"), "character_id", "type_id"))
-    costed = costing.cost_periods(ledger.withColumn("type_id", own_item), calendar.single_period(spark, start, end), end)
+    costed = costing.cost_periods(ledger.withColumn("type_id", own_item), calendar.single_period(spark, start, end),
+                                  until=end, since=start, sold_only=True)
     rows = reports.sale_rows(costed).withColumnRenamed("type_id", "key").join(pairs, "key")
     ranked = rank_in_group(rows, ["character_id"], [F.desc("profit"), F.asc("type_id")])
     return ranked.join(catalog.item_names(tables.item_lookups(spark, data_dir)), "type_id", "left").select(
@@ -77,7 +79,7 @@ def period_trade_listing(spark: SparkSession, data_dir: str, start=REPORT_START,
 def lot_allocation(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Which purchase lots cover a period's sales, and how many units each gives."""
     periods = calendar.single_period(spark, start, end)
-    return costing.matched_lots(tables.ledger(spark, data_dir), periods, until=end).select(
+    return costing.matched_lots(tables.ledger(spark, data_dir), periods, until=end, since=start).select(
         "transaction_id", "type_id", "transaction_date", "quantity", "price", "ahead", "counted")
 
 
@@ -110,7 +112,8 @@ def oversold_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=R
 
 def _grain_costing(spark, data_dir, grain):
     ledger = tables.ledger(spark, data_dir)
-    return costing.cost_periods(ledger, calendar.spanning_periods(reports.ledger_days(ledger), grain))
+    return costing.cost_periods(ledger, calendar.spanning_periods(reports.ledger_days(ledger), grain),
+                                sold_only=True)
 
 
 def _grain_item_report(spark, data_dir, grain, key_name):
@@ -133,6 +136,13 @@ def monthly_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grain_item_report(spark, data_dir, "month", "month_start")
 
 
+def lot_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and sold item, how old its matched purchase lots were when sold."""
+    ledger = tables.ledger(spark, data_dir)
+    ages = reports.lot_ages(ledger, calendar.spanning_periods(reports.ledger_days(ledger), "month"))
+    return ages.drop("period_end").withColumnRenamed("period_start", "month_start")
+
+
 def top_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most profitable costed items of every week, with names."""
     weeks = _grain_costing(spark, data_dir, "week")
@@ -148,7 +158,7 @@ def period_totals(spark: SparkSession, data_dir: str, start=REPORT_START, end=RE
     """The period page header: trades, value bought and sold, profit on costed sales."""
     periods = calendar.single_period(spark, start, end)
     ledger = tables.ledger(spark, data_dir)
-    costed = costing.cost_periods(ledger, periods, until=end)
+    costed = costing.cost_periods(ledger, periods, until=end, since=start, sold_only=True)
     return reports.period_totals(ledger, periods, costed).select(
         "period_start", "period_end", "trades", "total_bought", "total_sold", "profit_on_sold")
 

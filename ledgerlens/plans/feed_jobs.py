@@ -302,7 +302,8 @@ def refreshed_period_report(spark: SparkSession, data_dir: str, start=REFRESH_ST
     store = run_trade_load(spark, data_dir, purpose="refresh-period")
     ledger = loading.ledger_after(tables.ledger(spark, data_dir), store)
     names = catalog.item_names(tables.item_lookups(spark, data_dir))
-    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, until=end)
+    rows = reports.period_report(ledger, calendar.single_period(spark, start, end), names, until=end,
+                                 since=start)
     return rows.select("type_id", "type_name", "sold_qty", "sold_value", "covered_units", "cost",
                        "avg_sell_price", "avg_cost", "profit", "rank")
 

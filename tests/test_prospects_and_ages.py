@@ -1,9 +1,14 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
+
 from ledgerlens.operators import positions, reports
+from ledgerlens.plans import item_pages, period_pages
 
 from fixture_data import book_df, ledger_df, ts
+from oracle import rows_of_spark
 
 
 def test_active_orders_are_judged_by_the_other_side(spark):
@@ -28,3 +33,22 @@ def test_lot_ages_of_a_month(spark):
                      3: (5, 3, 1, Decimal("3.00"), Decimal("3.00")),
                      5: (15, 10, 2, Decimal("1.25"), Decimal("1.25"))}
     assert (rows[1].oldest_lot, rows[1].newest_lot) == (ts("2024-01-08 09:00:00"), ts("2024-01-09 09:00:00"))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_ages_cover_the_rows_of_the_monthly_report(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    columns = ["month_start", "type_id", "sold_qty", "covered_units"]
+    assert (rows_of_spark(period_pages.lot_age_report(spark, data_dir).select(columns))
+            == rows_of_spark(period_pages.monthly_item_report(spark, data_dir).select(columns)))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_prospects_use_the_averages_of_the_item_report(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    report = {r.type_id: r for r in item_pages.item_report(spark, data_dir).distinct().collect()}
+    rows = item_pages.open_order_prospects(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        item = report[r.type_id]
+        assert r.avg_price == (item.avg_buy_price if r.order_type == "sell" else item.avg_sell_price)

@@ -7,7 +7,7 @@ average cost are exact and rounded half away from zero (:mod:`..functions.money`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
@@ -56,16 +56,42 @@ def item_order_exposure(book: DataFrame) -> DataFrame:
                  F.count(F.when(sell, F.lit(1))).alias("open_sell_orders")))
 
 
-def open_order_totals(book: DataFrame) -> DataFrame:
-    """One row: count and remaining value of active buy and sell orders (zeros when none)."""
+def _open_order_sums() -> list[Column]:
     active = F.col("order_state") == 0
     buy = active & (F.col("order_type") == "buy")
     sell = active & (F.col("order_type") == "sell")
     value = F.col("price") * F.col("vol_remaining")
-    return book.agg(F.count(F.when(buy, F.lit(1))).cast("bigint").alias("num_buy"),
-                    F.count(F.when(sell, F.lit(1))).cast("bigint").alias("num_sell"),
-                    _sum0(F.when(buy, value), "decimal(38,2)").alias("total_buy"),
-                    _sum0(F.when(sell, value), "decimal(38,2)").alias("total_sell"))
+    return [F.count(F.when(buy, F.lit(1))).cast("bigint").alias("num_buy"),
+            F.count(F.when(sell, F.lit(1))).cast("bigint").alias("num_sell"),
+            _sum0(F.when(buy, value), "decimal(38,2)").alias("total_buy"),
+            _sum0(F.when(sell, value), "decimal(38,2)").alias("total_sell")]
+
+
+def open_order_totals(book: DataFrame) -> DataFrame:
+    """One row: count and remaining value of active buy and sell orders (zeros when none)."""
+    return book.agg(*_open_order_sums())
+
+
+def open_orders_by_day(book: DataFrame, changes: DataFrame, days: DataFrame) -> DataFrame:
+    """``open_order_totals`` at the end of each of ``days`` (day), from the book before all ``changes`` to it.
+
+    Each order adds the difference between its last state of a day and the one
+    before, so a day costs its changes and not a book of its own.  The windows
+    run over an order's days and over all days.
+    """
+    state = ["order_type", "order_state", "price", "vol_remaining"]
+    last = F.max_by(F.struct(*state), F.struct("edit_timestamp", "response_id", "pos")).alias("last")
+    images = changes.groupBy("order_id", F.to_date("edit_timestamp").alias("day")).agg(last).select("order_id", "day", "last.*")
+    at_first = book.select("order_id", F.lit(None).cast("date").alias("day"), *state)
+    figures = images.unionByName(at_first).groupBy("order_id", "day").agg(*_open_order_sums())
+    names = ["num_buy", "num_sell", "total_buy", "total_sell"]
+    own = Window.partitionBy("order_id").orderBy(F.col("day").asc_nulls_first())
+    steps = figures.select("day", *[(F.col(c) - F.coalesce(F.lag(c).over(own), F.lit(0))).alias(c) for c in names])
+    by_day = steps.groupBy("day").agg(*[F.sum(c).alias(c) for c in names])
+    upto = Window.orderBy(F.col("day").asc_nulls_first())
+    totals = days.join(by_day, "day", "full").select(
+        "day", *[F.coalesce(F.sum(c).over(upto), F.lit(0)).cast(figures.schema[c].dataType).alias(c) for c in names])
+    return totals.where(F.col("day").isNotNull())
 
 
 SUMMARY_COLUMNS = ["type_id", "type_name", "bought_qty", "bought_value", "sold_qty", "sold_value",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,15 @@ def duplicate_landings(responses: DataFrame) -> DataFrame:
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in key]
     return (landed.alias("r").join(first, same).where(F.col("response_id") > F.col("original_id"))
             .select("response_id", "original_id", "r.character_id", "r.feed", "r.observed_at"))
+
+
+def uncovered_times(spans: DataFrame) -> DataFrame:
+    """Per account, the stretches between its polls that no span (span_start to span_end, both included) covers.
+
+    Behind the end of a span there is a gap if all spans that end later start
+    later, too.  One account's distinct poll times are sorted in one task.
+    """
+    ends = spans.groupBy("character_id", "span_end").agg(F.min("span_start").alias("span_start"))
+    later = Window.partitionBy("character_id").orderBy(F.desc("span_end")).rowsBetween(Window.unboundedPreceding, -1)
+    gaps = ends.withColumn("gap_end", F.min("span_start").over(later)).where(F.col("gap_end") > F.col("span_end"))
+    return gaps.select("character_id", F.col("span_end").alias("gap_start"), "gap_end")

@@ -142,6 +142,15 @@ def order_book_as_of(spark: SparkSession, data_dir: str, as_of=BOOK_AS_OF) -> Da
     return merge.upsert_orders(snaps, tables.order_book(spark, data_dir))
 
 
+def order_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and remaining value of active buy and sell orders at the end of every day of the feeds."""
+    book = tables.order_book(spark, data_dir)
+    changes = merge.change_history(materialize(parse_order_rows(spark, data_dir)), book)
+    polled = tables.responses(spark, data_dir).select(F.to_date("observed_at").alias("day"))
+    days = calendar.spanning_periods(polled, "day").select(F.col("period_start").alias("day"))
+    return positions.open_orders_by_day(book, changes, days)
+
+
 # ------------------------------------------------------------- audits ---
 
 def stale_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +169,23 @@ def stale_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("order_id", "character_id", "type_id", "last_seen"))
 
 
+def trade_feed_gaps(spark: SparkSession, data_dir: str, reach_days: int = 3, most_rows: int = 200) -> DataFrame:
+    """Times for which an account's trades may be missing, because no poll of its trade feed reached back that far.
+
+    A poll lists the trades of the last ``reach_days``, newest first, but at
+    most ``most_rows``; a full one reaches back only to its last dated trade.
+    """
+    polls = materialize(_classified(spark, data_dir).where(F.col("reason").isNull() & (F.col("feed") == feeds.TRADE_FEED)))
+    oldest = (feeds.parse_trade_rows(polls).where(F.col("transaction_date").isNotNull())
+              .groupBy("response_id").agg(F.max_by("transaction_date", "pos").alias("oldest")))
+    whole = F.col("observed_at") - F.make_dt_interval(F.lit(reach_days))
+    listed = F.when(F.size("rows") >= most_rows, F.col("oldest"))
+    spans = polls.join(oldest, "response_id", "left").select(
+        "character_id", F.least("observed_at", F.greatest(whole, listed)).alias("span_start"),
+        F.col("observed_at").alias("span_end"))
+    return quality.uncovered_times(spans)
+
+
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and feed: replies, failures by kind, last good poll, late landings."""
     c = _classified(spark, data_dir).drop("rows")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import calendar, money
-from ledgerlens.operators import costing, listings, reports
+from ledgerlens.operators import costing, listings, reports, stock
 from ledgerlens.operators.filters import transactions_in_range
 from ledgerlens.operators.ordering import rank_in_group
 from ledgerlens.sources import catalog, tables
@@ -143,6 +143,11 @@ def lot_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ages.drop("period_end").withColumnRenamed("period_start", "month_start")
 
 
+def monthly_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and item, what was bought, sold and left in stock; monthly profits add up, as each unit is costed once."""
+    return stock.monthly_stock(tables.ledger(spark, data_dir))
+
+
 def top_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most profitable costed items of every week, with names."""
     weeks = _grain_costing(spark, data_dir, "week")

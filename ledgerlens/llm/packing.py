@@ -21,7 +21,8 @@ from ledgerlens.llm.stages import staged
 # Words whose ids a worker remembers; beyond that it keeps those of the current texts alone.
 REMEMBERED_WORDS = 400_000
 # A run of Latin letters, then punctuation: the tokenizer always separates the two.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s'<>|]*\|?)", re.ASCII)
+# Only ranges without letters, marks and digits count as punctuation, as those would belong to the run or change it.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{}~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞]*\|?)")
 
 
 class WordTokenizer:

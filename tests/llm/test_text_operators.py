@@ -126,6 +126,15 @@ def test_packing_round_trip(docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    tokenizer = packing.word_tokenizer(packing.default_tokenizer())
+    words = ["się", "są", "Erdoğan", "Erdoğ", "příliš", "Tokyo東京", "cafe\u0301", "CAFE\u0301!", "x²", "naïve…", "“word”",
+             "end.", "a\u00a0b", "don't", "µm", "m³", "ab\u0661", "word—word"]
+    texts = words + [" ".join(words)]
+    want = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts)] == want
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_limit(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)

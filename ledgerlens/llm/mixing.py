@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import WORD, whole_text
+from ledgerlens.llm.columns import WORD, free_name, whole_text
 from ledgerlens.llm.stages import staged
 
 # Bits of a document's hash that one histogram resolves, and how often the boundary bucket is refined.
@@ -77,6 +77,30 @@ def budget_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return at.select("source", F.shiftleft("prefix", 63 - LEVEL_BITS * LEVELS).alias("threshold"))
 
 
+def id_hash(id_column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 1)
+
+
+def document_sizes(documents: DataFrame, id_column: str = "doc_id", source_column: str = "source",
+                   text_column: str = "text") -> DataFrame:
+    """id, source, hash and size (words) of each row."""
+    return staged(documents.select(
+        F.col(id_column).alias("id"), F.col(source_column).alias("source"), id_hash(id_column).alias("hash"),
+        F.regexp_count(whole_text(text_column), F.lit(WORD)).cast("long").alias("size")))
+
+
+def source_plan(sizes: DataFrame, weights: list[float], most_repeats: float) -> DataFrame:
+    """Per source (column of): source_size, target, whole repeats and the threshold for one more."""
+    targets = staged(source_targets(sizes, list(weights), most_repeats))
+    return (targets.alias("t").join(budget_thresholds(sizes, targets).alias("b"),
+                                    F.col("t.source").eqNullSafe(F.col("b.source")), "left")
+            .select(F.col("t.source").alias("of"), "source_size", "target", "repeats", "threshold"))
+
+
+def times_taken(repeats: Column, threshold: Column, hashed: Column) -> Column:
+    return repeats + F.when(hashed < threshold, 1).otherwise(0)
+
+
 def mix_sources(documents: DataFrame, weights: list[float] = (5, 2, 1), most_repeats: float = 3,
                 id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
     """How often the mix takes each document: whole repeats plus one if its hash is below its source's threshold.
@@ -87,17 +111,10 @@ def mix_sources(documents: DataFrame, weights: list[float] = (5, 2, 1), most_rep
     takes a subset.  Null is a source of its own.  Sources without words get
     the target 0.  Rows that repeat an id are taken or left together.
     """
-    id_hash = F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 1)
-    sizes = staged(documents.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), id_hash.alias("hash"),
-        F.regexp_count(whole_text(text_column), F.lit(WORD)).cast("long").alias("size")))
-    targets = staged(source_targets(sizes, list(weights), most_repeats))
-    plan = (targets.alias("t").join(budget_thresholds(sizes, targets).alias("b"),
-                                    F.col("t.source").eqNullSafe(F.col("b.source")), "left")
-            .select(F.col("t.source").alias("of"), "source_size", "target", "repeats", "threshold"))
-    taken = F.col("repeats") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+    sizes = document_sizes(documents, id_column, source_column, text_column)
+    plan = source_plan(sizes, weights, most_repeats)
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("repeats", taken)
+            .withColumn("repeats", times_taken(F.col("repeats"), F.col("threshold"), F.col("hash")))
             .select(F.col("id").alias(id_column), "size", "source_size", "target", "repeats",
                     (F.col("size") * F.col("repeats")).alias("taken")))
 
@@ -107,8 +124,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it."""
-    plan = mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    return (docs.join(plan.hint("merge"), "doc_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
+def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str, weights: list[float] = (5, 2, 1),
+             most_repeats: float = 3) -> DataFrame:
+    """The documents of the mix, each row as often as the mix takes it.
+
+    Rows meet only the plan of their source, so null and repeated ids don't matter.
+    """
+    plan, copy = free_name(docs, "source_plan"), free_name(docs, "copy_number")
+    per_source = source_plan(document_sizes(docs), weights, most_repeats).select(F.struct("*").alias(plan))
+    repeats = times_taken(F.col(f"{plan}.repeats"), F.col(f"{plan}.threshold"), id_hash("doc_id"))
+    return (docs.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col(f"{plan}.of")))
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), repeats.cast("int"))))
             .select(*docs.columns))

@@ -98,6 +98,20 @@ def test_mix_comes_near_its_targets(spark, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mix_takes_rows_with_null_and_repeated_ids(spark):
+    rows = [(i, f"row {i} of many words", "a") for i in range(200)]
+    rows += [(None, f"no id {i}", "a") for i in range(3)] + [(7, f"same id {i}", None) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mix_sources(docs, [1, 1], 2).collect()
+    taken = mixing.take_mix(spark, docs, "", [1, 1], 2)
+    assert taken.columns == docs.columns
+    got = [r.text for r in taken.collect()]
+    assert len(got) == sum(r.repeats for r in plan)
+    # The small source is taken twice as a whole, each of its rows under the one id as often as the others.
+    assert sorted(t for t in got if t.startswith("same id")) == sorted(2 * [f"same id {i}" for i in range(4)])
+    assert {got.count(f"no id {i}") for i in range(3)} == {next(r.repeats for r in plan if r.doc_id is None)} != {0}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, docs, no_docs):
     many = table(spark, {i: "same text" if i % 3 == 0 else prose(i, 30) for i in range(2000)})
     rows = sharding.shard_by_bytes(many, 4, rows_per_range=200).collect()

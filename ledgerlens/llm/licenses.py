@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import whole_text
@@ -37,29 +37,53 @@ NOTICES = [
 ]
 
 
-def normalised(text: Column) -> Column:
-    """Lower case, with each run of other characters than letters, digits and line feeds as one space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def normalised_words(text: Column) -> Column:
+    """The runs of letters and digits in lower case; single spaces are not touched on the way."""
+    other = r"[^\p{L}\p{N}]"
+    return F.split(F.trim(F.regexp_replace(F.lower(text), rf" {other}+|[^\p{{L}}\p{{N}} ]{other}*", " ")), " ")
 
 
-def word_bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words of a normalised passage without line feeds."""
-    words = F.split(F.trim(passage), " ")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def word_bigrams(words: Column) -> Column:
+    """All pairs of neighbouring words, in order."""
+    others = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def best_window(least_dice: float) -> Column:
+    """(common, dice, first, last) of the window around a seed that is most like the notice, or null.
+
+    Reads the columns pairs, of, length (with repeated bigrams), seed_at, found (the notice's bigrams among the
+    pairs) and before (the previous seed, whose own windows start up to there).
+    Windows start and end with bigrams of the notice.  For each start the end
+    is chosen by counts alone, and distinct bigrams are compared for those.
+    """
+    def best_end(start: Column) -> Column:
+        return F.array_max(F.transform(F.filter("found", lambda e: e["at"] >= F.col("seed_at")), lambda e: F.struct(
+            (2 * F.least(e["rank"] - start["rank"] + 1, "length") / (e["at"] - start["at"] + 1 + F.col("length"))).alias("most"),
+            start["at"].alias("first"), e["at"].alias("last"))))
+
+    def judged(window: Column) -> Column:
+        own = F.array_distinct(F.slice("pairs", window["first"] + 1, window["last"] - window["first"] + 1))
+        common = F.size(F.array_intersect(own, F.col("of")))
+        return F.struct(common.alias("common"), (2 * common / (F.size(own) + F.size("of"))).alias("dice"),
+                        window["first"].alias("first"), window["last"].alias("last"))
+
+    starts = F.filter("found", lambda s: (s["at"] <= F.col("seed_at")) & (s["at"] > F.col("before")))
+    windows = F.filter(F.transform(starts, best_end), lambda w: w["most"] >= least_dice / (2 - least_dice))
+    return F.array_max(F.filter(F.transform(windows, judged), lambda w: w["dice"] >= least_dice))
 
 
 def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, least_dice: float = 0.8,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Licences that a document's lines or paragraphs state.
+    """Licences that passages of a document state, wherever in a line or across lines they stand.
 
-    A passage is one line, or a paragraph (lines up to a blank one) of several
-    lines.  It states a licence if 2 * common / (own + notice's), counted in
-    distinct word bigrams, is ``least_dice`` or more.  That is possible only
-    for notices of similar size, so sizes prune passages before their bigrams
-    are made and notices before they are compared.  ``notices`` is broadcast:
-    it is a list in the program, not a table that grows.
+    A passage states a licence if 2 * common / (own + notice's), counted in
+    distinct word bigrams, is ``least_dice`` or more.  It then has so many of
+    the notice's bigrams that at least one of a few chosen ones, the seeds, is
+    among them; only the surroundings of seeds are compared.  Of overlapping
+    passages the one with most in common with its notice counts, so a notice
+    isn't taken for that of a similar licence.  ``notices`` is broadcast: it is
+    a list in the program, not a table that grows.
 
     Returns ``id_column``, license, dice (the best passage's) and passages
     (how many state it), one row per document and licence.  Documents that
@@ -67,31 +91,47 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     reported together.  Notices of one word can't be found.
     """
     spark = documents.sparkSession
-    templates = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
-                 .withColumn("of", word_bigrams(normalised(F.col("text")))).withColumn("notice_size", F.size("of")))
-    span = templates.agg(F.min("notice_size"), F.max("notice_size")).first()
     ratio = least_dice / (2 - least_dice)
-    fewest, most = int(span[0] * ratio), int(span[1] / ratio) + 1
-    by_bigram = templates.select("notice", "license", "notice_size", F.explode("of").alias("bigram"))
-
-    text = documents.select(F.col(id_column).alias("id"), normalised(whole_text(text_column)).alias("text"))
-    lines = F.split("text", "\n")
-    paragraphs = F.transform(F.filter(F.split("text", r"\n(?: ?\n)+"), lambda p: F.trim(p).contains("\n")),
-                             lambda p: F.regexp_replace(p, " ?\n ?", " "))
-    passages = text.select("id", F.posexplode(F.concat(lines, paragraphs)).alias("place", "passage"))
-    # A passage has at most one bigram per space.
-    gaps = F.octet_length("passage") - F.octet_length(F.replace("passage", F.lit(" "), F.lit("")))
-    sized = (passages.where(gaps >= fewest)
-             .select("id", "place", word_bigrams(F.col("passage")).alias("of")).withColumn("size", F.size("of"))
-             .where(F.col("size").between(fewest, most)))
-    shared = (sized.select("id", "place", "size", F.explode("of").alias("bigram"))
-              .join(F.broadcast(by_bigram), "bigram")
-              .where((F.col("size") >= F.col("notice_size") * ratio) & (F.col("size") * ratio <= F.col("notice_size"))))
-    scored = (shared.groupBy("id", "place", "notice", "license", "size", "notice_size").count()
-              .withColumn("dice", 2 * F.col("count") / (F.col("size") + F.col("notice_size")))
-              .where(F.col("dice") >= least_dice))
-    return (scored.groupBy(F.col("id").alias(id_column), "license")
-            .agg(F.max("dice").alias("dice"), F.countDistinct("place").alias("passages")))
+    size = F.size("of")
+    templates = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
+                 .withColumn("all", word_bigrams(normalised_words(F.col("text"))))
+                 .select("notice", "license", F.array_distinct("all").alias("of"), F.size("all").alias("length"))
+                 .withColumn("reach", F.floor(size / ratio + 1e-9).cast("int") + F.col("length") - size))
+    # Long bigrams are rare in other text.
+    by_length = F.transform("of", lambda b: F.struct((-F.length(b)).alias("order"), b.alias("bigram")))
+    seeds = F.slice(F.array_sort(by_length), 1, size - F.ceil(size * ratio - 1e-9).cast("int") + 1)
+    by_seed = (templates.where(size > 0).withColumn("seeds", F.transform(seeds, lambda s: s["bigram"]))
+               .withColumn("seed", F.explode("seeds")))
+
+    words = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
+                             normalised_words(whole_text(text_column)).alias("words"))
+    pairs = (words.select("id", "row", "words", F.posexplode("words").alias("at", "word"))
+             .withColumn("pair", F.concat("word", F.lit(" "), F.get("words", F.col("at") + 1))))
+    start = F.greatest(F.col("at") - F.col("reach") + 1, F.lit(0))
+    around_seed = F.slice("words", start + 1, F.col("at") - start + F.col("reach") + 1)
+    # explode makes Spark cut the surroundings out at once, before it holds a whole text for each seed.
+    near = (pairs.join(F.broadcast(by_seed), F.col("pair") == F.col("seed"))
+            .select("id", "row", "notice", "license", "of", "length", "seeds", (F.col("at") - start).alias("seed_at"),
+                    start.alias("start"), F.explode(F.array(around_seed)).alias("words"))
+            .withColumn("pairs", word_bigrams(F.col("words"))))
+    # Most surroundings have too little of the notice, which one comparison shows.
+    likely = near.where(F.size(F.array_intersect("pairs", "of")) >= size * ratio - 1e-9)
+    places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: F.array_contains("of", F.get("pairs", i)))
+    earlier = F.filter("found", lambda f: (f["at"] < F.col("seed_at")) & F.array_contains("seeds", F.get("pairs", f["at"])))
+    passages = (likely.withColumn("found", F.transform(places, lambda i, k: F.struct(i.alias("at"), k.alias("rank"))))
+                .withColumn("before", F.coalesce(F.array_max(earlier)["at"], F.lit(-1)))
+                .withColumn("best", F.explode(F.array_compact(F.array(best_window(least_dice)))))
+                .select("id", "row", "license", (F.col("start") + F.col("best.first")).alias("first"), F.struct(
+                    "best.common", "best.dice", (-F.col("start") - F.col("best.first")).alias("first"),
+                    (F.col("start") + F.col("best.last")).alias("last"), "notice").alias("rank"))
+                .distinct())
+    longest = templates.agg(F.max("reach")).first()[0] or 0
+    around = Window.partitionBy("row").orderBy("first").rangeBetween(-longest, longest)
+    better = F.exists("others", lambda o: (o["rank"] > F.col("rank")) & (o["first"] <= F.col("rank.last"))
+                      & (o["rank"]["last"] >= F.col("first")))
+    return (passages.withColumn("others", F.collect_list(F.struct("first", "rank")).over(around)).where(~better)
+            .groupBy(F.col("id").alias(id_column), "license")
+            .agg(F.max("rank.dice").alias("dice"), F.count(F.lit(1)).alias("passages")))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,6 +166,16 @@ def test_licenses(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_licenses_within_lines(spark):
+    texts = {1: "Copyright 2024 Example Inc. All rights reserved.", 4: prose(1, 30),
+             2: "Copyright (c) 2020 Jane Doe. Released under the MIT License.",
+             3: "The code in this package is licensed under the Apache License, Version 2.0.",
+             5: f"{prose(1, 300)} Licensed under CC BY-NC 4.0. {prose(2, 300)} All rights reserved. All rights reserved."}
+    got = {(r.doc_id, r.license, r.passages) for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert got == {(1, "all-rights-reserved", 1), (2, "MIT", 1), (3, "Apache-2.0", 1), (5, "CC-BY-NC-4.0", 1),
+                   (5, "all-rights-reserved", 2)}
+
+
 def test_neighbours_match_brute_force(spark):
     random_vectors = np.random.default_rng(3).normal(size=(700, 8)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(random_vectors)] + [(700 + i, [1.0] * 8) for i in range(20)]

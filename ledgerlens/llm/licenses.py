@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import whole_text
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+BSD_DISCLAIMER = "This software is provided by the copyright holders and contributors \"as is\""
+
 # Licence notices as their publishers word them, by SPDX identifier where there is one.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -20,21 +28,36 @@ NOTICES = [
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior written "
+                     "permission. " + BSD_DISCLAIMER),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("all-rights-reserved", "All rights reserved."),
 ]
+for _short, _name, _versions in [("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+                                 ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))]:
+    for _version in _versions:
+        _license = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES += [
+            (_license, f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+            (_license, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                       f"{_name} Public License as published by the Free Software Foundation, either version {_version} of "
+                       f"the License, or (at your option) any later version.")]
+for _short, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _port in [("3.0", "Unported"), ("4.0", "International")]:
+        NOTICES += [
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
+            (f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons {_name} {_version} {_port} License.")]
 
 
 def normalised_words(text: Column) -> Column:

@@ -176,6 +176,18 @@ def test_licenses_within_lines(spark):
                    (5, "all-rights-reserved", 2)}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {1: gnu.format("program", "General", "2"), 2: gnu.format("program", "General", "3"),
+             3: gnu.format("library", "Lesser General", "2.1"), 4: gnu.format("library", "Lesser General", "3"),
+             5: gnu.format("program", "Affero General", "3"), 6: licenses.BSD_CONDITIONS + licenses.BSD_DISCLAIMER,
+             7: dict(licenses.NOTICES)["BSD-3-Clause"]}
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert got == {(1, "GPL-2.0"), (2, "GPL-3.0"), (3, "LGPL-2.1"), (4, "LGPL-3.0"), (5, "AGPL-3.0"), (6, "BSD-2-Clause"),
+                   (7, "BSD-3-Clause")}
+
+
 def test_neighbours_match_brute_force(spark):
     random_vectors = np.random.default_rng(3).normal(size=(700, 8)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(random_vectors)] + [(700 + i, [1.0] * 8) for i in range(20)]

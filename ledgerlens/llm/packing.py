@@ -19,11 +19,32 @@ from ledgerlens.llm.columns import free_name, whole_text
 from ledgerlens.llm.stages import staged
 
 # Words whose ids a worker remembers; beyond that it keeps those of the current texts alone.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 # A run of Latin letters, then punctuation: the tokenizer always separates the two.
 # Only ranges without letters, marks and digits count as punctuation, as those would belong to the run or change it.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{}~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞]*\|?)")
 
+LATIN_1 = [chr(i) for i in range(256)]
+IS_LETTER, IS_SPACE = np.array([c.isalpha() for c in LATIN_1]), np.array([c in " \t\n\v\f\r" for c in LATIN_1])
+
+
+def latin_words(text: str) -> list[bytes] | None:
+    """The words of a Latin-1 text in lower case, each cut where letters end; null for other texts.
+
+    The tokenizer separates letters from what follows them as well, and so many
+    words with different punctuation have the same parts.
+    """
+    try:
+        data = text.lower().encode("latin-1")
+    except UnicodeEncodeError:
+        return None
+    if b"<|" in data:  # may begin a token with letters and punctuation
+        return None
+    codes = np.frombuffer(data, np.uint8)
+    letter = IS_LETTER[codes]
+    cuts = np.flatnonzero(letter[:-1] & ~(letter | IS_SPACE[codes])[1:]) + 1
+    return np.insert(codes, cuts, ord(" ")).tobytes().split()
+
 
 class WordTokenizer:
     """Token ids of whole texts, as little-endian 32-bit bytes.
@@ -38,40 +59,52 @@ class WordTokenizer:
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[ends] = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode_plain(self, words: list[str]) -> None:
-        """Encode single runs of letters together; each ends with the first token that ends a word."""
-        if not words:
-            return
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        assert len(ends) == len(words), "the tokenizer joins or splits words unexpectedly"
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = data[4 * start:4 * end]
-            start = end
-
-    def learn(self, words: set[str]) -> None:
+        # Latin words are kept as bytes, words of other texts as strings.
+        self.known: dict[str | bytes, bytes] = {"": b""}
+
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of single runs of letters, encoded together; each ends with the first token that ends a word."""
+        for first in range(0, len(words), 1000):
+            part = words[first:first + 1000]
+            encoded = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            assert len(ends) == len(part), "the tokenizer joins or splits words unexpectedly"
+            data, start = ids.tobytes(), 0
+            for end in ends.tolist():
+                yield data[4 * start:4 * end]
+                start = end
+
+    def _encode_each(self, words: list[str]) -> Iterator[bytes]:
+        for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(encoded.ids, dtype="<u4").tobytes()
+
+    def learn(self, words: set[str | bytes]) -> None:
         """Make ``known`` hold every given word."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {w: self.known[w] for w in words | {""} if w in self.known}
         new = [w for w in words if w not in self.known]
+        latin = {w: w.decode("latin-1") for w in new if isinstance(w, bytes)}
+        runs = [w for w, text in latin.items() if text.isalpha()]
+        self.known.update(zip(runs, self._encode_plain([latin[w] for w in runs])))
+        rest = [w for w, text in latin.items() if not text.isalpha()]
+        self.known.update(zip(rest, self._encode_each([latin[w] for w in rest])))
+        self._learn_others([w for w in new if isinstance(w, str)])
+
+    def _learn_others(self, new: list[str]) -> None:
         parts = [PLAIN.fullmatch(w) for w in new]
-        runs = list(dict.fromkeys(m[1].lower() for m in parts if m))
-        runs = [r for r in runs if r not in self.known]
-        for i in range(0, len(runs), 1000):
-            self._encode_plain(runs[i:i + 1000])
-        rest = list(dict.fromkeys([w for w, m in zip(new, parts) if not m] + [m[2] for m in parts if m and m[2]]))
+        runs = [r for r in dict.fromkeys(m[1].lower() for m in parts if m) if r not in self.known]
+        self.known.update(zip(runs, self._encode_plain(runs)))
+        rest = dict.fromkeys([w for w, m in zip(new, parts) if not m] + [m[2] for m in parts if m and m[2]])
         rest = [r for r in rest if r not in self.known]
-        for word, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        self.known.update(zip(rest, self._encode_each(rest)))
         for word, m in zip(new, parts):
             if m:
                 self.known[word] = self.known[m[1].lower()] + self.known[m[2]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [latin_words(t) if t else [] for t in texts]
+        split = [t.replace("\n", " ").split(" ") if words is None else words for t, words in zip(texts, split)]
         self.learn(set().union(*split))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))

@@ -10,21 +10,23 @@ chunk.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import whole_text
 from ledgerlens.llm.stages import staged
 
-BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
+# A-Z in lower case, and a line feed for each character that ends a piece.
+LOWER_PIECES = bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9))
 # One word in so many ends a chunk; a chunk has at most so many words of its own.
 TRIGGER = 16
 LONGEST_CHUNK = 256
@@ -32,43 +34,63 @@ LONGEST_CHUNK = 256
 BITS = 1 << 26
 BITMAP_BITS = 32_768
 # A task passes its counts on when it holds so many entries or bytes.
-HELD_ENTRIES, HELD_BYTES = 400_000, 1 << 26
+HELD_ENTRIES, HELD_BYTES = 400_000, 1 << 28
+# Chunks whose words a task compares at once.
+BLOCK_CHUNKS = 4000
 
 
 def chunks_of(text: bytes, longest: int) -> Iterator[tuple[int, bytes]]:
-    """(own words, words joined by one space) of each chunk of a text; no chunk crosses punctuation."""
-    for piece in BREAKS.split(text.lower()):
-        words, start = piece.split(), 0
-        for end, word in enumerate(words, 1):
-            if zlib.crc32(word) % TRIGGER == 0 or end - start == LONGEST_CHUNK or end == len(words):
+    """(own words, words joined by one space) of each chunk of a text.
+
+    No chunk crosses punctuation.  Short pieces between punctuation are whole chunks.
+    """
+    for piece in text.translate(LOWER_PIECES).split(b"\n"):
+        words, start, cuts = piece.split(), 0, []
+        if len(words) > TRIGGER:
+            cuts = [i for i, code in enumerate(map(zlib.crc32, words), 1) if not code % TRIGGER]
+        for cut in [*cuts, len(words)]:
+            while start < cut:
+                end = min(cut, start + LONGEST_CHUNK)
                 yield end - start, b" ".join(words[start:end + longest - 1])
                 start = end
 
 
-def held_counts(items: Iterator[tuple[tuple, int]]) -> Iterator[Counter]:
-    """Sums of the numbers by key, whose last part is bytes, in portions of bounded size."""
-    counts: Counter = Counter()
-    size = 0
-    for key, n in items:
-        if key not in counts:
-            size += len(key[-1])
-            if len(counts) >= HELD_ENTRIES or size > HELD_BYTES:
-                yield counts
-                counts, size = Counter(), len(key[-1])
-        counts[key] += n
-    yield counts
+class HeldCounts:
+    """Counts by language and key that a task holds until they grow too large."""
+
+    def __init__(self):
+        self.of: defaultdict[str, Counter] = defaultdict(Counter)
+        self.bytes = 0
+
+    def full(self, more_bytes: int) -> bool:
+        """Whether to pass the counts on, after keys of up to ``more_bytes`` came in."""
+        self.bytes += more_bytes
+        return self.bytes > HELD_BYTES or sum(map(len, self.of.values())) > HELD_ENTRIES
+
+    def columns(self) -> tuple[pa.Array, list, pa.Array]:
+        """Languages, keys and numbers of all counts, which are then forgotten."""
+        counts, self.of, self.bytes = self.of, defaultdict(Counter), 0
+        return (pa.array([lang for lang, own in counts.items() for _ in range(len(own))], pa.string()),
+                [key for own in counts.values() for key in own],
+                pa.array([n for own in counts.values() for n in own.values()], pa.int64()))
 
 
 def chunk_dictionary(texts: DataFrame, longest: int) -> DataFrame:
     """The distinct chunks of all texts: lang, own, chunk and n, how often it occurs."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (((lang, own, chunk), 1) for batch in batches for lang, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                 for own, chunk in chunks_of(text.as_py(), longest))
-        for counts in held_counts(found):
-            langs, owns, chunks = zip(*counts) if counts else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(owns, pa.int32()),
-                                              pa.array(chunks, pa.binary()), pa.array(counts.values(), pa.int64())],
-                                             ["lang", "own", "chunk", "n"])
+        held = HeldCounts()
+
+        def rows() -> pa.RecordBatch:
+            langs, keys, n = held.columns()
+            return pa.RecordBatch.from_arrays([langs, pa.array([own for own, _ in keys], pa.int32()),
+                                               pa.array([chunk for _, chunk in keys], pa.binary()), n], ["lang", "own", "chunk", "n"])
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held.of[lang].update(chunks_of(text.as_py(), longest))
+                if held.full(len(text.as_py())):
+                    yield rows()
+        yield rows()
 
     return (texts.mapInArrow(parse, "lang string, own int, chunk binary, n long")
             .groupBy("lang", "own", "chunk").agg(F.sum("n").alias("n")))
@@ -85,47 +107,75 @@ def frequency_bits(frequent: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def count_runs(dictionary: DataFrame, length: int, known: np.ndarray | None) -> DataFrame:
-    """lang, run and f for the runs of ``length`` words whose two shorter runs may be frequent by ``known``."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, bytes], int]]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 10_000):
-                langs, own, chunks, n = (c.to_pylist() for c in batch.slice(start, 10_000).columns)
-                words = b" ".join(chunks).split(b" ")
-                sizes = np.array([c.count(b" ") + 1 for c in chunks])
-                row = np.repeat(np.arange(len(chunks)), sizes)
-                place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                wanted = (place < np.array(own)[row]) & (place + length <= sizes[row])
-                if length > 1:
-                    states = {lang: zlib.crc32(lang.encode()) for lang in set(langs)}
-                    shorter = map(b" ".join, zip(*[words[i:] for i in range(length - 1)])) if length > 2 else words
-                    hashes = map(zlib.crc32, shorter, np.array([states[lang] for lang in langs])[row].tolist())
-                    at = np.fromiter(hashes, np.int64, len(words) - length + 2) % BITS
-                    frequent = np.r_[(known[at >> 3] >> (at & 7)) & 1 == 1, np.zeros(length, bool)]
-                    wanted &= frequent[:len(words)] & frequent[1:len(words) + 1]
-                for i, r in zip(np.flatnonzero(wanted).tolist(), row[wanted].tolist()):
-                    yield (langs[r], b" ".join(words[i:i + length])), n[r]
-
+def count_block(counts: Counter, lang: str, own: np.ndarray, chunks: list[bytes], n: np.ndarray, lengths: range,
+                known: np.ndarray | None) -> None:
+    """Add the runs of some chunks to ``counts``."""
+    words, part = b" ".join(chunks).split(b" "), lengths[0] - 1
+    sizes = np.array([c.count(b" ") + 1 for c in chunks])
+    row = np.repeat(np.arange(len(chunks)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    wanted, left = place < own[row], sizes[row] - place
+    frequent = np.zeros(len(words) + lengths[-1], bool)
+    if part:
+        codes = map(zlib.crc32, words, repeat(zlib.crc32(lang.encode())))
+        for i in range(1, part):
+            codes = map(zlib.crc32, map(b" ".__add__, words[i:]), codes)
+        at = np.fromiter(codes, np.int64) % BITS
+        frequent[:len(at)] = (known[at >> 3] >> (at & 7)) & 1
+        wanted &= frequent[:len(words)]
+    for length in lengths:
+        if part:
+            wanted = wanted & frequent[length - part:len(words) + length - part]
+        fits = wanted & (left >= length)
+        runs = compress(words, fits) if length == 1 else (b" ".join(words[i:i + length]) for i in np.flatnonzero(fits).tolist())
+        runs, times = list(runs), n[row[fits]]
+        counts.update(compress(runs, times == 1))
+        for run, more in zip(compress(runs, times > 1), times[times > 1].tolist()):
+            counts[run] += more
+
+
+def count_runs(dictionary: DataFrame, lengths: range, known: np.ndarray | None = None) -> DataFrame:
+    """lang, run, words and f for the runs of these ``lengths``, in words.
+
+    With ``known``, only runs count whose parts of one word less than the
+    shortest of them may all be frequent.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in held_counts(runs(batches)):
-            langs, found = zip(*counts) if counts else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary()),
-                                              pa.array(counts.values(), pa.int64())], ["lang", "run", "f"])
+        held = HeldCounts()
+
+        def rows() -> pa.RecordBatch:
+            langs, runs, f = held.columns()
+            return pa.RecordBatch.from_arrays([langs, pa.array(runs, pa.binary()), f], ["lang", "run", "f"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_CHUNKS):
+                part = batch.slice(start, BLOCK_CHUNKS)
+                langs = part.column(0).dictionary_encode()
+                for code, lang in enumerate(langs.dictionary.to_pylist()):
+                    _, own, chunks, n = part.filter(pc.equal(langs.indices, code)).columns
+                    count_block(held.of[lang], lang, own.to_numpy(), chunks.to_pylist(), n.to_numpy(), lengths, known)
+                if held.full(part.nbytes):
+                    yield rows()
+        yield rows()
 
-    return dictionary.mapInArrow(count, "lang string, run binary, f long").groupBy("lang", "run").agg(F.sum("f").alias("f"))
+    words = F.regexp_count(F.col("run").cast("string"), F.lit(" ")) + 1
+    return (dictionary.mapInArrow(count, "lang string, run binary, f long").groupBy("lang", "run").agg(F.sum("f").alias("f"))
+            .select("lang", "run", words.alias("words"), "f"))
 
 
 def frequent_runs(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase, words and f of all runs of up to ``longest`` words that occur ``least`` times or more.
 
-    A run can't be frequent unless both runs that are one word shorter are.
-    Each length is therefore counted only where the last one's hashes allow it.
+    A run can't be frequent unless all its parts are.  Pairs are therefore
+    counted only where the hashes of frequent words allow it, and longer runs
+    where those of frequent pairs do.
     """
     tables, known = [], None
-    for length in range(1, longest + 1):
-        frequent = staged(count_runs(dictionary, length, known).where(F.col("f") >= least))
-        tables.append(frequent.select("lang", F.col("run").cast("string").alias("phrase"), F.lit(length).alias("words"), "f"))
-        known = frequency_bits(frequent) if length < longest else None
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if lengths and lengths[0] <= longest:
+            frequent = staged(count_runs(dictionary, lengths, known).where(F.col("f") >= least))
+            tables.append(frequent.select("lang", F.col("run").cast("string").alias("phrase"), "words", "f"))
+            known = frequency_bits(frequent) if lengths[-1] < longest else None
     return reduce(DataFrame.union, tables)
 
 

@@ -51,8 +51,7 @@ def ordered(rows):
 
 
 @pytest.mark.parametrize("longest, head", [(1, 5), (2, 0), (3, 50)])
-def test_draw_matches_brute_force(spark, docs, no_docs, longest, head, monkeypatch):
-    monkeypatch.setattr(importance, "BLOCK_BYTES", 100)  # texts of several blocks
+def test_draw_matches_brute_force(spark, docs, no_docs, longest, head):
     target = spark.createDataFrame([(prose(7, 60) + " orchard" * 30,), (None,)], "text string")
 
     def buckets(text):
@@ -81,6 +80,23 @@ def test_draw_matches_brute_force(spark, docs, no_docs, longest, head, monkeypat
     assert importance.draw_like_target(no_docs, target, longest).count() == 0
 
 
+@pytest.mark.parametrize("longest", [1, 2, 4])
+def test_blocks_of_a_text_hold_every_run_once(longest, monkeypatch):
+    monkeypatch.setattr(importance, "BLOCK_BYTES", 50)
+    text = prose(5, 200) + "  "
+    runs = [tuple(words[i:i + longest]) for words, own in importance.word_blocks(text.encode(), longest) for i in range(own)]
+    words = text.encode().split()
+    assert [r for r in runs if len(r) == longest] == [tuple(words[i:i + longest]) for i in range(len(words) - longest + 1)]
+
+
+def test_chunks_own_every_word_once(monkeypatch):
+    monkeypatch.setattr(phrases, "LONGEST_CHUNK", 7)
+    words = (prose(6, 300) + " same" * 40).encode().split()
+    chunks = list(phrases.chunks_of(b" ".join(words), 5))
+    assert [w for own, chunk in chunks for w in chunk.split()[:own]] == words and len(chunks) > 40
+    assert all(len(chunk.split()) == own + 4 for own, chunk in chunks[:-5])
+
+
 @pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
 def test_min_max_groups_match_all_pairs(docs, no_docs, words, percent):
     rows, sets = odd_rows(), []
@@ -107,8 +123,7 @@ def test_more_bands_miss_fewer_pairs():
 
 
 @pytest.mark.parametrize("longest, least, absorbed", [(5, 3, 100), (3, 2, 60)])
-def test_phrases_match_brute_force(docs, no_docs, longest, least, absorbed, monkeypatch):
-    monkeypatch.setattr(phrases, "LONGEST_CHUNK", 7)
+def test_phrases_match_brute_force(docs, no_docs, longest, least, absorbed):
     counts = defaultdict(Counter)
     for _, text, lang in odd_rows():
         for piece in re.split(r"[.,;:!?\n-\r]", (text or "").translate(LOWER)):

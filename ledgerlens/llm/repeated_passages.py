@@ -5,11 +5,13 @@ hash.  Strings with the same anchor meet in one task, so no suffix has to be
 compared with all others.  Neighbouring strings with one anchor form a context.
 Whole contexts that an earlier document has are settled by their hash.  Where
 only parts agree, as at both ends of a copied passage, the suffixes of the
-contexts are sorted by bucket-pointer refinement.
+contexts are sorted by bucket-pointer refinement.  An anchor that very many
+documents have is spread over several tasks, each of which gets some of its strings.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,8 @@ from ledgerlens.llm.text_arrays import INVERSE, mix, powers, prefix_hash, span_h
 
 LENGTH = 50
 GRAM = 20
+# A scan task passes contexts on when it holds so many.
+HELD_CONTEXTS = 500_000
 POSITION = np.uint64(2 ** 31 - 1)
 RECORD = np.dtype([("anchor", "<u4"), ("context", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
@@ -116,12 +120,12 @@ def anchor_rows(texts: DataFrame, buckets: int) -> DataFrame:
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), 1 << 20):
                 anchor, context, start, length = contexts(data, offsets)
                 row = np.searchsorted(offsets, start, side="right") - 1
                 parts.append((anchor, context, ids[first + row], start - offsets[row], length))
                 held += len(anchor)
-                if held > 1_000_000:
+                if held > HELD_CONTEXTS:
                     yield flush()
                     parts, held = [], 0
         if held:
@@ -130,8 +134,11 @@ def anchor_rows(texts: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInArrow(scan, ROWS)
 
 
-def settle_contexts(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """Spans of contexts that an earlier document has, and the contexts whose suffixes have to be compared."""
+def settle_contexts(group: pd.DataFrame, buckets: int, large_anchor: int) -> pd.DataFrame:
+    """Spans of contexts that an earlier document has, and the contexts whose suffixes have to be compared.
+
+    In the latter, the field context tells whether the anchor has more than ``large_anchor`` of them.
+    """
     records = np.concatenate([unpacked(r, RECORD) for r in group["records"]])
     copies = first_documents(records["context"], records["doc"]) < records["doc"]
     covered, rest = records[copies][list(SPAN.names)].astype(SPAN), records[~copies]
@@ -141,6 +148,7 @@ def settle_contexts(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     group_of = np.cumsum(new) - 1
     several = np.zeros(int(new.sum()), bool)
     several[group_of[1:][(np.diff(rest["context"]) != 0) & ~new[1:]]] = True
+    rest["context"] = (np.bincount(group_of) > large_anchor)[group_of] if len(rest) else 0
     open_ = rest[several[group_of]] if len(rest) else rest
     rows = dealt(covered, document_bucket(covered["doc"], buckets), buckets, "covered")
     rows += dealt(open_, document_bucket(open_["doc"], buckets), buckets, "open")
@@ -183,39 +191,84 @@ def refined_buckets(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def common_strings(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """Spans of ``LENGTH`` bytes that an earlier document has, among contexts with the same anchors."""
-    records = np.concatenate([np.frombuffer(r, SPAN) for r in group["records"]])
-    data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
-    begins = np.cumsum(records["length"]) - records["length"]
-    counts = records["length"] - LENGTH + 1
-    row = np.repeat(np.arange(len(records)), counts)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    doc = records["doc"][row]
-    copies = first_documents(refined_buckets(data, begins[row] + within), doc) < doc
-    spans = np.empty(int(copies.sum()), SPAN)
-    spans["doc"], spans["start"], spans["length"] = doc[copies], (records["start"][row] + within)[copies], LENGTH
-    return pd.DataFrame(dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered"),
-                        columns=["kind", "bucket", "records"])
+    """Spans of ``LENGTH`` bytes that an earlier document has, among contexts that may have strings in common."""
+    settled = group["bytes"].isna()
+    rows = [("covered", int(b) - buckets, packed(np.frombuffer(r, SPAN))) for b, r in group.loc[settled, ["bucket", "records"]].values]
+    group = group[~settled]
+    if len(group):
+        records = np.concatenate([np.frombuffer(r, SPAN) for r in group["records"]])
+        data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
+        begins = np.cumsum(records["length"]) - records["length"]
+        counts = records["length"] - LENGTH + 1
+        row = np.repeat(np.arange(len(records)), counts)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        doc = records["doc"][row]
+        copies = first_documents(refined_buckets(data, begins[row] + within), doc) < doc
+        spans = np.empty(int(copies.sum()), SPAN)
+        spans["doc"], spans["start"], spans["length"] = doc[copies], (records["start"][row] + within)[copies], LENGTH
+        rows += dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered")
+    return pd.DataFrame(rows, columns=["kind", "bucket", "records"])
+
+
+class DealtStrings:
+    """Single strings of large anchors, dealt by their bytes.
+
+    Of equal ones only that of the smallest document goes on; the others are covered.
+    """
+
+    def __init__(self):
+        self.first: dict[bytes, tuple[int, int]] = {}
+        self.again: list[tuple[bytes, int, int]] = []
+        self.covered: list[tuple[int, int, int]] = []
+
+    def add(self, doc: int, start: int, string: bytes) -> None:
+        known = self.first.setdefault(string, (doc, start))
+        if known[0] < doc:
+            self.covered.append((doc, start, LENGTH))
+        elif known[0] > doc:
+            self.covered.append((*known, LENGTH))
+            self.first[string] = doc, start
+        elif known[1] != start:  # twice in one document: an earlier one may cover both
+            self.again.append((string, doc, start))
+
+    def rows(self, buckets: int) -> Iterator[tuple[int, bytes, bytes | None]]:
+        """(bucket, records, bytes); covered spans have no bytes and their document's bucket after all others."""
+        strings = [(s, *at) for s, at in self.first.items()] + self.again
+        bucket = np.array([zlib.crc32(s) for s, _, _ in strings], np.int64) % buckets
+        order = np.argsort(bucket, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(part):
+                own = [strings[i] for i in part.tolist()]
+                yield int(bucket[part[0]]), np.array([(d, at, LENGTH) for _, d, at in own], SPAN).tobytes(), b"".join(s for s, _, _ in own)
+        spans = np.array(self.covered, SPAN)
+        for _, b, records in dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered"):
+            yield buckets + b, unpacked(records, SPAN).tobytes(), None
 
 
 def open_contexts(texts: DataFrame, opened: DataFrame, buckets: int) -> DataFrame:
-    """The bytes of the contexts to compare, dealt by anchor."""
+    """The bytes of the contexts to compare, dealt by anchor, and those of large anchors string by string."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces: dict[int, tuple[list, list]] = {}
+            strings = DealtStrings()
             for doc, text, records in zip(batch["id"], batch["text"], batch["records"]):
                 text = text.encode()
-                for r in np.frombuffer(records, RECORD):
-                    own = pieces.setdefault(int(r["anchor"]) % buckets, ([], []))
-                    own[0].append((doc, r["start"], r["length"]))
-                    own[1].append(text[r["start"]:r["start"] + r["length"]])
-            yield pd.DataFrame([(b, np.array(s, SPAN).tobytes(), b"".join(t)) for b, (s, t) in pieces.items()],
-                               columns=["bucket", "records", "bytes"])
+                for anchor, large, _, start, length in np.frombuffer(records, RECORD).tolist():
+                    if large:
+                        for at in range(start, start + length - LENGTH + 1):
+                            strings.add(doc, at, text[at:at + LENGTH])
+                        continue
+                    own = pieces.setdefault(anchor % buckets, ([], []))
+                    own[0].append((doc, start, length))
+                    own[1].append(text[start:start + length])
+            rows = [(b, np.array(s, SPAN).tobytes(), b"".join(t)) for b, (s, t) in pieces.items()]
+            yield pd.DataFrame([*rows, *strings.rows(buckets)], columns=["bucket", "records", "bytes"])
 
     return texts.join(opened.hint("merge"), "id").mapInPandas(cut, "bucket int, records binary, bytes binary")
 
 
-def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                             large_anchor: int = 10_000, documents_per_bucket: int = 1000) -> DataFrame:
     """Documents without the strings of 50 bytes that documents with smaller ids have.
 
     Each byte that such a string covers is removed; strings may overlap, don't
@@ -224,15 +277,20 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     bytes, which may end within a character), one row per input row.  Null
     texts are empty.  Rows that repeat an id count as one document, so nothing
     is removed because of a copy under the same id, but spans found in one of
-    them apply to all.  Rows without id are returned whole.
+    them apply to all.  Rows without id are returned whole.  An empty table
+    gives no rows.
+
+    Anchors with more than ``large_anchor`` different contexts are compared in
+    several tasks.  A task handles the contexts of about ``documents_per_bucket``
+    documents of usual length at a time.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
     named = texts.where("id is not null")
-    buckets = max(16, named.count() // 4000)
+    buckets = max(16, named.count() // documents_per_bucket)
 
     found = staged(anchor_rows(named, buckets))
     settled = staged(found.where("kind = 'anchor'").groupBy("bucket")
-                     .applyInPandas(lambda g: settle_contexts(g, buckets), ROWS))
+                     .applyInPandas(lambda g: settle_contexts(g, buckets, large_anchor), ROWS))
     opened = (settled.where("kind = 'open'").groupBy("bucket")
               .applyInPandas(lambda g: per_document(g, RECORD), "id long, records binary"))
     compared = staged(open_contexts(named, opened, buckets).groupBy("bucket")

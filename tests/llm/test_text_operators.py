@@ -72,15 +72,18 @@ def test_near_copies_match_all_pairs(docs, no_docs, words, percent):
     assert near_copies.group_near_copies(no_docs).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, no_docs):
-    first, want = {}, {}
-    for i, t in odd_texts().items():
+@pytest.mark.parametrize("large_anchor", [10_000, 3])
+def test_repeated_passages_match_brute_force(spark, no_docs, large_anchor):
+    texts, first, want = odd_texts(), {}, {}
+    passage = prose(98, 25)  # which a third of all documents share, with other text around it
+    texts |= {i: f"{prose(i, 9)} {passage if i % 3 == 0 else ''}{prose(i + 500, 9)} {passage if i % 30 == 0 else ''}" for i in range(100, 250)}
+    for i, t in texts.items():
         data, gone = (t or "").encode(), set()
         for s in range(len(data) - 49):
             if first.setdefault(data[s:s + 50], i) < i:
                 gone.update(range(s, s + 50))
         want[i] = (len(data), len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
-    got = repeated_passages.remove_repeated_passages(docs).collect()
+    got = repeated_passages.remove_repeated_passages(table(spark, texts), large_anchor=large_anchor).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == want
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 

@@ -98,9 +98,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without exact copies; of each group the smallest doc_id stays."""
-    sha = free_name(docs, "text_sha256")
-    kept = mark_exact_copies(docs).where("kept").select(F.col("doc_id").alias("keep"), F.col("text_sha256").alias("of"))
+    """The documents without exact copies; of each group the smallest doc_id stays.
+
+    Null texts count as empty ones, repeated rows as copies, and one row of
+    each group stays.  Extra columns may have any names.
+    """
+    sha, keep, of = (free_name(docs, n) for n in ("text_sha256", "keep", "of"))
+    kept = mark_exact_copies(docs).where("kept").select(F.col("doc_id").alias(keep), F.col("text_sha256").alias(of))
     hashed = docs.withColumn(sha, F.sha2(one_space(whole_text("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("keep")) & (F.col(sha) == F.col("of"))
+    same = F.col("doc_id").eqNullSafe(F.col(keep)) & (F.col(sha) == F.col(of))
     return hashed.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", sha]).select(*docs.columns)

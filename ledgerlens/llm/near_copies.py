@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.columns import whole_text
+from ledgerlens.llm.columns import free_name, whole_text
 from ledgerlens.llm.stages import staged
 from ledgerlens.llm.text_arrays import BASE, mix, shingle_sets, text_chunks
 
@@ -252,7 +252,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    Documents without words all stay.  Extra columns may have any names.
+    """
+    keep = free_name(docs, "keep")
     first = group_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = first.withColumnRenamed("doc_id", "keep")
-    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("keep")), "left_semi")
+    kept = first.withColumnRenamed("doc_id", keep)
+    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col(keep)), "left_semi")

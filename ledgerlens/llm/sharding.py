@@ -71,7 +71,8 @@ def shard_by_bytes(documents: DataFrame, shards: int, rows_per_range: int = 500_
     text and id can't be split.  Added columns get underscores appended
     if ``documents`` has their names already.
     """
-    key, size, part = (free_name(documents, n) for n in ("sort_key", "size", "key_range"))
+    key, size, part, of, to_shard, start = (free_name(documents, n)
+                                            for n in ("sort_key", "size", "key_range", "range", "to_shard", "start"))
     text = whole_text(text_column)
     keyed = documents.withColumn(size, F.octet_length(text).cast("long") + 1).withColumn(key, text_key(text, F.col(id_column)))
     light = staged(keyed.select(F.col(key).alias("key"), F.col(size).alias("size")))
@@ -81,14 +82,15 @@ def shard_by_bytes(documents: DataFrame, shards: int, rows_per_range: int = 500_
     found = light.groupBy(range_of("key", splitters).alias("range")).agg(F.count(F.lit(1)).alias("rows"))
     shard = F.floor(F.col("range") / per_shard).cast("int")
     earlier = Window.partitionBy(shard).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = staged(found.select("range", shard.alias("to_shard"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
+    starts = staged(found.select(F.col("range").alias(of), shard.alias(to_shard),
+                                 F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(start)))
 
     shard_name, slot = free_name(documents, "shard"), free_name(documents, "slot")
     in_range = Window.partitionBy(part).orderBy(key, id_column)
     placed = keyed.withColumn(part, range_of(key, splitters)).withColumn(slot, F.row_number().over(in_range))
-    return (placed.join(starts, F.col(part) == F.col("range"))
-            .select(*documents.columns, size, F.col("to_shard").alias(shard_name),
-                    (F.col("start") + F.col(slot) - 1).alias(slot)))
+    return (placed.join(starts, F.col(part) == F.col(of))
+            .select(*documents.columns, size, F.col(to_shard).alias(shard_name),
+                    (F.col(start) + F.col(slot) - 1).alias(slot)))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

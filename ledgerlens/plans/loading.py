@@ -174,9 +174,13 @@ def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame
     one; repeat a failed load with its ``load_id`` to write over what it left.
 
     Pass ``base_ledger=None`` or ``base_book=None`` to skip that feed.  Refused
-    replies and bad rows of the loaded feeds go to quarantine.
+    replies and bad rows of the loaded feeds go to quarantine.  A load that is
+    finished and merged with others isn't repeated.
     """
-    batch_id = store.claim_batch(load_id or uuid.uuid4().hex)
+    load_id = load_id or uuid.uuid4().hex
+    batch_id = store.claim_batch(load_id)
+    if batch_id <= store.merged_upto("loads"):
+        return batch_id
     wanted = ([feeds.TRADE_FEED] if base_ledger is not None else []) + \
              ([feeds.ORDER_FEED] if base_book is not None else [])
     # Parse the XML once: stage every reply with its reason and rows, then read it back.
@@ -204,4 +208,22 @@ def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame
     if base_book is not None:
         merge_order_batch(base_book, store, batch_id)
         write_book(base_book, store, batch_id)
+    store.write("finished_loads", batch_id, store.spark.createDataFrame([(load_id,)], "load_id string"))
     return batch_id
+
+
+def load_new_replies(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame, base_book: DataFrame,
+                     store: TableStore, name: str) -> None:
+    """Load those of ``responses`` that no finished load has; without any, the store stays as it is.
+
+    ``name`` names the run.  If it stopped halfway, repeating it writes over
+    what it left.
+    """
+    finished = store.read("finished_loads", with_batch=True)
+    bounds = key_range(responses, "response_id")
+    loaded = (within(store.read("replies", with_batch=True).select("response_id", "batch"), "response_id", bounds)
+              .join(finished, "batch", "left_semi"))
+    fresh = responses.join(loaded, "response_id", "left_anti")
+    if not fresh.isEmpty():
+        earlier = finished.where(F.substring_index("load_id", "/", 1) == name).count()
+        load_feeds(fresh, traders, base_ledger, base_book, store, f"{name}/{earlier}")

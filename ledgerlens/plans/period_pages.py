@@ -110,30 +110,30 @@ def oversold_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=R
                     F.col("lots_before_end").cast("bigint").alias("lots_before_end")))
 
 
-def _grain_costing(spark, data_dir, grain):
-    ledger = tables.ledger(spark, data_dir)
+def _grain_costing(ledger, grain):
     return costing.cost_periods(ledger, calendar.spanning_periods(reports.ledger_days(ledger), grain),
                                 sold_only=True)
 
 
-def _grain_item_report(spark, data_dir, grain, key_name):
-    rows = reports.period_item_rows(_grain_costing(spark, data_dir, grain))
+def item_report_by(ledger: DataFrame, grain: str, key_name: str) -> DataFrame:
+    """The period report for every 'day', 'week' or 'month' of ``ledger``, each costed alone."""
+    rows = reports.period_item_rows(_grain_costing(ledger, grain))
     return rows.select(F.col("period_start").alias(key_name), *reports.REPORT_COLUMNS)
 
 
 def daily_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period report for every trading day at once, each day costed alone."""
-    return _grain_item_report(spark, data_dir, "day", "day")
+    return item_report_by(tables.ledger(spark, data_dir), "day", "day")
 
 
 def weekly_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period report for every Monday-based week at once."""
-    return _grain_item_report(spark, data_dir, "week", "week_start")
+    return item_report_by(tables.ledger(spark, data_dir), "week", "week_start")
 
 
 def monthly_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period report for every calendar month at once."""
-    return _grain_item_report(spark, data_dir, "month", "month_start")
+    return item_report_by(tables.ledger(spark, data_dir), "month", "month_start")
 
 
 def lot_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def monthly_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_by_week(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most profitable costed items of every week, with names."""
-    weeks = _grain_costing(spark, data_dir, "week")
+    weeks = _grain_costing(tables.ledger(spark, data_dir), "week")
     best = Window.partitionBy("period_start").orderBy(F.desc("profit"), "type_id")
     # Spark keeps the first rows of each week before the exchange.
     weekly = (reports.sale_rows(weeks).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)

@@ -8,12 +8,21 @@ same earlier state: loads are idempotent.  Current state is derived on read
 (first write per trade id, latest after-image per order), so the stored
 tables cannot disagree with each other.
 
+Many small batches make reads slow.  :meth:`TableStore.merge` copies all batches
+of finished loads into one folder per table, sorted by id, with the batch number
+of each row.  Reads take the newest merged folder that was written to its end and
+only the batches after it, so a merge that stops halfway changes nothing.  The
+merged batches' own folders aren't read any more.
+
 The store assumes one writer per root.  The given stored tables (ledger and
 order book) stay read-only inputs; the store holds what loads add.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +40,8 @@ _VIOLATION = [T.StructField("reason", T.StringType()), T.StructField("attribute"
 STORE_SCHEMAS = {
     # Which load wrote a batch number; streams name their micro-batches.
     "loads": T.StructType([T.StructField("load_id", T.StringType())]),
+    # Loads that wrote all their tables.
+    "finished_loads": T.StructType([T.StructField("load_id", T.StringType())]),
     # Trades appended to the ledger, with the arrival that gave their values.
     "ledger_additions": T.StructType(list(schemas.WALLET_TRANSACTIONS.fields) + _EXTRA_ARRIVAL),
     # Order after-images; ``rewrite`` marks a full re-statement of an order's log.
@@ -63,6 +74,11 @@ STORE_SCHEMAS = {
                                     T.StructField("raw_value", T.StringType())]),
 }
 
+# The column by which a merged table is sorted, so that reads of an id range skip most of it.
+SORTED_BY = {"loads": "load_id", "finished_loads": "load_id", "ledger_additions": "transaction_id", "trade_rows": "transaction_id",
+             "order_history": "order_id", "order_book": "order_id", "order_rows": "order_id", "replies": "response_id",
+             "rejects": "response_id", "row_violations": "response_id"}
+
 
 class TableStore:
     """Batch-folder tables under ``root`` (a path on the shared file system)."""
@@ -77,6 +93,8 @@ class TableStore:
     def write(self, table: str, batch_id: int, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Write ``df`` as batch ``batch_id`` of ``table``, replacing only that batch."""
         schema = schema or STORE_SCHEMAS[table]
+        if batch_id <= self.merged_upto(table):
+            raise ValueError(f"batch {batch_id} of {table} is merged and can't be written again")
         cols = [f.name for f in schema.fields]
         (df.select(*cols).write.mode("overwrite")
          .parquet(f"{self.path(table)}/batch={int(batch_id)}"))
@@ -90,26 +108,58 @@ class TableStore:
         own = self.read("loads", with_batch=True).where(F.col("load_id") == load_id).select("batch").first()
         if own:
             return own["batch"]
-        names = list_subfolders(self.spark, self.path("loads"))
-        number = 1 + max((int(n[6:]) for n in names if n.startswith("batch=")), default=-1)
+        number = 1 + max([self.merged_upto("loads"), *self._batches("loads")])
         self.write("loads", number, self.spark.createDataFrame([(load_id,)], "load_id string"))
         return number
 
+    def _batches(self, table: str) -> list[int]:
+        """Numbers of the batch folders of ``table``."""
+        return [int(n[6:]) for n in list_subfolders(self.spark, self.path(table)) if n.startswith("batch=")]
+
+    def _merged(self, table: str) -> tuple[int, str | None]:
+        """The last batch in the newest complete merged folder of ``table``, and that folder."""
+        folder = f"{self.root}/merged/{table}"
+        found = sorted(((int(n.split("-")[1]), n) for n in list_subfolders(self.spark, folder)), reverse=True)
+        for last, name in found:
+            if path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+                return last, f"{folder}/{name}"
+        return -1, None
+
+    def merged_upto(self, table: str) -> int:
+        """The last merged batch of ``table``, or -1."""
+        return self._merged(table)[0]
+
+    def is_finished(self, load_id: str) -> bool:
+        return not self.read("finished_loads").where(F.col("load_id") == load_id).isEmpty()
+
+    def merge(self) -> int:
+        """Merge every table's batches up to the first unfinished load; returns the last merged batch."""
+        open_loads = self.read("loads", with_batch=True).join(self.read("finished_loads"), "load_id", "left_anti")
+        first_open = open_loads.agg(F.min("batch")).first()[0]
+        last = max([self.merged_upto("loads"), *self._batches("loads")]) if first_open is None else first_open - 1
+        for table, key in SORTED_BY.items():
+            if self.merged_upto(table) < last and self.has_batches_before(table, last + 1):
+                rows = self.read(table, before=last + 1, with_batch=True)
+                (rows.repartitionByRange(key).sortWithinPartitions(key)
+                 .write.parquet(f"{self.root}/merged/{table}/upto-{last}-{uuid.uuid4().hex}"))
+        return last
+
     def has_batches_before(self, table: str, batch_id: int) -> bool:
-        """True when ``table`` holds a batch folder numbered below ``batch_id``."""
-        names = list_subfolders(self.spark, self.path(table))
-        return any(n.startswith("batch=") and int(n[6:]) < batch_id for n in names)
+        """True when ``table`` holds a batch numbered below ``batch_id``."""
+        return 0 <= self.merged_upto(table) or any(n < batch_id for n in self._batches(table))
 
     def read(self, table: str, before: int | None = None, schema: T.StructType | None = None,
              with_batch: bool = False) -> DataFrame:
         """All batches of ``table`` (those below ``before`` when given)."""
         schema = schema or STORE_SCHEMAS[table]
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        if not path_exists(self.spark, self.path(table)):
-            df = self.spark.createDataFrame([], full)
-        else:
-            df = (self.spark.read.schema(full).option("basePath", self.path(table))
-                  .parquet(self.path(table)))
+        last, merged = self._merged(table)
+        folders = [f"{self.path(table)}/batch={n}" for n in self._batches(table)
+                   if n > last and (before is None or n < before)]
+        parts = [self.spark.read.schema(full).parquet(merged)] if merged else []
+        if folders:
+            parts.append(self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*folders))
+        df = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], full)
         if before is not None:
             df = df.where(F.col("batch") < before)
         return df if with_batch else df.drop("batch")

@@ -49,19 +49,37 @@ _DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
-# What may stand before a root element, the whole of a document with one root, and a second root of the same name.
+# A document whose root ends with the only end tag of its name, or is an empty tag; comments may follow.
 _PROLOG = r"(?s)\A\s*(?:<\?.*?\?>\s*|<!.*?>\s*)*<([^\s/>!?]+)"
-_ONE_ROOT = _PROLOG + r"(?:\s[^>]*)?(?:/>|>.*</\1\s*>)\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*\z"
-_SECOND_ROOT = _PROLOG + r".*</\1\s*>.*<\1[\s/>]"
+_PLAIN_ROOT = _PROLOG + r"(?:\s[^>]*)?(?:/>|(?<!/)>.*</\1\s*>)\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*\z"
+_TWO_ENDS = _PROLOG + r".*</\1\s*>.*</\1\s*>"
+# Declarations can only stand before the root.
+_DECLARATIONS = r"(?s)\A(?:<\?xml\s.*?\?>)?(?:\s|<!--.*?-->)*(?:<!DOCTYPE[^>\[]*>)?"
+# XML tells names apart by case, the parser doesn't.  These patterns find the names that differ from those that count in case alone:
+# of elements, and of attributes, which stand after "<row" or the quote that ends the attribute before.
+_ATTRIBUTES = "|".join(dict.fromkeys(TRADE_ATTRIBUTES + ORDER_ATTRIBUTES))
+_OTHER_CASE = [r"(</?)(?!(?:result|rowset|row)[\s/>])(?i:(result|rowset|row))(?=[\s/>])",
+               rf"((?:<row|[\"'])\s+)(?!(?:{_ATTRIBUTES})[\s=])(?i:({_ATTRIBUTES}))(?=\s*=)"]
+
+
+def _exact_names(body: Column) -> Column:
+    """The body with all names changed that only look like those that count."""
+    for pattern in _OTHER_CASE:
+        body = F.regexp_replace(body, pattern, "$1other-$2")
+    return body
 
 
 def _one_root(body: Column) -> Column:
     """False if anything but comments, instructions and white space follows the root element.
 
-    ``from_xml`` stops reading at the root's end.  A root that holds several
-    elements of its own name counts as malformed, too.
+    ``from_xml`` stops reading at the root's end.  Where a pattern can't tell,
+    the body is parsed once more within an element of its own.
     """
-    return body.rlike(_ONE_ROOT) & ~body.rlike(_SECOND_ROOT)
+    inside = F.concat(F.lit("<landed_reply>"), F.regexp_replace(body, _DECLARATIONS, ""), F.lit("</landed_reply>"))
+    well_formed = F.from_xml(inside, "none string, _corrupt_record string", _XML_OPTIONS)["_corrupt_record"].isNull()
+    alone = F.xpath_boolean(inside, F.lit("count(/*/*) = 1 and not(/*/text()[normalize-space()])"))
+    return (F.when(body.rlike(_PLAIN_ROOT) & ~body.rlike(_TWO_ENDS), F.lit(True))
+            .when(body.contains("landed_reply>"), F.lit(False)).when(well_formed, alone).otherwise(F.lit(False)))
 
 
 def classify_responses(responses: DataFrame, traders: DataFrame, parse_tasks: int | None = None) -> DataFrame:
@@ -79,17 +97,15 @@ def classify_responses(responses: DataFrame, traders: DataFrame, parse_tasks: in
     registered = traders.select("character_id").where(F.col("character_id").isNotNull()).distinct() \
         .withColumn("_registered", F.lit(True))
     r = responses.join(registered, "character_id", "left")
-    parsed = F.when(F.col("body").isNotNull(), F.from_xml(F.col("body"), _BODY, _XML_OPTIONS))
+    parsed = F.when(F.col("body").isNotNull(), F.from_xml(_exact_names(F.col("body")), _BODY, _XML_OPTIONS))
     r = r.withColumn("_doc", parsed)
     doc = F.col("_doc")
     reason = (F.when(F.col("_registered").isNull(), F.lit("unregistered_account"))
               .when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), F.lit("http_error"))
               .when(F.col("body").isNull(), F.lit("no_body"))
               .when(doc.isNull() | doc["_corrupt_record"].isNotNull() | ~_one_root(F.col("body")), F.lit("bad_xml"))
-              # The parser ignores the case of names, XML doesn't.
-              .when(doc["result"].isNull() | ~F.col("body").rlike(r"<result[\s/>]"), F.lit("no_result"))
-              .when(F.coalesce(F.size(doc["result"]["rowset"]) < 1, F.lit(True)) | ~F.col("body").rlike(r"<rowset[\s/>]"),
-                    F.lit("no_rowset")))
+              .when(doc["result"].isNull(), F.lit("no_result"))
+              .when(F.coalesce(F.size(doc["result"]["rowset"]) < 1, F.lit(True)), F.lit("no_rowset")))
     rows = F.get(doc["result"]["rowset"], 0)["row"]
     return r.select("response_id", "character_id", "feed", "observed_at", "http_status",
                     reason.alias("reason"), F.when(reason.isNull(), rows).alias("rows"))

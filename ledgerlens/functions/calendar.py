@@ -79,6 +79,12 @@ def spanning_periods(days: DataFrame, grain: str, day_col: str = "day") -> DataF
     return starts.select("period_start", next_start(F.col("period_start"), grain).alias("period_end"))
 
 
+def traded_periods(trades: DataFrame, day: str, grain: str) -> DataFrame:
+    """The ``grain`` periods that hold at least one date of column ``day``."""
+    starts = trades.select(period_key(F.col(day), grain).alias("period_start")).where("period_start is not null").distinct()
+    return starts.select("period_start", next_start(F.col("period_start"), grain).alias("period_end"))
+
+
 def trailing_series(spark: SparkSession, as_of, days: int = 7, weeks: int = 5) -> DataFrame:
     """Home-page periods: the last ``days`` days ending with ``as_of`` and the last
     ``weeks`` Monday weeks ending with the week holding ``as_of``.

@@ -15,6 +15,7 @@ from ledgerlens.functions import calendar, money
 from ledgerlens.operators import costing, listings, reports, stock
 from ledgerlens.operators.filters import transactions_in_range
 from ledgerlens.operators.ordering import rank_in_group
+from ledgerlens.session import materialize
 from ledgerlens.sources import catalog, tables
 
 REPORT_START = "2032-04-01"
@@ -111,7 +112,8 @@ def oversold_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=R
 
 
 def _grain_costing(ledger, grain):
-    return costing.cost_periods(ledger, calendar.spanning_periods(reports.ledger_days(ledger), grain),
+    # Other periods have no sales to cost, however far apart the trades lie.
+    return costing.cost_periods(ledger, materialize(calendar.traded_periods(reports.ledger_days(ledger), "day", grain)),
                                 sold_only=True)
 
 
@@ -173,7 +175,9 @@ def dashboard_from_ledger(spark: SparkSession, ledger: DataFrame, as_of) -> Data
     ``as_of``, each costed on its own, plus a total row per grain."""
     series = calendar.trailing_series(spark, as_of)
     periods = series.select("period_start", "period_end").distinct()
-    totals = reports.period_totals(ledger, periods)
+    first, last = series.agg(F.min("period_start"), F.max("period_end")).first()
+    costed = costing.cost_periods(ledger, periods, until=last, since=first, sold_only=True)
+    totals = reports.period_totals(ledger, periods, costed)
     per = series.join(totals, ["period_start", "period_end"], "left")
     return reports.series_with_totals(per)
 

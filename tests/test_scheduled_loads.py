@@ -55,7 +55,7 @@ def test_each_week_reports_what_it_added(weeks):
     assert got == want
 
 
-def test_loading_and_merging_again_change_nothing(spark, weeks, monkeypatch):
+def test_loading_and_merging_again_change_nothing(spark, weeks):
     folder, store, log, _ = weeks
     before = state(spark, folder, store)
     assert before[2] == rows_of_spark(feed_jobs.order_change_history(spark, folder))
@@ -101,8 +101,7 @@ def test_compact_store_reports_the_loaded_state(spark, weeks):
     responses = fo.classify(fo.load(folder, "feed_responses"), fo.load(folder, "traders"))
     book, history = fo.load_orders(fo.typed_rows(responses, "MarketOrders")[0], fo.load(folder, "market_orders"))
     assert {k: v[0] for k, v in got.items()} == {"ledger": want[-1][6], "book": len(book), "changes": len(history)}
-    columns = [f for f in fo.BOOK]
-    assert got["book"][1] == value([dict(zip(columns, r)) for r in book], "vol_remaining")
+    assert got["book"][1] == value([dict(zip(fo.BOOK, r)) for r in book], "vol_remaining")
 
 
 def test_published_pages_show_one_state(spark, loaded, run_dir, monkeypatch):

@@ -1,14 +1,16 @@
 """Exact duplicates through an extendible-hash index kept on shared files.
 
-Index records are one row per distinct text.  A directory maps the leading bits
-of a record's key to a bucket; it doubles while a bucket holds more records
-than its capacity.  Owner tasks write the buckets as key ranges, and documents
-then look their text up in the index.
+A directory maps the leading bits of a text's key to a bucket.  It doubles while
+a bucket holds more keys than its capacity.  Texts are put into their buckets
+through the directory, where texts of one key are chained and their bytes
+compared.  Owner tasks write the buckets as key ranges.  Each document then
+finds its text by directory slot, bucket and chain.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,58 +22,67 @@ from ledgerlens.llm.stages import staged
 MAX_DEPTH = 20
 
 
-def slot(key: str, depth: int):
+def leading_bits(key: str, depth: int):
     """The leading ``depth`` bits of a 64-bit key."""
     return F.shiftrightunsigned(F.col(key), 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def bucket_directory(records: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """Buckets as (slot, bucket), with one row per slot of the directory, and the directory's depth.
+class Directory(NamedTuple):
+    """Which bucket holds the keys with each value (slot) of their leading ``depth`` bits.
 
-    Records of one key can't be told apart by more bits, so capacity counts
-    distinct keys.  Each round splits only the overfull buckets by one more bit.
+    At most 2**20 rows; buckets without keys have none.
     """
-    spark = records.sparkSession
-    keys = records.select("key").distinct()
+
+    slots: DataFrame
+    depth: int
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        """``records`` with the bucket of their key."""
+        keyed = records.withColumn("slot", leading_bits("key", self.depth))
+        return keyed.join(F.broadcast(self.slots), "slot").drop("slot")
+
+
+def bucket_directory(records: DataFrame, capacity: int) -> Directory:
+    """The directory for the keys of ``records``.
+
+    More bits can't tell records of one key apart, so capacity counts distinct
+    keys.  Each round doubles the directory and splits only the overfull
+    buckets.  Rounds read key counts by leading bits, at most 2**20 rows, not
+    the keys again.
+    """
+    counts = staged(records.select("key").distinct().groupBy(leading_bits("key", MAX_DEPTH).alias("fine"))
+                    .agg(F.count(F.lit(1)).alias("keys")))
     depth, closed = 0, []
-    sizes = keys.groupBy(slot("key", 0).alias("bits")).count()
+    sizes = staged(counts.groupBy(F.lit(0).cast("long").alias("bits")).agg(F.sum("keys").alias("keys")))
     while True:
-        sizes = staged(sizes)
-        closed.append(sizes.where((F.col("count") <= capacity) | F.lit(depth == MAX_DEPTH))
-                      .select(F.lit(depth).alias("depth"), "bits"))
-        overfull = sizes.where(F.col("count") > capacity).select("bits")
-        if depth == MAX_DEPTH or overfull.isEmpty():
+        full = F.col("keys") > capacity
+        last = depth == MAX_DEPTH or sizes.where(full).isEmpty()
+        closed.append((sizes if last else sizes.where(~full)).select(F.lit(depth).alias("depth"), "bits"))
+        if last:
             break
-        parent = slot("key", depth)
-        split = keys.withColumn("bits", parent).join(overfull, "bits", "left_semi")
+        parent = F.shiftrightunsigned("fine", MAX_DEPTH - depth).alias("bits")
+        split = counts.select("*", parent).join(sizes.where(full).select("bits"), "bits", "left_semi")
         depth += 1
-        sizes = split.groupBy(slot("key", depth).alias("bits")).count()
-    buckets = reduce(DataFrame.union, closed)
+        sizes = staged(split.groupBy(F.shiftrightunsigned("fine", MAX_DEPTH - depth).alias("bits"))
+                       .agg(F.sum("keys").alias("keys")))
     width = F.expr(f"shiftleft(1L, {depth} - depth)")
-    slots = buckets.select((F.col("bits") * width).alias("bucket"), width.alias("width"))
-    return slots.select(F.explode(F.expr("sequence(bucket, bucket + width - 1)")).alias("slot"), "bucket"), depth
+    buckets = reduce(DataFrame.union, closed).select((F.col("bits") * width).alias("bucket"), width.alias("width"))
+    slots = buckets.select(F.explode(F.expr("sequence(bucket, bucket + width - 1)")).alias("slot"), "bucket")
+    return Directory(staged(slots), depth)
 
 
-def text_index(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               capacity: int = 100_000) -> DataFrame:
-    """One row per distinct text: bucket, key, text_sha256, keep_id, group_size.
+def fill_buckets(texts: DataFrame, directory: Directory) -> DataFrame:
+    """The index: one row per distinct text with bucket, key, text_sha256, keep_id and group_size.
 
-    Grouping by key and text chains the texts that share a key and compares
-    their bytes.  Spark combines the copies of one scan task before the
-    exchange, so a text that a third of all rows hold leaves each task once.
+    ``texts`` has id, key and text.  Grouping within a bucket and key chains the
+    texts that share the key and compares their bytes.  Spark combines the
+    copies of one scan task before the exchange, so a text that a third of all
+    rows hold leaves each task once.
     """
-    text = one_space(whole_text(text_column))
-    texts = documents.select(F.col(id_column).alias("id"), text.alias("text"))
-    chains = (texts.groupBy(F.xxhash64("text").alias("key"), "text")
+    chains = (directory.locate(texts).groupBy("bucket", "key", "text")
               .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    chains = staged(chains)
-    directory, depth = bucket_directory(chains, capacity)
-    if depth:
-        owned = chains.withColumn("slot", slot("key", depth)).join(directory, "slot").drop("slot")
-    else:
-        owned = chains.withColumn("bucket", F.lit(0).cast("long"))
-    return staged(owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
+              .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    return staged(staged(chains).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
 
 
 def mark_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -84,10 +95,12 @@ def mark_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     per input row.  Rows that repeat an id are all returned; of those with the
     smallest id each is marked as kept.  An empty table gives an empty result.
     """
-    index = text_index(documents, id_column, text_column, capacity)
     text = one_space(whole_text(text_column))
-    entries = documents.select(F.col(id_column).alias("id"), F.sha2(text, 256).alias("text_sha256"))
-    found = entries.join(index, "text_sha256")
+    texts = documents.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("text"))
+    entries = staged(texts.select("id", "key", F.sha2("text", 256).alias("text_sha256")))
+    directory = bucket_directory(entries, capacity)
+    index = fill_buckets(texts, directory)
+    found = directory.locate(entries).join(index, ["bucket", "key", "text_sha256"])
     return found.select(F.col("id").alias(id_column), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

@@ -56,6 +56,26 @@ def test_exact_copies(docs, no_docs):
     assert exact_copies.drop_exact_copies(None, repeated, "").count() == len(same)
 
 
+def test_directory_splits_only_overfull_buckets(spark):
+    # Half of the keys share their first five bits, so one side of the directory is deeper.
+    keys = [i << 55 for i in range(16)] + [-(i << 58) for i in range(1, 17)]
+    records = spark.createDataFrame([(k,) for k in keys * 2], "key long")
+    directory = exact_copies.bucket_directory(records, capacity=4)
+    slots = {r.slot: r.bucket for r in directory.slots.collect()}
+    assert set(slots) <= set(range(2 ** directory.depth)) and len(set(slots.values())) < len(slots)
+    held = {}
+    for r in directory.locate(records).collect():
+        assert slots[(r.key % 2 ** 64) >> (64 - directory.depth)] == r.bucket
+        held.setdefault(r.bucket, set()).add(r.key)
+    assert sum(map(len, held.values())) == 32 and max(map(len, held.values())) <= 4
+
+
+def test_texts_of_one_key_are_told_apart(spark):
+    texts = spark.createDataFrame([(1, 7, "a"), (2, 7, "b"), (3, 7, "a"), (4, 8, "b")], "id long, key long, text string")
+    index = exact_copies.fill_buckets(texts, exact_copies.bucket_directory(texts, capacity=1))
+    assert sorted((r.key, r.keep_id, r.group_size) for r in index.collect()) == [(7, 1, 2), (7, 2, 1), (8, 4, 1)]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_near_copies_match_all_pairs(docs, no_docs, words, percent):
     sets = {}

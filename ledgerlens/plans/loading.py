@@ -7,7 +7,8 @@ A load batch takes a set of landed replies and:
    ``order_rows``); rows that cannot be stored go to ``row_violations``;
 3. appends trades not stored yet, with the values of their first arrival
    (``ledger_additions``);
-4. appends the order change log (``order_history``).
+4. appends the order change log (``order_history``) and the state of each order
+   that it saw (``order_book``).
 
 The ledger after a load is the given stored ledger plus the additions; the
 book is the given stored book overlaid with each order's latest after-image.
@@ -20,14 +21,16 @@ Arrival order is (observed_at, response_id, pos), also across batches: a reply
 that lands late (larger response_id, earlier poll time) still counts as the
 earlier arrival.  For trades a later batch may therefore append a row for an
 already-added id whose arrival is earlier; the read takes the earliest.  For
-orders, an order touched by a late snapshot has its whole log re-walked from
-the staged snapshots and written again with ``rewrite = true``; the read keeps,
-per order, the rows from its latest rewrite on.
+orders, the state says when each was last seen.  A batch reads older snapshots only
+for orders that it saw no later than that.  If one of them has a late snapshot, its whole
+log is re-walked and written again with ``rewrite = true``; the read keeps, per
+order, the rows from its latest rewrite on.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,24 +109,22 @@ def book_after(base_book: DataFrame, store: TableStore, before: int | None = Non
     return merge.book_from_history(base_book, history_view(store, before))
 
 
-def write_book(base_book: DataFrame, store: TableStore, batch_id: int) -> None:
-    """Write the batch's part of the current order book: the orders that it changed, as they now are."""
-    changed = (store.read("order_history", with_batch=True).where(F.col("batch") == batch_id)
-               .select("order_id").distinct())
-    bounds = key_range(changed, "order_id")
-    current = merge.book_from_history(within(base_book, "order_id", bounds),
-                                      within(history_view(store, before=batch_id + 1), "order_id", bounds))
-    store.write("order_book", batch_id, current.join(changed, "order_id", "left_semi"))
+def order_states(store: TableStore, before: int | None = None) -> DataFrame:
+    """Each order that the loads saw, as it last was, with that arrival and the batch that wrote it."""
+    rows = store.read("order_book", before=before, with_batch=True)
+    columns = [c for c in rows.columns if c != "order_id"]
+    last = rows.groupBy("order_id").agg(F.max_by(F.struct(*columns), "batch").alias("_last"))
+    return last.select("order_id", *[F.col("_last")[c].alias(c) for c in columns])
 
 
-def stored_book(base_book: DataFrame, store: TableStore) -> DataFrame:
-    """The order book as the loads left it: each order's row of the last batch that changed it."""
-    rows = store.read("order_book", with_batch=True)
-    columns = [c for c in BOOK_COLUMNS if c != "order_id"]
-    last = rows.groupBy("order_id").agg(F.max_by(F.struct(*columns), "batch").alias("_last"))
-    changed = last.select("order_id", *[F.col("_last")[c].alias(c) for c in columns])
-    untouched = base_book.join(changed.select("order_id"), "order_id", "left_anti")
-    return untouched.select(*BOOK_COLUMNS).unionByName(changed.select(*BOOK_COLUMNS))
+def stored_book(base_book: DataFrame, store: TableStore, before: int | None = None) -> DataFrame:
+    """The order book as the loads (below batch ``before`` when given) left it."""
+    return _overlay(base_book, order_states(store, before))
+
+
+def _overlay(base_book: DataFrame, states: DataFrame) -> DataFrame:
+    untouched = base_book.join(states.select("order_id"), "order_id", "left_anti")
+    return untouched.select(*BOOK_COLUMNS).unionByName(states.select(*BOOK_COLUMNS))
 
 
 def snapshots_view(store: TableStore, before: int | None = None, with_batch: bool = False) -> DataFrame:
@@ -133,35 +134,42 @@ def snapshots_view(store: TableStore, before: int | None = None, with_batch: boo
     return rows.where(F.col("reason").isNull()).select(*cols)
 
 
+def earlier_snapshots(store: TableStore, batch_id: int, orders: DataFrame) -> DataFrame:
+    """Snapshots of ``orders`` (order_id) from the batches before ``batch_id``."""
+    old = within(snapshots_view(store, before=batch_id), "order_id", key_range(orders, "order_id"))
+    return old.join(orders, "order_id", "left_semi")
+
+
 def merge_order_batch(base_book: DataFrame, store: TableStore, batch_id: int) -> None:
-    """Append the change log of this batch's staged snapshots."""
-    snaps = snapshots_view(store, before=batch_id + 1, with_batch=True)
-    this = snaps.where(F.col("batch") == batch_id).drop("batch")
-    if not store.has_batches_before("order_rows", batch_id):
-        # The first batch: nothing is stored yet, so no snapshot can be late.
-        h = merge.change_history(this, base_book).withColumn("rewrite", F.lit(False))
-        store.write("order_history", batch_id, h)
-        return
+    """Append the change log of this batch's staged snapshots, and the state of their orders after it."""
+    this = snapshots_view(store, before=batch_id + 1, with_batch=True).where(F.col("batch") == batch_id).drop("batch")
     bounds = key_range(this, "order_id")
-    earlier = within(snaps.where(F.col("batch") < batch_id).drop("batch"), "order_id", bounds)
-    # A reply row already stored by an earlier batch (a rerun of the same
-    # replies) is not a new snapshot: (response_id, pos) identifies it.
-    this = this.join(earlier.select("response_id", "pos"), ["response_id", "pos"], "left_anti")
-    # An order is late when one of this batch's snapshots arrives before a kept one.
-    seen = earlier.groupBy("order_id").agg(F.max(_arrival()).alias("_seen"))
-    first_new = this.groupBy("order_id").agg(F.min(_arrival()).alias("_first"))
-    late = (first_new.join(seen, "order_id")
-            .where(F.col("_first") < F.col("_seen")).select("order_id"))
-    on_time = this.join(late, "order_id", "left_anti")
-    current = merge.book_from_history(within(base_book, "order_id", bounds),
-                                      within(history_view(store, before=batch_id), "order_id", bounds))
-    touched = current.join(on_time.select("order_id").distinct(), "order_id", "left_semi")
-    h_on_time = merge.change_history(on_time, touched).withColumn("rewrite", F.lit(False))
-    all_late = (within(snaps.drop("batch"), "order_id", bounds).join(late, "order_id", "left_semi")
-                .dropDuplicates(["response_id", "pos"]))
-    h_late = (merge.change_history(all_late, base_book.join(late, "order_id", "left_semi"))
-              .withColumn("rewrite", F.lit(True)))
-    store.write("order_history", batch_id, h_on_time.unionByName(h_late))
+    base = within(base_book, "order_id", bounds)
+    states = materialize(within(order_states(store, before=batch_id), "order_id", bounds))
+    seen = states.select("order_id", _arrival().alias("_seen"))
+
+    def seen_first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(F.min(_arrival()).alias("_first")).join(seen, "order_id")
+
+    # Orders with a snapshot that is late or that an earlier batch has, too.
+    unsure = materialize(seen_first(this).where(F.col("_first") <= F.col("_seen")).select("order_id"))
+    if unsure.isEmpty():
+        parts = [(this, _overlay(base, states), False)]
+    else:
+        old = earlier_snapshots(store, batch_id, unsure)
+        # (response_id, pos) identifies a snapshot; a rerun of the same replies brings no new ones.
+        new = this.join(old.select("response_id", "pos"), ["response_id", "pos"], "left_anti")
+        late = materialize(seen_first(new).where(F.col("_first") < F.col("_seen")).select("order_id"))
+        all_late = (old.unionByName(new).join(late, "order_id", "left_semi").dropDuplicates(["response_id", "pos"]))
+        parts = [(new.join(late, "order_id", "left_anti"), _overlay(base, states), False), (all_late, base, True)]
+    changes, after = [], []
+    for snapshots, book, rewrite in parts:
+        stored = book.join(snapshots.select("order_id"), "order_id", "left_semi")
+        changes.append(merge.change_history(snapshots, stored).withColumn("rewrite", F.lit(rewrite)))
+        last = snapshots.groupBy("order_id").agg(F.max(_arrival()).alias("_last"))
+        after.append(merge.upsert_orders(snapshots, stored).join(last, "order_id").select(*BOOK_COLUMNS, "_last.*"))
+    store.write("order_history", batch_id, reduce(DataFrame.unionByName, changes))
+    store.write("order_book", batch_id, reduce(DataFrame.unionByName, after))
 
 
 # ------------------------------------------------------------------ jobs ---
@@ -207,7 +215,6 @@ def load_feeds(responses: DataFrame, traders: DataFrame, base_ledger: DataFrame
         merge_trade_batch(good, base_ledger, store, batch_id)
     if base_book is not None:
         merge_order_batch(base_book, store, batch_id)
-        write_book(base_book, store, batch_id)
     store.write("finished_loads", batch_id, store.spark.createDataFrame([(load_id,)], "load_id string"))
     return batch_id
 

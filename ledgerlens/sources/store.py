@@ -47,8 +47,8 @@ STORE_SCHEMAS = {
     # Order after-images; ``rewrite`` marks a full re-statement of an order's log.
     "order_history": T.StructType(list(schemas.ORDER_HISTORY.fields)
                                   + [T.StructField("rewrite", T.BooleanType())]),
-    # Orders that a batch changed, as they are after it.
-    "order_book": schemas.MARKET_ORDERS,
+    # Orders that a batch saw, as they are after it, with the arrival of their last snapshot.
+    "order_book": T.StructType(list(schemas.MARKET_ORDERS.fields) + _EXTRA_ARRIVAL),
     # Typed feed rows of accepted replies, good and bad; ``reason`` is null for
     # a good row.  Order rows are kept so late replies can be re-walked.
     "trade_rows": T.StructType(list(schemas.PARSED_TRADE.fields) + _VIOLATION),

@@ -149,3 +149,34 @@ def test_registered_stream_goes_on_where_it_stopped(spark, data_dir, run_dir):
     loads = TableStore(spark, root).read("loads").count()
     assert rows_of_spark(jobs.stream_trade_feed(spark, data_dir, root)) == once
     assert TableStore(spark, root).read("loads").count() == loads
+
+
+def test_batches_in_order_read_no_earlier_snapshots(spark, data_dir, run_dir, monkeypatch):
+    store = TableStore(spark, os.path.join(run_dir, "store"))
+    replies, traders, book = tables.responses(spark, data_dir), tables.traders(spark, data_dir), tables.order_book(spark, data_dir)
+    middle = replies.selectExpr("percentile_approx(cast(observed_at as timestamp), 0.5) as t").first()["t"]
+    early = f"observed_at < timestamp_ntz'{middle}'"
+    with monkeypatch.context() as patched:
+        patched.setattr(loading, "earlier_snapshots", lambda *_: 1 / 0)
+        for part in (replies.where(early), replies.where(f"not {early}")):
+            number = loading.load_feeds(part, traders, None, book, store)
+            totals.write_open_order_totals(book, store, number)
+    # Late replies, here the same ones again, do read them.
+    totals.write_open_order_totals(book, store, loading.load_feeds(replies, traders, None, book, store))
+    good, _ = fo.typed_rows(fo.classify(fo.load(data_dir, "feed_responses"), fo.load(data_dir, "traders")), "MarketOrders")
+    want, history = fo.load_orders(good, fo.load(data_dir, "market_orders"))
+    _check(loading.stored_book(book, store), want)
+    _check(loading.history_view(store), history)
+    assert (rows_of_spark(totals.latest_version(store, "open_order_totals", totals.OPEN_ORDER_TOTALS))
+            == rows_of_spark(positions.open_order_totals(loading.stored_book(book, store))))
+
+
+def test_open_order_totals_by_difference_with_late_replies(spark, data_dir, run_dir):
+    store = TableStore(spark, os.path.join(run_dir, "store"))
+    replies, traders, book = tables.responses(spark, data_dir), tables.traders(spark, data_dir), tables.order_book(spark, data_dir)
+    for part in range(3):
+        number = loading.load_feeds(replies.where(f"response_id % 3 = {part}"), traders, None, book, store)
+        if part != 1:  # totals that skip a load catch up with the next
+            totals.write_open_order_totals(book, store, number)
+    assert (rows_of_spark(totals.latest_version(store, "open_order_totals", totals.OPEN_ORDER_TOTALS))
+            == rows_of_spark(positions.open_order_totals(loading.book_after(book, store))))

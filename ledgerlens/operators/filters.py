@@ -27,6 +27,11 @@ def transactions_in_range(ledger: DataFrame, start, end=None) -> DataFrame:
     return ledger.where((F.col("transaction_date") >= _ts(start)) & (F.col("transaction_date") < end_ts))
 
 
+def before(ledger: DataFrame, end) -> DataFrame:
+    """Trades dated before ``end``."""
+    return ledger.where(F.col("transaction_date") < _ts(end))
+
+
 def open_orders(book: DataFrame, side: str | None = None) -> DataFrame:
     """Active orders (state 0), of one side when given."""
     active = book.where(F.col("order_state") == 0)

@@ -42,13 +42,8 @@ def _reach(rows: DataFrame, probes: DataFrame, by: list[str], step: str, carry:
             .withColumn("spent", money.money(F.col("spent") + F.col("value"))).drop("units", "value"))
 
 
-def monthly_stock(ledger: DataFrame) -> DataFrame:
-    """Per month and item with trades: flows, units and cost taken from stock, profit, and what is left.
-
-    All accounts are pooled.  In one second, purchases come before sales, and
-    lots are taken in the order of their ids.  Trades without positive
-    quantity don't count.
-    """
+def _stock_days(ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Trades that count, their sums by second, and by day with running units in, out and taken from stock."""
     trades = ledger.where(counted_condition() & (F.col("quantity") > 0))
     seconds = materialize(trades.groupBy("type_id", F.to_date("transaction_date").alias("day"), "transaction_date")
                           .agg(*trade_sums(["type_id"])))
@@ -61,6 +56,23 @@ def monthly_stock(ledger: DataFrame) -> DataFrame:
         days.withColumn("units_in", F.sum("bought_qty").over(upto)).withColumn("value_in", F.sum("bought_value").over(upto))
         .withColumn("units_out", F.sum("sold_qty").over(upto)).withColumn("ahead", ahead)
         .withColumn("taken", F.col("units_out") - F.greatest(F.lit(0), F.max("ahead").over(upto))))
+    return trades, seconds, days
+
+
+def units_in_stock(ledger: DataFrame) -> DataFrame:
+    """Per item with trades, the units left after all of them, by the rules of :func:`monthly_stock`."""
+    _, _, days = _stock_days(ledger)
+    return days.groupBy("type_id").agg(F.max_by(F.col("units_in") - F.col("taken"), "day").alias("stock_units"))
+
+
+def monthly_stock(ledger: DataFrame) -> DataFrame:
+    """Per month and item with trades: flows, units and cost taken from stock, profit, and what is left.
+
+    All accounts are pooled.  In one second, purchases come before sales, and
+    lots are taken in the order of their ids.  Trades without positive
+    quantity don't count.
+    """
+    trades, seconds, days = _stock_days(ledger)
 
     keys = ["type_id", "month_start"]
     months = (days.groupBy("type_id", calendar.month_start(F.col("day")).alias("month_start"))

@@ -285,12 +285,17 @@ def _costing_sql(order: str, start=REPORT_START, end=REPORT_END) -> str:
     return ("WITH " + _COUNTED + ",\n" + _FLOWS + ",\n" + _lots(order)).format(start=start, end=end)
 
 
-PERIOD_ITEM_COSTING_SQL = _costing_sql(_PEERS_ORDER) + """
+def period_item_costing_sql(start=REPORT_START, end=REPORT_END) -> str:
+    """Reference SQL of the item costing for ``[start, end)``."""
+    return _costing_sql(_PEERS_ORDER, start, end) + """
 SELECT f.type_id, f.bought_qty, f.bought_value, f.sold_qty, f.sold_value, c.covered_units, c.cost,
        CAST(CASE WHEN f.sold_qty > 0 AND c.cost IS NOT NULL THEN f.sold_value - c.cost END AS DECIMAL(38,2)) AS profit
 FROM flows f LEFT JOIN cost c USING (type_id)"""
 
 
+PERIOD_ITEM_COSTING_SQL = period_item_costing_sql()
+
+
 def period_report_sql(order: str = None, start=REPORT_START, end=REPORT_END) -> str:
     """Reference SQL of the period report for ``[start, end)``."""
     return _report_sql(order or _PEERS_ORDER, start, end)

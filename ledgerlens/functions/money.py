@@ -57,13 +57,6 @@ def avg_price(value: Column, units: Column) -> Column:
     return F.when(units > 0, (q.cast(MONEY) / 100).cast(MONEY))
 
 
-def ratio_times(value: Column, mult: Column, divisor: Column) -> Column:
-    """``value * mult / divisor`` rounded half away to cents; null when divisor <= 0."""
-    n = divisor.cast(WHOLE)
-    q = div_round_half_away(cents(value) * mult.cast(WHOLE), n)
-    return F.when(divisor > 0, (q.cast(MONEY) / 100).cast(MONEY))
-
-
 def profit_at_average_cost(sold_value: Column, bought_value: Column,
                            sold_qty: Column, bought_qty: Column) -> Column:
     """``SV - BV * S / B`` exact, rounded half away to cents; cost is 0 when B = 0."""
@@ -73,11 +66,6 @@ def profit_at_average_cost(sold_value: Column, bought_value: Column,
     return F.when(bought_qty > 0, (q.cast(MONEY) / 100).cast(MONEY)).otherwise(money(sold_value))
 
 
-def round_half_away(value: Column, digits: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's ROUND on decimals does this)."""
-    return F.round(value, digits)
-
-
 def grouped_text(value: Column, decimals: int) -> Column:
     """Digit-grouped fixed-decimal text: ``-1234567.505`` -> ``-1,234,567.51``.
 

@@ -59,12 +59,10 @@ def period_report_by_trader(spark: SparkSession, data_dir: str, start=REPORT_STA
     An account's item is costed like an item of its own, under a key made of both ids.
     """
     ledger = tables.ledger(spark, data_dir)
-    own_item = F.when(F.col("type_id").isNotNull(), F.xxhash64("character_id", "type_id"))
-    pairs = (ledger.where("type_id is not null").select("character_id", "type_id").distinct()
-             .select(own_item.alias("key"), "character_id", "type_id"))
+    own_item = F.when(F.col("type_id").isNotNull(), F.struct("character_id", "type_id"))
     costed = costing.cost_periods(ledger.withColumn("type_id", own_item), calendar.single_period(spark, start, end),
                                   until=end, since=start, sold_only=True)
-    rows = reports.sale_rows(costed).withColumnRenamed("type_id", "key").join(pairs, "key")
+    rows = reports.sale_rows(costed).withColumnRenamed("type_id", "key").select("*", "key.*").drop("key")
     ranked = rank_in_group(rows, ["character_id"], [F.desc("profit"), F.asc("type_id")])
     return ranked.join(catalog.item_names(tables.item_lookups(spark, data_dir)), "type_id", "left").select(
         "character_id", "type_id", "type_name", "sold_qty", "sold_value", "covered_units", "cost",

@@ -14,9 +14,10 @@ How it runs at scale
 --------------------
 Evaluating ``ahead`` with one window per item sorts each item's whole history
 in one task, once per period, and one item holds a large share of all trades.
-This module never does that.  Lots are first summed per (item, second), then
-per (item, day); prefix sums are taken per item over days (rows bounded by the
-calendar) and per (item, day) over seconds (at most 86,400 rows).  ``older``,
+This module never does that.  Lots are first summed per (item, day), or these
+sums are read where loads keep them.  Prefix sums are taken per item over days
+(rows bounded by the calendar) and, on boundary days alone, over seconds (at
+most 86,400 rows a day).  ``older``,
 the units of an item's lots strictly before a second, is then the day prefix
 plus the in-day prefix.
 
@@ -46,11 +47,14 @@ Only lots of items that the periods trade (or sell) are summed at all.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import calendar, money
 from ledgerlens.operators.asof import last_below
+from ledgerlens.operators.filters import key_range, transactions_in_range
 from ledgerlens.session import materialize
 
 BUY, SELL = 1, 0
@@ -91,38 +95,39 @@ def traded_in_periods(counted: DataFrame, periods: DataFrame, since, sold_only:
     return flows, counted.where(F.col("transaction_type") == BUY).join(items, "type_id", "left_semi")
 
 
-def lot_prefixes(lots: DataFrame, with_value: bool = True):
-    """Prefix sums of an item's lots per second and per day.
-
-    Returns ``(days, seconds)``:
+def day_sums(lots: DataFrame) -> DataFrame:
+    """Per item and day: units (du), value (dv) and count (dc) of its lots, and how many have a negative quantity."""
+    return lots.groupBy("type_id", "day").agg(
+        F.sum("quantity").cast("bigint").alias("du"),
+        F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("dv"),
+        F.count(F.lit(1)).alias("dc"), F.count_if(F.col("quantity") < 0).alias("negatives"))
 
-    * ``days``: type_id, day, du/dv/dc (units, value, count on that day) and
-      du_before/dv_before/dc_before (the same for the item's earlier days),
-      total_u (all units of the item) and uneven (it has a negative quantity);
-    * ``seconds``: type_id, day, transaction_date, u/v/c for that second and
-      older_u/older_v/older_c for all the item's strictly earlier seconds,
-      and total_u.
 
-    The per-second sums and the day table are written once to the checkpoint
-    folder: every later step reads them instead of re-scanning the ledger.
-    """
-    v_expr = (F.col("price") * F.col("quantity")) if with_value else F.lit(None).cast("decimal(26,2)")
-    sec = materialize(
-        lots.groupBy("type_id", "transaction_date")
-        .agg(F.sum("quantity").cast("bigint").alias("u"),
-             F.sum(v_expr).cast("decimal(38,2)").alias("v"),
-             F.count(F.lit(1)).alias("c"), F.min("quantity").alias("least"))
-        .withColumn("day", F.to_date("transaction_date")))
-    days = sec.groupBy("type_id", "day").agg(F.sum("u").alias("du"), F.sum("v").alias("dv"),
-                                            F.sum("c").alias("dc"), F.min("least").alias("least"))
+def day_prefixes(sums: DataFrame) -> DataFrame:
+    """:func:`day_sums` with du_before/dv_before/dc_before (the same for the item's earlier days),
+    total_u (all units of the item) and uneven (it has a negative quantity); written once."""
     item = Window.partitionBy("type_id")
     wd = Window.partitionBy("type_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = materialize(days.select(
+    return materialize(sums.select(
         "type_id", "day", "du", "dv", "dc", F.sum("du").over(item).cast("bigint").alias("total_u"),
-        (F.min("least").over(item) < 0).alias("uneven"),
+        (F.sum("negatives").over(item) > 0).alias("uneven"),
         F.coalesce(F.sum("du").over(wd), F.lit(0)).cast("bigint").alias("du_before"),
         F.coalesce(F.sum("dv").over(wd), F.lit(0)).cast("decimal(38,2)").alias("dv_before"),
         F.coalesce(F.sum("dc").over(wd), F.lit(0)).cast("bigint").alias("dc_before")))
+
+
+def second_sums(lots: DataFrame, with_value: bool = True) -> DataFrame:
+    """Units (u), value (v) and count (c) of an item's lots per second."""
+    v_expr = (F.col("price") * F.col("quantity")) if with_value else F.lit(None).cast("decimal(26,2)")
+    return (lots.groupBy("type_id", "transaction_date")
+            .agg(F.sum("quantity").cast("bigint").alias("u"), F.sum(v_expr).cast("decimal(38,2)").alias("v"),
+                 F.count(F.lit(1)).alias("c"), F.count_if(F.col("quantity") < 0).alias("negatives"))
+            .withColumn("day", F.to_date("transaction_date")))
+
+
+def second_prefixes(sec: DataFrame, days: DataFrame) -> DataFrame:
+    """:func:`second_sums` of whole days with older_u/older_v/older_c, the sums over all the item's
+    strictly earlier seconds, and total_u."""
     ws = (Window.partitionBy("type_id", "day").orderBy("transaction_date")
           .rowsBetween(Window.unboundedPreceding, -1))
     secs = sec.select(
@@ -130,13 +135,36 @@ def lot_prefixes(lots: DataFrame, with_value: bool = True):
         F.coalesce(F.sum("u").over(ws), F.lit(0)).alias("in_u"),
         F.coalesce(F.sum("v").over(ws), F.lit(0)).alias("in_v"),
         F.coalesce(F.sum("c").over(ws), F.lit(0)).alias("in_c"))
-    secs = secs.join(days.select("type_id", "day", "total_u", "du_before", "dv_before", "dc_before"),
+    return secs.join(days.select("type_id", "day", "total_u", "du_before", "dv_before", "dc_before"),
                      ["type_id", "day"]).select(
         "type_id", "day", "transaction_date", "u", "v", "c", "total_u",
         (F.col("du_before") + F.col("in_u")).cast("bigint").alias("older_u"),
         (F.col("dv_before") + F.col("in_v")).cast("decimal(38,2)").alias("older_v"),
         (F.col("dc_before") + F.col("in_c")).cast("bigint").alias("older_c"))
-    return days, secs
+
+
+def lot_prefixes(lots: DataFrame, with_value: bool = True):
+    """``(days, seconds)`` for all of ``lots``: :func:`day_prefixes` and :func:`second_prefixes`.
+
+    The per-second sums are written once: the day table comes from them, too.
+    """
+    sec = materialize(second_sums(lots, with_value))
+    days = day_prefixes(sec.groupBy("type_id", "day").agg(
+        F.sum("u").alias("du"), F.sum("v").alias("dv"), F.sum("c").alias("dc"), F.sum("negatives").alias("negatives")))
+    return days, second_prefixes(sec, days)
+
+
+def lots_to_split(lots: DataFrame, probes: DataFrame, days: DataFrame) -> DataFrame:
+    """The lots that must be looked at below the day: those of boundary days, and all of uneven items.
+
+    The range of these days reaches the scan as a date filter.
+    """
+    wanted = materialize(probes.where("b_day is not null and not uneven").select("type_id", F.col("b_day").alias("day")).distinct()
+                         .unionByName(days.where("uneven").select("type_id", "day")))
+    first, last = key_range(wanted, "day")
+    if first is None:
+        return lots.where(F.lit(False))
+    return materialize(transactions_in_range(lots, first, last + dt.timedelta(days=1)).join(wanted, ["type_id", "day"], "left_semi"))
 
 
 def uneven_lots(lots: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame:
@@ -196,8 +224,8 @@ def period_flows(counted: DataFrame, periods: DataFrame) -> DataFrame:
                  money.money(F.coalesce(F.sum(F.when(sell, value)), F.lit(0))).alias("sold_value")))
 
 
-def _boundaries(flows: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame:
-    """Every flows row with T (lots before end) and its boundary second, if any.
+def _boundary_days(flows: DataFrame, days: DataFrame) -> DataFrame:
+    """Every flows row with T (lots before end) and the day of its boundary second (b_day), if any.
 
     The flows columns ride through the as-of lookups as probe payload, so no
     step joins back to them.  A probe with ``k <= 0`` finds no boundary (every
@@ -216,36 +244,47 @@ def _boundaries(flows: DataFrame, days: DataFrame, secs: DataFrame) -> DataFrame
          .drop("cu", "cv", "cc")
          .withColumn("k", F.col("t_u") - F.col("sold_qty")))
     # Boundary day: the last lot day whose earlier units are below k.
-    bd = last_below(days.select("type_id", "day", "du_before"), t, by=["type_id"],
-                    data_key=F.col("du_before"), probe_key=F.col("k"), carry=["day"],
-                    data_tiebreak=[F.col("day")], strict=True, prefix="b_")
-    bd = bd.withColumnRenamed("b_day", "day")
-    # Boundary second within that day: the last second whose older units are below k.
+    return last_below(days.select("type_id", "day", "du_before"), t, by=["type_id"],
+                      data_key=F.col("du_before"), probe_key=F.col("k"), carry=["day"],
+                      data_tiebreak=[F.col("day")], strict=True, prefix="b_")
+
+
+def _boundary_seconds(probes: DataFrame, secs: DataFrame) -> DataFrame:
+    """:func:`_boundary_days` with the boundary second: the day's last one whose older units are below k."""
     bs = last_below(secs.select("type_id", "day", "transaction_date", "older_u", "older_v", "older_c",
                                 "u", "v", "c"),
-                    bd, by=["type_id", "day"], data_key=F.col("older_u"), probe_key=F.col("k"),
+                    probes.withColumnRenamed("b_day", "day"), by=["type_id", "day"], data_key=F.col("older_u"), probe_key=F.col("k"),
                     carry=["transaction_date", "older_u", "older_v", "older_c", "u", "v", "c"],
                     data_tiebreak=[F.col("transaction_date")], strict=True, prefix="b_")
     return bs.drop("day").withColumnRenamed("b_transaction_date", "b_sec")
 
 
 def cost_periods(ledger: DataFrame, periods: DataFrame, until=None, since=None,
-                 sold_only: bool = False) -> DataFrame:
+                 sold_only: bool = False, lot_days: DataFrame | None = None) -> DataFrame:
     """Recent-lot costing of every (period, item) with a counted trade in the period.
 
     ``periods`` holds ``period_start`` and ``period_end`` (DATE, half-open) and may
     list overlapping periods; ``until`` and ``since`` optionally bound their latest
     end and first start so that scans can skip other data.  With ``sold_only``, an
-    item that no period sells keeps its flows but gets no cost.  Returns one row per (period, type_id) with
+    item that no period sells keeps its flows but gets no cost.  ``lot_days`` are stored :func:`day_sums` of the
+    ledger's lots; with them, only the lots of boundary days are read.  Returns one row per (period, type_id) with
     trades, bought_qty, bought_value, sold_qty, sold_value, lots_before_end,
     covered_units, cost, profit (``peers`` rule) and ordered_covered,
     ordered_cost, ordered_profit (``ordered`` rule).
     """
     counted = counted_trades(ledger, until)
     flows, lots = traded_in_periods(counted, periods, since, sold_only)
-    days, secs = lot_prefixes(lots)
+    if lot_days is None:
+        sums = day_sums(lots)
+    else:
+        sold = flows.where(F.col("sold_qty") > 0) if sold_only else flows
+        sums = lot_days.join(sold.select("type_id").distinct(), "type_id", "left_semi")
+    days = day_prefixes(sums)
     # One row per (period, item); written once because several branches read it.
-    b = materialize(_boundaries(flows, days, secs))
+    probes = materialize(_boundary_days(flows, days))
+    lots = lots_to_split(lots, probes, days)
+    secs = second_prefixes(second_sums(lots), days)
+    b = materialize(_boundary_seconds(probes, secs))
 
     # Per-lot work only for lots dated in a boundary second.  The inner join
     # lets adaptive execution broadcast the boundary seconds when they are few;
@@ -324,7 +363,7 @@ def matched_lots(ledger: DataFrame, periods: DataFrame, until=None, since=None)
     counted = counted_trades(ledger, until)
     flows, lots = traded_in_periods(counted, periods, since, sold_only=False)
     days, secs = lot_prefixes(lots)
-    b = materialize(_boundaries(flows, days, secs).where(F.col("t_c") > 0))
+    b = materialize(_boundary_seconds(_boundary_days(flows, days), secs).where(F.col("t_c") > 0))
     first_day = days.groupBy("type_id").agg(F.min("day").alias("first_day"))
     probe = [*KEYS, "sold_qty", "t_u", "b_sec", "day"]
     even = (b.where("not uneven").join(first_day, "type_id")

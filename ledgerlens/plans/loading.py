@@ -6,7 +6,8 @@ A load batch takes a set of landed replies and:
 2. types every row of accepted replies once and stages them (``trade_rows``,
    ``order_rows``); rows that cannot be stored go to ``row_violations``;
 3. appends trades not stored yet, with the values of their first arrival
-   (``ledger_additions``);
+   (``ledger_additions``), and what they change in the sums of each item's
+   purchases per day (``lot_days``);
 4. appends the order change log (``order_history``) and the state of each order
    that it saw (``order_book``).
 
@@ -32,17 +33,21 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import merge
+from ledgerlens.operators import costing, merge
 from ledgerlens.operators.filters import key_range, within
 from ledgerlens.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources import feeds
-from ledgerlens.session import materialize
+from ledgerlens.session import list_subfolders, materialize
 from ledgerlens.sources.store import TableStore
 
 ARRIVAL = merge.ARRIVAL
+LOT_COLUMNS = ["type_id", "transaction_date", "quantity", "price", "transaction_type"]
+# Partitions of the copied trade ids.
+ID_BLOCKS = 1000
+LOT_SUMS = ["du", "dv", "dc", "negatives"]
 
 
 def _arrival():
@@ -80,17 +85,68 @@ def ledger_after(base_ledger: DataFrame, store: TableStore) -> DataFrame:
         materialize(additions_view(store).select(*LEDGER_COLUMNS)))
 
 
+def _id_block(width: int) -> Column:
+    return F.expr(f"transaction_id div {width}")
+
+
+def stored_ids(base_ledger: DataFrame, rows: DataFrame, store: TableStore) -> DataFrame:
+    """The given ledger's trade ids, of those blocks of ids alone that ``rows`` have trades in.
+
+    The ids are copied once per store into at most ``ID_BLOCKS`` + 1 partitions of equal id range,
+    so a load reads few of them, however the ledger itself is ordered and even with one very old trade.
+    """
+    def split() -> DataFrame:
+        low, high = key_range(base_ledger, "transaction_id")
+        width = 1 if low is None else (high - low) // ID_BLOCKS + 1
+        return (base_ledger.select("transaction_id", F.lit(width).alias("width"), _id_block(width).alias("block"))
+                .repartitionByRange("block"))
+
+    path = store.written_once("given_trade_ids", split, ("width", "block"))
+    widths = list_subfolders(store.spark, path)
+    if not widths:
+        return base_ledger.select("transaction_id").where(F.lit(False))
+    width = int(widths[0].split("=")[1])
+    held = [int(n.split("=")[1]) for n in list_subfolders(store.spark, f"{path}/{widths[0]}")]
+    met = rows.select(_id_block(width).alias("block")).where(F.col("block").between(min(held), max(held))).distinct().collect()
+    ids = store.spark.read.schema("transaction_id long, width long, block long").parquet(path)
+    return ids.where(F.col("block").isin([r["block"] for r in met])).select("transaction_id")
+
+
 def merge_trade_batch(good_rows: DataFrame, base_ledger: DataFrame, store: TableStore,
                       batch_id: int) -> None:
     """Append this batch's new trades (first write wins, judged across batches)."""
     bounds = key_range(good_rows, "transaction_id")
-    stored_ids = within(base_ledger.select("transaction_id"), "transaction_id", bounds)
-    candidates = merge.new_trades(good_rows, stored_ids)
+    # A copy of the ids pays from the second load on.
+    given_ids = stored_ids(base_ledger, good_rows, store) if batch_id > 0 else base_ledger.select("transaction_id")
+    stored = within(given_ids, "transaction_id", bounds)
+    candidates = merge.new_trades(good_rows, stored)
     earlier = within(store.read("ledger_additions", before=batch_id), "transaction_id", bounds)
-    prior = earlier.groupBy("transaction_id").agg(F.min(_arrival()).alias("_prior"))
-    keep = (candidates.join(prior, "transaction_id", "left")
-            .where(F.col("_prior").isNull() | (_arrival() < F.col("_prior"))))
+    # The struct starts with the arrival, so the least one is the row that readers take so far.
+    prior = earlier.groupBy("transaction_id").agg(F.min(F.struct(*ARRIVAL, *LOT_COLUMNS)).alias("_prior"))
+    first = F.struct(*[F.col("_prior")[c] for c in ARRIVAL])
+    keep = materialize(candidates.join(prior, "transaction_id", "left")
+                       .where(F.col("_prior").isNull() | (_arrival() < first)))
     store.write("ledger_additions", batch_id, keep)
+    replaced = keep.where(F.col("_prior").isNotNull()).select("_prior.*")
+    store.write("lot_days", batch_id, _lot_days(keep).unionByName(_lot_days(replaced, -1)))
+
+
+def _lot_days(trades: DataFrame, sign: int = 1) -> DataFrame:
+    """Day sums of the purchases in ``trades``; with ``sign`` -1, what takes them back."""
+    lots = trades.where(costing.counted_condition() & (F.col("transaction_type") == costing.BUY))
+    sums = costing.day_sums(lots.withColumn("day", F.to_date("transaction_date")))
+    return sums.select("type_id", "day", *[(F.col(c) * sign).cast(sums.schema[c].dataType).alias(c) for c in LOT_SUMS])
+
+
+def lot_days_after(base_ledger: DataFrame, store: TableStore) -> DataFrame:
+    """Per item and day, the sums of all purchases after the loads, as costing takes them.
+
+    Those of the given ledger are written once per store.  Loads add what they change.
+    """
+    given = store.spark.read.parquet(store.written_once("given_lot_days", lambda: _lot_days(base_ledger)))
+    sums = given.unionByName(store.read("lot_days")).groupBy("type_id", "day").agg(
+        *[F.sum(c).cast(given.schema[c].dataType).alias(c) for c in LOT_SUMS])
+    return sums.where("dc > 0")
 
 
 # ---------------------------------------------------------------- orders ---

@@ -109,15 +109,15 @@ def oversold_items(spark: SparkSession, data_dir: str, start=REPORT_START, end=R
                     F.col("lots_before_end").cast("bigint").alias("lots_before_end")))
 
 
-def _grain_costing(ledger, grain):
+def _grain_costing(ledger, grain, lot_days=None):
     # Other periods have no sales to cost, however far apart the trades lie.
     return costing.cost_periods(ledger, materialize(calendar.traded_periods(reports.ledger_days(ledger), "day", grain)),
-                                sold_only=True)
+                                sold_only=True, lot_days=lot_days)
 
 
-def item_report_by(ledger: DataFrame, grain: str, key_name: str) -> DataFrame:
+def item_report_by(ledger: DataFrame, grain: str, key_name: str, lot_days: DataFrame | None = None) -> DataFrame:
     """The period report for every 'day', 'week' or 'month' of ``ledger``, each costed alone."""
-    rows = reports.period_item_rows(_grain_costing(ledger, grain))
+    rows = reports.period_item_rows(_grain_costing(ledger, grain, lot_days))
     return rows.select(F.col("period_start").alias(key_name), *reports.REPORT_COLUMNS)
 
 
@@ -168,13 +168,13 @@ def period_totals(spark: SparkSession, data_dir: str, start=REPORT_START, end=RE
         "period_start", "period_end", "trades", "total_bought", "total_sold", "profit_on_sold")
 
 
-def dashboard_from_ledger(spark: SparkSession, ledger: DataFrame, as_of) -> DataFrame:
+def dashboard_from_ledger(spark: SparkSession, ledger: DataFrame, as_of, lot_days: DataFrame | None = None) -> DataFrame:
     """Home-page series over ``ledger``: seven days and five Monday weeks ending at
     ``as_of``, each costed on its own, plus a total row per grain."""
     series = calendar.trailing_series(spark, as_of)
     periods = series.select("period_start", "period_end").distinct()
     first, last = series.agg(F.min("period_start"), F.max("period_end")).first()
-    costed = costing.cost_periods(ledger, periods, until=last, since=first, sold_only=True)
+    costed = costing.cost_periods(ledger, periods, until=last, since=first, sold_only=True, lot_days=lot_days)
     totals = reports.period_totals(ledger, periods, costed)
     per = series.join(totals, ["period_start", "period_end"], "left")
     return reports.series_with_totals(per)

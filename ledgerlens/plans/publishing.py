@@ -24,16 +24,20 @@ from ledgerlens.sources import catalog, tables
 PROFIT = {"home_series": "profit_on_sold", "items": "profit_on_sold", "item_details": "profit_on_sold", "days": "profit"}
 
 
-def page_tables(spark: SparkSession, ledger: DataFrame, book: DataFrame, names: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The table behind each page: home page, item list, item pages and day reports."""
+def page_tables(spark: SparkSession, ledger: DataFrame, book: DataFrame, names: DataFrame, as_of,
+                lot_days: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The table behind each page: home page, item list, item pages and day reports.
+
+    ``lot_days`` are stored day sums of the ledger's purchases, if there are any.
+    """
     return {
-        "home_series": period_pages.dashboard_from_ledger(spark, ledger, as_of),
+        "home_series": period_pages.dashboard_from_ledger(spark, ledger, as_of, lot_days),
         "home_orders": positions.open_order_totals(book),
         "items": positions.item_summary(ledger, book, names),
         "item_details": positions.item_report(ledger, book, names),
         "item_orders": listings.item_order_listing(book),
         "item_trades": listings.item_trade_listing(ledger),
-        "days": period_pages.item_report_by(ledger, "day", "day"),
+        "days": period_pages.item_report_by(ledger, "day", "day", lot_days),
     }
 
 
@@ -73,4 +77,5 @@ def publish_pages(spark: SparkSession, data_dir: str, as_of=feed_jobs.REFRESH_AS
     ledger = loading.ledger_after(tables.ledger(spark, data_dir), store)
     book = loading.stored_book(tables.order_book(spark, data_dir), store)
     names = catalog.item_names(tables.item_lookups(spark, data_dir))
-    return publish(spark, page_tables(spark, ledger, book, names, as_of), root)
+    lot_days = loading.lot_days_after(tables.ledger(spark, data_dir), store)
+    return publish(spark, page_tables(spark, ledger, book, names, as_of, lot_days), root)

@@ -21,6 +21,7 @@ order book) stay read-only inputs; the store holds what loads add.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,10 @@ STORE_SCHEMAS = {
     "finished_loads": T.StructType([T.StructField("load_id", T.StringType())]),
     # Trades appended to the ledger, with the arrival that gave their values.
     "ledger_additions": T.StructType(list(schemas.WALLET_TRANSACTIONS.fields) + _EXTRA_ARRIVAL),
+    # What a batch changes in the units, value and number of an item's purchases on a day.
+    "lot_days": T.StructType([T.StructField("type_id", T.LongType()), T.StructField("day", T.DateType()),
+                              T.StructField("du", T.LongType()), T.StructField("dv", T.DecimalType(38, 2)),
+                              T.StructField("dc", T.LongType()), T.StructField("negatives", T.LongType())]),
     # Order after-images; ``rewrite`` marks a full re-statement of an order's log.
     "order_history": T.StructType(list(schemas.ORDER_HISTORY.fields)
                                   + [T.StructField("rewrite", T.BooleanType())]),
@@ -75,7 +80,7 @@ STORE_SCHEMAS = {
 }
 
 # The column by which a merged table is sorted, so that reads of an id range skip most of it.
-SORTED_BY = {"loads": "load_id", "finished_loads": "load_id", "ledger_additions": "transaction_id", "trade_rows": "transaction_id",
+SORTED_BY = {"loads": "load_id", "finished_loads": "load_id", "ledger_additions": "transaction_id", "trade_rows": "transaction_id", "lot_days": "type_id",
              "order_history": "order_id", "order_book": "order_id", "order_rows": "order_id", "replies": "response_id",
              "rejects": "response_id", "row_violations": "response_id"}
 
@@ -129,6 +134,15 @@ class TableStore:
         """The last merged batch of ``table``, or -1."""
         return self._merged(table)[0]
 
+    def written_once(self, name: str, build: Callable[[], DataFrame], partitioned_by: tuple[str, ...] = ()) -> str:
+        """The folder of table ``name``, derived from the given tables; built and written when first asked for."""
+        folder = f"{self.root}/once/{name}"
+        whole = [n for n in list_subfolders(self.spark, folder) if path_exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+        if not whole:
+            whole = [uuid.uuid4().hex]
+            build().write.partitionBy(*partitioned_by).parquet(f"{folder}/{whole[0]}")
+        return f"{folder}/{whole[0]}"
+
     def is_finished(self, load_id: str) -> bool:
         return not self.read("finished_loads").where(F.col("load_id") == load_id).isEmpty()
 

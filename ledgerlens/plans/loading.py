@@ -45,8 +45,9 @@ from ledgerlens.sources.store import TableStore
 
 ARRIVAL = merge.ARRIVAL
 LOT_COLUMNS = ["type_id", "transaction_date", "quantity", "price", "transaction_type"]
-# Partitions of the copied trade ids.
+# Most partitions of the copied trade ids, and the ids that one holds before there are more.
 ID_BLOCKS = 1000
+IDS_A_BLOCK = 1_000_000
 LOT_SUMS = ["du", "dv", "dc", "negatives"]
 
 
@@ -89,15 +90,15 @@ def _id_block(width: int) -> Column:
     return F.expr(f"transaction_id div {width}")
 
 
-def stored_ids(base_ledger: DataFrame, rows: DataFrame, store: TableStore) -> DataFrame:
+def stored_ids(base_ledger: DataFrame, rows: DataFrame, store: TableStore, ids_a_block: int = IDS_A_BLOCK) -> DataFrame:
     """The given ledger's trade ids, of those blocks of ids alone that ``rows`` have trades in.
 
     The ids are copied once per store into at most ``ID_BLOCKS`` + 1 partitions of equal id range,
     so a load reads few of them, however the ledger itself is ordered and even with one very old trade.
     """
     def split() -> DataFrame:
-        low, high = key_range(base_ledger, "transaction_id")
-        width = 1 if low is None else (high - low) // ID_BLOCKS + 1
+        low, high, count = base_ledger.agg(F.min("transaction_id"), F.max("transaction_id"), F.count("transaction_id")).first()
+        width = 1 if low is None else (high - low) // min(ID_BLOCKS, count // ids_a_block + 1) + 1
         return (base_ledger.select("transaction_id", F.lit(width).alias("width"), _id_block(width).alias("block"))
                 .repartitionByRange("block"))
 

@@ -70,10 +70,10 @@ def test_loads_read_stored_ids_by_partition(spark, run_dir):
     store = TableStore(spark, run_dir)
     ledger = spark.range(-5_000, 500_000, 3).withColumnRenamed("id", "transaction_id")
     rows = spark.createDataFrame([(-4_999,), (1,), (490_000,), (490_001,), (9_000_000_000,), (None,)], "transaction_id long")
-    ids = loading.stored_ids(ledger, rows, store)
+    ids = loading.stored_ids(ledger, rows, store, ids_a_block=1_000)
     plan = ids._jdf.queryExecution().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
-    assert ids.count() < 1_000
+    assert ids.count() < 5_000
     found = {r[0] for r in rows.join(ids, "transaction_id", "left_semi").collect()}
     assert found == {r[0] for r in rows.join(ledger, "transaction_id", "left_semi").collect()} != set()
     assert loading.stored_ids(ledger, rows.where("transaction_id > 1000000"), store).isEmpty()

@@ -136,3 +136,10 @@ def test_account_load_summary(spark, case):
     d, classified = case
     want = fo.account_load_summary(classified, fo.load(d, "wallet_transactions"), fo.load(d, "market_orders"))
     _check(fj.account_load_summary(spark, d), want)
+
+
+@pytest.mark.parametrize("job", [fj.parse_trade_rows, fj.parse_order_rows, fj.feed_rejects])
+def test_a_reply_is_parsed_once(spark, data_root, job):
+    """Filters on the refusal reason don't repeat the parse; a second one tells text after the root."""
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 2

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.functions.codes import trade_side
 from ledgerlens.operators.costing import BUY, counted_condition
-from ledgerlens.operators.ordering import running_sum_before
 from ledgerlens.plans import item_pages
-from ledgerlens.session import materialize
 from ledgerlens.sources import catalog, tables
 
 USUAL_DAYS = 30
@@ -23,20 +21,21 @@ def usual_prices(trades: DataFrame, days: int = USUAL_DAYS, fewest: int = FEWEST
 
     Days with fewer than ``fewest`` trades before them are left out.  Trades
     are counted by day and price first, so a busy item costs one row per price
-    and day.  The median is where the running count over prices passes the
-    middle; no task holds all prices of an item.
+    and day.  An item's days are cut into spans of ``days``.  Each is handled with the
+    span before it, so a row is copied once, and no task needs all prices of an item.
     """
-    prices = trades.groupBy(*SIDE, "price").agg(F.count(F.lit(1)).alias("n"))
-    later = prices.withColumn("day", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))))
-    window = later.join(trades.select(*SIDE).distinct(), SIDE, "left_semi").groupBy(*SIDE, "price").agg(F.sum("n").alias("n"))
-    counted = running_sum_before(window, SIDE, "price", "n", "before")
-    totals = counted.groupBy(*SIDE).agg(F.sum("n").alias("total")).where(F.col("total") >= fewest)
-
-    def price_at(place: str):
-        return F.sum(F.expr(f"CASE WHEN before <= {place} AND {place} < before + n THEN price END"))
-
-    return counted.join(totals, SIDE).groupBy(*SIDE).agg(
-        (price_at("(total - 1) div 2") + price_at("total div 2")).cast("decimal(17,2)").alias("twice"))
+    number = F.unix_date("day")
+    span = F.floor(number / days)
+    prices = (trades.groupBy(*SIDE, "price").agg(F.count(F.lit(1)).alias("n"))
+              .select(*SIDE, "n", number.alias("number"), (F.col("price") * 100).cast("long").alias("cents"),
+                      span.alias("own_span"), F.explode(F.sequence(span, span + 1)).alias("span")))
+    before = Window.partitionBy("type_id", "transaction_type", "span").orderBy("number").rangeBetween(-days, -1)
+    # Doubles hold the cents of any stored price, and their halves, exactly.
+    median = F.expr("percentile(cents, 0.5D, n)").over(before)
+    known = (prices.withColumn("total", F.sum("n").over(before)).withColumn("median", median)
+             .where((F.col("span") == F.col("own_span")) & (F.col("total") >= fewest)))
+    twice = (F.max("median") * 2).cast("decimal(17,0)") * F.lit("0.01").cast("decimal(3,2)")
+    return known.groupBy(*SIDE).agg(twice.cast("decimal(17,2)").alias("twice"))
 
 
 def unusual_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def unusual_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     The usual price is the median of the same side's trades in the 30 days before the trade's day.
     """
     trades = tables.ledger(spark, data_dir).where(counted_condition()).withColumn("day", F.to_date("transaction_date"))
-    usual = materialize(usual_prices(trades))
+    usual = usual_prices(trades)
     below = (F.col("twice") - F.col("price") * 2).cast("decimal(18,2)")
     gain = F.when(F.col("transaction_type") == BUY, below).otherwise(-below) * F.col("quantity")
     two = F.lit(2)

@@ -154,7 +154,7 @@ def build_index(usable: DataFrame, shard_size: int, neighbours: int) -> tuple[Da
                               "edges": edges.astype(np.int32).tobytes(), "entry": entry}])
 
     schema = "dims int, shard int, vectors binary, ids binary, edges binary, entry int"
-    return staged(vertices.groupBy("dims", "shard").applyInPandas(index, schema)), shards
+    return staged(vertices.repartition(shards, "dims", "shard").groupBy("dims", "shard").applyInPandas(index, schema)), shards
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -189,8 +189,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
             for row in group.itertuples():
                 yield search_shard(row, neighbours)
 
-    pairs = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, ["dims", "shard"])
-             .repartition(F.col("shard"), F.xxhash64("query_ids")))
+    # Each shard needs a copy of all queries, far more than their stored size shows, so neither side is broadcast.
+    copies = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    pairs = (copies.repartition(shards, "dims", "shard")
+             .join(index.repartition(shards, "dims", "shard").hint("merge"), ["dims", "shard"]))
     found = pairs.mapInPandas(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)

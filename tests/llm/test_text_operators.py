@@ -230,6 +230,12 @@ def test_neighbours_match_brute_force(spark):
     assert [got[700][k] for k in range(1, 6)] == [701, 702, 703, 704, 705]
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(60)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors, shard_size=20)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_on_held_out_documents(spark, data_root, no_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

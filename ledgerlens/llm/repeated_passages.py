@@ -11,7 +11,6 @@ documents have is spread over several tasks, each of which gets some of its stri
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +28,12 @@ LENGTH = 50
 GRAM = 20
 # A scan task passes contexts on when it holds so many.
 HELD_CONTEXTS = 500_000
+# The same for single strings, which have more buckets than contexts by this factor.
+HELD_STRINGS = 1_000_000
+STRING_BUCKETS = 4
 POSITION = np.uint64(2 ** 31 - 1)
 RECORD = np.dtype([("anchor", "<u4"), ("context", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
+STRING = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
@@ -192,10 +195,13 @@ def refined_buckets(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def common_strings(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Spans of ``LENGTH`` bytes that an earlier document has, among contexts that may have strings in common."""
-    settled = group["bytes"].isna()
-    rows = [("covered", int(b) - buckets, packed(np.frombuffer(r, SPAN))) for b, r in group.loc[settled, ["bucket", "records"]].values]
-    group = group[~settled]
-    if len(group):
+    bucket, rows = int(group["bucket"].iat[0]), []
+    if bucket >= 2 * buckets:
+        spans, _ = repeated_strings(np.concatenate([unpacked(r, STRING) for r in group["records"]]))
+        rows = dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered")
+    elif bucket >= buckets:
+        rows = [("covered", bucket - buckets, r) for r in group["records"]]
+    else:
         records = np.concatenate([np.frombuffer(r, SPAN) for r in group["records"]])
         data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
         begins = np.cumsum(records["length"]) - records["length"]
@@ -206,43 +212,50 @@ def common_strings(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
         copies = first_documents(refined_buckets(data, begins[row] + within), doc) < doc
         spans = np.empty(int(copies.sum()), SPAN)
         spans["doc"], spans["start"], spans["length"] = doc[copies], (records["start"][row] + within)[copies], LENGTH
-        rows += dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered")
+        rows = dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered")
     return pd.DataFrame(rows, columns=["kind", "bucket", "records"])
 
 
 class DealtStrings:
-    """Single strings of large anchors, dealt by their bytes.
+    """Single strings of large anchors, dealt by their hashes.
 
-    Of equal ones only that of the smallest document goes on; the others are covered.
+    Of equal ones only those of the smallest document go on; the others are covered.
+    Buckets of covered spans come after those of contexts, and the ones of strings after both.
     """
 
-    def __init__(self):
-        self.first: dict[bytes, tuple[int, int]] = {}
-        self.again: list[tuple[bytes, int, int]] = []
-        self.covered: list[tuple[int, int, int]] = []
-
-    def add(self, doc: int, start: int, string: bytes) -> None:
-        known = self.first.setdefault(string, (doc, start))
-        if known[0] < doc:
-            self.covered.append((doc, start, LENGTH))
-        elif known[0] > doc:
-            self.covered.append((*known, LENGTH))
-            self.first[string] = doc, start
-        elif known[1] != start:  # twice in one document: an earlier one may cover both
-            self.again.append((string, doc, start))
-
-    def rows(self, buckets: int) -> Iterator[tuple[int, bytes, bytes | None]]:
-        """(bucket, records, bytes); covered spans have no bytes and their document's bucket after all others."""
-        strings = [(s, *at) for s, at in self.first.items()] + self.again
-        bucket = np.array([zlib.crc32(s) for s, _, _ in strings], np.int64) % buckets
-        order = np.argsort(bucket, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            if len(part):
-                own = [strings[i] for i in part.tolist()]
-                yield int(bucket[part[0]]), np.array([(d, at, LENGTH) for _, d, at in own], SPAN).tobytes(), b"".join(s for s, _, _ in own)
-        spans = np.array(self.covered, SPAN)
-        for _, b, records in dealt(spans, document_bucket(spans["doc"], buckets), buckets, "covered"):
-            yield buckets + b, unpacked(records, SPAN).tobytes(), None
+    def __init__(self, buckets: int):
+        self.buckets = buckets
+        self.parts: list[np.ndarray] = []
+        self.held = 0
+
+    def add(self, doc: int, text: bytes, records: np.ndarray) -> None:
+        counts = records["length"].astype(np.int64) - LENGTH + 1
+        starts = np.repeat(records["start"] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        strings = np.empty(len(starts), STRING)
+        strings["hash"] = span_hash(prefix_hash(np.frombuffer(text, np.uint8)), starts, starts + LENGTH)
+        strings["doc"], strings["start"] = doc, starts
+        self.parts.append(strings)
+        self.held += len(strings)
+
+    def rows(self) -> list[tuple[int, bytes, None]]:
+        """(bucket, records, no bytes) of the strings held, which are let go."""
+        if not self.held:
+            return []
+        strings = np.concatenate(self.parts)
+        self.parts, self.held = [], 0
+        covered, rest = repeated_strings(strings)
+        rows = [(self.buckets + b, r, None) for _, b, r in dealt(covered, document_bucket(covered["doc"], self.buckets), self.buckets, "")]
+        spread = STRING_BUCKETS * self.buckets
+        return rows + [(2 * self.buckets + b, r, None)
+                       for _, b, r in dealt(rest, (rest["hash"] % np.uint64(spread)).astype(np.int64), spread, "")]
+
+
+def repeated_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of strings that a smaller document has, and the other strings."""
+    copies = first_documents(strings["hash"], strings["doc"]) < strings["doc"]
+    spans = np.empty(int(copies.sum()), SPAN)
+    spans["doc"], spans["start"], spans["length"] = strings["doc"][copies], strings["start"][copies], LENGTH
+    return spans, strings[~copies]
 
 
 def open_contexts(texts: DataFrame, opened: DataFrame, buckets: int) -> DataFrame:
@@ -250,19 +263,22 @@ def open_contexts(texts: DataFrame, opened: DataFrame, buckets: int) -> DataFram
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces: dict[int, tuple[list, list]] = {}
-            strings = DealtStrings()
+            strings = DealtStrings(buckets)
             for doc, text, records in zip(batch["id"], batch["text"], batch["records"]):
-                text = text.encode()
-                for anchor, large, _, start, length in np.frombuffer(records, RECORD).tolist():
-                    if large:
-                        for at in range(start, start + length - LENGTH + 1):
-                            strings.add(doc, at, text[at:at + LENGTH])
-                        continue
+                text, records = text.encode(), np.frombuffer(records, RECORD)
+                large = records["context"] > 0
+                # Rows that repeat an id may have other texts than the one with these contexts.
+                fits = records["start"].astype(np.int64) + records["length"] <= len(text)
+                if (large & fits).any():
+                    strings.add(doc, text, records[large & fits])
+                    if strings.held > HELD_STRINGS:
+                        yield pd.DataFrame(strings.rows(), columns=["bucket", "records", "bytes"])
+                for anchor, _, _, start, length in records[~large].tolist():
                     own = pieces.setdefault(anchor % buckets, ([], []))
                     own[0].append((doc, start, length))
                     own[1].append(text[start:start + length])
             rows = [(b, np.array(s, SPAN).tobytes(), b"".join(t)) for b, (s, t) in pieces.items()]
-            yield pd.DataFrame([*rows, *strings.rows(buckets)], columns=["bucket", "records", "bytes"])
+            yield pd.DataFrame([*rows, *strings.rows()], columns=["bucket", "records", "bytes"])
 
     return texts.join(opened.hint("merge"), "id").mapInPandas(cut, "bucket int, records binary, bytes binary")
 

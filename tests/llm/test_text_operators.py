@@ -108,6 +108,16 @@ def test_repeated_passages_match_brute_force(spark, no_docs, large_anchor):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_strings_of_large_anchors_are_passed_on_as_hashes():
+    text = prose(5, 4000).encode()
+    context = np.array([(7, 1, 3, 0, len(text))], repeated_passages.RECORD)
+    strings = repeated_passages.DealtStrings(4)
+    strings.add(3, text, context)
+    rows = strings.rows()
+    assert sum(len(repeated_passages.unpacked(r, repeated_passages.STRING)) for _, r, _ in rows) == len(text) - 49
+    assert sum(len(r) for _, r, _ in rows) < 20 * len(text) and all(own is None for *_, own in rows)
+
+
 def test_mix_comes_near_its_targets(spark, no_docs):
     docs = table(spark, {i: prose(i, 5 + i % 40) for i in range(900)})
     rows = mixing.mix_sources(docs, [5, 2, 1], 3).collect()

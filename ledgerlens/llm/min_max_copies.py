@@ -98,10 +98,11 @@ def group_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     texts = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     signed = staged(signature_rows(texts, words, bands_needed(percent, rows, missed), rows))
     classes = staged(signed.where("node is not null").groupBy("node")
-                     .agg(F.min("id").alias("first_id"), F.first("bands", ignorenulls=True).alias("bands")))
+                     .agg(F.min("id").alias("first_id"), F.first("size").alias("size"),
+                          F.first("bands", ignorenulls=True).alias("bands")))
 
     clusters = connected_components(candidate_edges(classes)).withColumnRenamed("component", "cluster")
-    members = staged(clusters.join(classes, "node").select("cluster", "node", F.col("first_id").alias("id")))
+    members = staged(clusters.join(classes, "node").select("cluster", "node", "size", F.col("first_id").alias("id")))
     linked = connected_components(similar_edges(texts, members, words, percent))
 
     firsts = classes.select("node", "first_id")

@@ -26,8 +26,11 @@ from ledgerlens.llm.text_arrays import BASE, mix, shingle_sets, text_chunks
 CLASS_RATIO = 1.4
 # Fragments per class, relative to the fewest that the method needs.
 SPARE_FRAGMENTS = 1.3
-# Documents of one block, and distinct shingles of one fragment when overlaps are counted.
+# Documents of one block and about how many shingles they have together, so that blocks of long texts hold fewer.
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 20
+# When overlaps are counted: shingles sorted at once, and distinct ones of one fragment.
+SORTED_AT_ONCE = 1 << 20
 FRAGMENT = 4096
 
 
@@ -151,23 +154,33 @@ def meeting_edges(rows: DataFrame) -> DataFrame:
             .groupBy("task").applyInPandas(meet, "a long, b long"))
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two of the sorted ``sets`` share, counted by ranges of hashes to bound memory."""
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    ranges = sum(map(len, sets)) // SORTED_AT_ONCE + 1
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    cuts = [np.r_[0, np.searchsorted(s, limits), len(s)] for s in sets]
+    for r in range(ranges):
+        own = [s[c[r]:c[r + 1]] for s, c in zip(sets, cuts)]
+        owners = np.repeat(np.arange(len(sets)), [len(s) for s in own])
+        _, place, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        rank = np.cumsum(counts > 1) - 1
+        shared = counts[place] > 1
+        place, owners = rank[place[shared]], owners[shared]
+        order = np.argsort(place, kind="stable")
+        place, owners = place[order], owners[order]
+        for start in range(0, int(place[-1]) + 1 if len(place) else 0, FRAGMENT):
+            a, b = np.searchsorted(place, [start, start + FRAGMENT])
+            part = np.zeros((len(sets), FRAGMENT), np.float32)
+            part[owners[a:b], place[a:b] - start] = 1
+            common += part @ part.T
+    return common
+
+
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the position of the first set that it is connected with through similar ones."""
-    tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    rank = np.cumsum(counts > 1) - 1
-    shared = counts[place] > 1
-    place, owners = rank[place[shared]], owners[shared]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(place, kind="stable")
-    place, owners = place[order], owners[order]
-    for start in range(0, int(place[-1]) + 1 if len(place) else 0, FRAGMENT):
-        a, b = np.searchsorted(place, [start, start + FRAGMENT])
-        part = np.zeros((len(sets), FRAGMENT), np.float32)
-        part[owners[a:b], place[a:b] - start] = 1
-        common += part @ part.T
     sizes = np.array([len(s) for s in sets], np.float64)
-    common = common.astype(np.float64)
+    common = common_shingles(sets).astype(np.float64)
     similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(similar, True)
     label = np.arange(len(sets))
@@ -182,11 +195,12 @@ def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def similar_edges(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect the similar nodes of each cluster.
 
-    ``members`` has cluster, node and the id of one document with that set.
-    Large clusters are divided into blocks, and every two blocks are compared
-    in a task of their own.
+    ``members`` has cluster, node, the set's size and the id of one document
+    with that set.  Clusters with many documents or long ones are divided into
+    blocks, and every two blocks are compared in a task of their own.
     """
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    sizes = members.groupBy("cluster").agg(blocks.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     with_other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (members.join(sizes, "cluster").withColumn("own", own).withColumn("other", with_other)
@@ -232,10 +246,11 @@ def group_near_copies(documents: DataFrame, words: int = 5, percent: int = 80, i
     buckets = max(16, texts.count() // 4000)
     rows = staged(shingle_rows(texts, words, percent, buckets))
     own = rows.where("bucket is null").select("id", "size", "node")
-    classes = staged(own.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id")))
+    classes = staged(own.where("node is not null").groupBy("node")
+                     .agg(F.min("id").alias("first_id"), F.first("size").alias("size")))
 
     clusters = connected_components(meeting_edges(rows)).withColumnRenamed("component", "cluster")
-    members = staged(clusters.join(classes, "node").select("cluster", "node", F.col("first_id").alias("id")))
+    members = staged(clusters.join(classes, "node").select("cluster", "node", "size", F.col("first_id").alias("id")))
     linked = connected_components(similar_edges(texts, members, words, percent))
 
     roots = classes.join(linked, "node").groupBy("component").agg(F.min("first_id").alias("root"))

@@ -4,12 +4,14 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from ledgerlens.llm import (exact_copies, languages, licenses, mixing, near_copies, neighbours, packing, quality,
                             repeated_passages, sharding)
+from ledgerlens.llm.text_arrays import shingle_sets
 
 WORDS = "river stone cloud maple harbor lantern copper meadow signal winter garden bridge silver timber orchard".split()
 
@@ -92,6 +94,34 @@ def test_near_copies_match_all_pairs(docs, no_docs, words, percent):
     assert near_copies.group_near_copies(no_docs).count() == 0
 
 
+def test_long_near_copies_are_linked_across_small_blocks(spark, monkeypatch):
+    base, texts, members = prose(5, 900).split(), {}, []
+    for i in range(12):
+        texts[i] = " ".join(base[:i * 7] + [f"w{i}"] + base[i * 7:])
+        data = np.frombuffer(texts[i].encode(), np.uint8)
+        own = next(shingle_sets(data, np.array([0, len(data)]), 5))
+        members.append((1, near_copies.set_hash(own), i, len(own)))
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2_000)
+    edges = near_copies.similar_edges(spark.createDataFrame(list(texts.items()), "id long, text string"),
+                                      spark.createDataFrame(members, "cluster long, node long, id long, size long"), 5, 80).collect()
+    linked, reached = {tuple(e) for e in edges}, {members[0][1]}
+    for _ in members:
+        reached |= {n for e in linked if reached & set(e) for n in e}
+    assert reached == {m[1] for m in members}
+
+
+def test_comparing_long_texts_takes_little_memory():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 2 ** 63, 100_000, np.uint64) * np.uint64(2)
+    sets = [np.unique(np.r_[shared[:95_000 - 2_000 * (i % 2)], rng.integers(0, 2 ** 63, 5_000, np.uint64)]) for i in range(60)]
+    tracemalloc.start()
+    label = near_copies.links(sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not label.any()
+    assert peak < 100e6
+
+
 @pytest.mark.parametrize("large_anchor", [10_000, 3])
 def test_repeated_passages_match_brute_force(spark, no_docs, large_anchor):
     texts, first, want = odd_texts(), {}, {}

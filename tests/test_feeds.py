@@ -143,3 +143,9 @@ def test_a_reply_is_parsed_once(spark, data_root, job):
     """Filters on the refusal reason don't repeat the parse; a second one tells text after the root."""
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml(") == 2
+
+
+@pytest.mark.parametrize("job", [fj.parse_trade_rows, fj.parse_order_rows])
+def test_a_price_is_read_once(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("decimal(15,2)") == 1

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from ledgerlens.plans import feed_jobs as fj
+from ledgerlens.sources import feeds
 
 import feed_oracle as fo
 from oracle import rows_of_spark, _norm
@@ -149,3 +150,14 @@ def test_a_reply_is_parsed_once(spark, data_root, job):
 def test_a_price_is_read_once(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("decimal(15,2)") == 1
+
+
+def test_names_in_other_case_are_found_by_the_quick_search(spark):
+    """Only replies in which the quick search finds something are searched name by name."""
+    # Made up for this test: rows whose names differ from the known ones in case alone, then plain rows.
+    odd = ['<result><Rowset><row typeID="1"/></Rowset></result>', "<result><rowset><ROW\n/></rowset></result>",
+           '<row typeid="1"/>', "<row price='1'\tTypeID = '2'/>", '<row orderID="5" BID="1"/>', "<row></Row>"]
+    plain = ['<api version="2"><result><rowset name="Row"><row typeID="1" price="2" typeName="bid"/></rowset></result></api>']
+    rows = spark.createDataFrame([(b,) for b in odd + plain], "body string")
+    found = rows.select(rows.body.rlike(feeds._MAYBE_OTHER_CASE), feeds._exact_names(rows.body) != rows.body).collect()
+    assert [tuple(r) for r in found] == [(True, True)] * len(odd) + [(False, False)] * len(plain)

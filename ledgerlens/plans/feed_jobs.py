@@ -145,7 +145,7 @@ def order_book_as_of(spark: SparkSession, data_dir: str, as_of=BOOK_AS_OF) -> Da
 def order_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and remaining value of active buy and sell orders at the end of every day of the feeds."""
     book = tables.order_book(spark, data_dir)
-    changes = merge.change_history(materialize(parse_order_rows(spark, data_dir)), book)
+    changes = merge.change_history(materialize(parse_order_rows(spark, data_dir)), book, written=True)
     polled = tables.responses(spark, data_dir).select(F.to_date("observed_at").alias("day"))
     days = calendar.spanning_periods(polled, "day").select(F.col("period_start").alias("day"))
     return positions.open_orders_by_day(book, changes, days)
@@ -243,7 +243,7 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order seen in the feeds: first and last sight, changes, reprices and final state."""
     base = tables.order_book(spark, data_dir)
     snaps = materialize(parse_order_rows(spark, data_dir))
-    history = merge.change_history(snaps, base)
+    history = merge.change_history(snaps, base, written=True)
     book = merge.upsert_orders(snaps, base)
     seen = snaps.groupBy("order_id").agg(F.min("observed_at").alias("first_seen"),
                                          F.max("observed_at").alias("last_seen"))

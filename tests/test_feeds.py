@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlens.plans import feed_jobs as fj
 from ledgerlens.sources import feeds
+from pyspark.sql import functions as F
 
 import feed_oracle as fo
 from oracle import rows_of_spark, _norm
@@ -161,3 +162,16 @@ def test_names_in_other_case_are_found_by_the_quick_search(spark):
     rows = spark.createDataFrame([(b,) for b in odd + plain], "body string")
     found = rows.select(rows.body.rlike(feeds._MAYBE_OTHER_CASE), feeds._exact_names(rows.body) != rows.body).collect()
     assert [tuple(r) for r in found] == [(True, True)] * len(odd) + [(False, False)] * len(plain)
+
+
+def test_replies_of_a_busy_account_are_parsed_by_all_tasks(spark):
+    """Also if the join to the registered accounts moves replies by account."""
+    columns = "response_id long, character_id long, feed string, observed_at timestamp_ntz, http_status int, body string"
+    replies = spark.createDataFrame([(i, 1, "MarketOrders", None, 200, "<api/>") for i in range(100)], columns)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parsed = feeds.classify_responses(replies, spark.range(1, 2).withColumnRenamed("id", "character_id"), parse_tasks=4)
+        assert parsed.select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

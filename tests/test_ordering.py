@@ -3,7 +3,11 @@
 import datetime as dt
 import random
 
-from ledgerlens.operators.ordering import position_in_group, rank_in_group, running_max_before
+import pytest
+
+from ledgerlens.operators import ordering
+from ledgerlens.operators.ordering import position_in_group, previous_in_group, rank_in_group, running_max_before
+from ledgerlens.session import materialize
 
 
 def test_running_max_before_spans_partitions(spark):
@@ -60,3 +64,25 @@ def test_rows_are_computed_once(spark):
     rows = spark.sparkContext.parallelize(range(60), 2).map(counted).toDF("g long, v long")
     assert rank_in_group(rows, ["g"], ["v"]).count() == 60
     assert computed.value == 60
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_previous_in_group_crosses_partitions(spark, written):
+    """Group 2 is large enough to span several partitions; its first row in each takes the value before it."""
+    rnd = random.Random(5)
+    rows = [(rnd.choice([1, 2, 2, 2, 2, 2, 2, 3]), i, (rnd.randint(0, 9),)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, id long, v struct<n int>")
+    after = previous_in_group(df, ["g"], ["id"], "v", "prev", partitions=8, written=written)
+    got = {r.id: r.prev and r.prev.n for r in after.collect()}
+    for g in (1, 2, 3):
+        mine = [x for x in rows if x[0] == g]
+        assert [got[x[1]] for x in mine] == [None, *[x[2][0] for x in mine[:-1]]]
+
+
+def test_written_rows_are_not_written_again(spark, monkeypatch):
+    """Only the split rows and one row per partition are written."""
+    written = []
+    monkeypatch.setattr(ordering, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    df = materialize(spark.range(60).selectExpr("id % 3 AS g", "id", "named_struct('n', id) AS v"))
+    assert previous_in_group(df, ["g"], ["id"], "v", "prev", written=True).count() == 60
+    assert written == [["g", "id", "v", "_pid"], ["_pid", "_begins", "_end"]]

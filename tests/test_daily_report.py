@@ -78,3 +78,14 @@ def test_loads_read_stored_ids_by_partition(spark, run_dir):
     assert found == {r[0] for r in rows.join(ledger, "transaction_id", "left_semi").collect()} != set()
     assert loading.stored_ids(ledger, rows.where("transaction_id > 1000000"), store).isEmpty()
     assert loading.stored_ids(ledger.limit(0), rows, TableStore(spark, f"{run_dir}/empty")).isEmpty()
+
+
+def test_new_trades_are_compared_with_ids_near_theirs(spark):
+    ledger = spark.range(-50_000, 5_000_000, 50).withColumnRenamed("id", "transaction_id")
+    rows = spark.createDataFrame([(-49_950,), (100,), (101,), (4_000_000,), (9_000_000_000,), (None,)], "transaction_id long")
+    known = {r[0] for r in rows.join(ledger, "transaction_id", "left_semi").collect()}
+    assert known == {-49_950, 100, 4_000_000}
+    for most_runs, most_ids in (5, 1_000), (3, 50_000):  # the second needs longer runs
+        near = loading.ids_near(ledger, rows, most_runs)
+        assert near.count() < most_ids
+        assert {r[0] for r in rows.join(near, "transaction_id", "left_semi").collect()} == known
